@@ -16,14 +16,30 @@ from pyspark.sql import functions as F
 from pitwall import RACE
 
 
+# Columns that order rows tied on position, driver and clock, in this order.
+TIE_BREAKERS = (
+    "lap_time_ms",
+    "ingested_at",
+    "team",
+    "stint",
+    "tyre_life",
+    "compound",
+    "track_status",
+    "is_accurate",
+    "pit_in_time_ms",
+    "pit_out_time_ms",
+)
+
+
 def running_order(df: DataFrame) -> list[Column]:
     """Order of cars within one lap number: position (NULL last), driver, clock.
 
-    Corrected re-deliveries of a lap can tie on all three, so the lap time and
-    the delivery instant break the remaining ties and keep results repeatable.
+    Re-deliveries of a lap can tie on all three, so the remaining columns break
+    the ties (lap time and delivery instant first); only exact repeats still
+    tie, and those are interchangeable.  Results are therefore repeatable.
     """
     order = [F.asc_nulls_last("position"), F.asc_nulls_last("driver"), F.asc_nulls_last("time_ms")]
-    for tie in ("lap_time_ms", "ingested_at"):
+    for tie in TIE_BREAKERS:
         if tie in df.columns:
             order.append(F.asc_nulls_last(tie))
     return order

@@ -18,11 +18,17 @@ race AS (
     CASE WHEN lap_number IS NOT NULL THEN time_ms - lag(time_ms) OVER (
       PARTITION BY series, year, round, lap_number
       ORDER BY position ASC NULLS LAST, driver ASC NULLS LAST, time_ms ASC NULLS LAST,
-               lap_time_ms ASC NULLS LAST, ingested_at ASC NULLS LAST) END AS gap_ms,
+               lap_time_ms ASC NULLS LAST, ingested_at ASC NULLS LAST, team ASC NULLS LAST,
+               stint ASC NULLS LAST, tyre_life ASC NULLS LAST, compound ASC NULLS LAST,
+               track_status ASC NULLS LAST, is_accurate ASC NULLS LAST,
+               pit_in_time_ms ASC NULLS LAST, pit_out_time_ms ASC NULLS LAST) END AS gap_ms,
     row_number() OVER (
       PARTITION BY series, year, round, lap_number
       ORDER BY position ASC NULLS LAST, driver ASC NULLS LAST, time_ms ASC NULLS LAST,
-               lap_time_ms ASC NULLS LAST, ingested_at ASC NULLS LAST) AS running_rank,
+               lap_time_ms ASC NULLS LAST, ingested_at ASC NULLS LAST, team ASC NULLS LAST,
+               stint ASC NULLS LAST, tyre_life ASC NULLS LAST, compound ASC NULLS LAST,
+               track_status ASC NULLS LAST, is_accurate ASC NULLS LAST,
+               pit_in_time_ms ASC NULLS LAST, pit_out_time_ms ASC NULLS LAST) AS running_rank,
     (lap_time_ms IS NOT NULL AND coalesce(is_accurate, false)
       AND pit_in_time_ms IS NULL AND pit_out_time_ms IS NULL
       AND coalesce(track_status = '1', false)) AS is_valid
@@ -136,3 +142,430 @@ SELECT series, year, round, driver, team, lap_number, lap_time_s, gap_ms / 1000.
   clean AS is_clean_air
 FROM flagged"""
 )
+
+
+def _with(*parts: str) -> str:
+    return "WITH" + "".join(parts)
+
+
+# Surviving rows of the lap reports (no race rejection), flagged for clean air.
+_KEPT_FLAGGED = _STINT_SURVIVORS.format(drop_last="false") + _SAME_LAP_FLAG.format(
+    gap="2.0", source="kept"
+)
+
+GAP_TO_LEADER_SQL = _with(
+    _LAP_BASE,
+    """, led AS (
+  SELECT *, first_value(time_ms) OVER (
+      PARTITION BY series, year, round, lap_number
+      ORDER BY position ASC NULLS LAST, driver ASC NULLS LAST, time_ms ASC NULLS LAST
+      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS leader_ms
+  FROM base
+)
+SELECT series, year, round, driver, lap_number, position,
+  CASE WHEN lap_number IS NOT NULL THEN (time_ms - leader_ms) / 1000.0 END AS gap_to_leader_s
+FROM led""",
+)
+
+# Brute force: the latest crossing of any other car at or before this one.
+_ANY_GAP = """, anyg AS (
+  SELECT r.*, CASE WHEN r.driver IS NOT NULL AND r.time_ms IS NOT NULL THEN r.time_ms - (
+      SELECT max(o.time_ms) FROM race o
+      WHERE o.series = r.series AND o.year = r.year AND o.round = r.round
+        AND o.driver IS NOT NULL AND o.driver <> r.driver AND o.time_ms <= r.time_ms) END AS gap_any_ms
+  FROM base r
+)"""
+
+GAP_TO_ANY_CAR_AHEAD_SQL = _with(
+    _LAP_BASE,
+    _ANY_GAP,
+    """
+SELECT series, year, round, driver, lap_number, time_ms, gap_any_ms / 1000.0 AS gap_any_s FROM anyg""",
+)
+
+CLEAN_AIR_FEATURES_ANY_TRAFFIC_SQL = _with(
+    _LAP_BASE.replace("), base AS (", "), base0 AS (").replace("FROM race\n)", "FROM race\n)")
+    + _ANY_GAP.replace("FROM base r", "FROM base0 r").replace(", anyg AS (", ", base AS ("),
+    _STINT_SURVIVORS.format(drop_last="false")[len(_LAP_BASE):],
+    """, flagged AS (
+  SELECT *, (gap_any_ms IS NULL OR gap_any_ms / 1000.0 > 2.0) AS clean FROM survivors
+)""",
+    _FEATURES.format(gap="2.0"),
+)
+
+_LATEST_LAPS = """
+SELECT * FROM laps WHERE driver IS NOT NULL AND lap_number IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY series, year, round, session_type, driver, lap_number ORDER BY ingested_at DESC) = 1
+UNION ALL
+SELECT DISTINCT * FROM laps WHERE driver IS NULL OR lap_number IS NULL"""
+
+DEDUPE_LAPS_LATEST_SQL = _LATEST_LAPS
+
+CLEAN_AIR_FEATURES_LATEST_SQL = (
+    "WITH latest AS (" + _LATEST_LAPS + "\n),"
+    + _STINT_SURVIVORS.format(drop_last="false").replace(
+        "SELECT * FROM laps WHERE session_type = 'R'", "SELECT * FROM latest WHERE session_type = 'R'"
+    )
+    + _SAME_LAP_FLAG.format(gap="2.0", source="survivors")
+    + _FEATURES.format(gap="2.0")
+)
+
+_SWEEP_ONE = """
+SELECT series, year, round, driver AS "Driver", team AS "Team", CAST({gap} AS DOUBLE) AS clean_gap_s,
+  count(*) AS valid_laps_n,
+  count(*) FILTER (WHERE gap_ms IS NULL OR gap_ms / 1000.0 > {gap} OR coalesce(position = 1, false))
+    AS clean_air_laps_n,
+  quantile_cont(lap_time_s, 0.5) FILTER (
+    WHERE gap_ms IS NULL OR gap_ms / 1000.0 > {gap} OR coalesce(position = 1, false))
+    AS clean_air_lap_time_median_s
+FROM survivors GROUP BY series, year, round, driver, team"""
+
+GAP_THRESHOLD_SWEEP_SQL = _with(_STINT_SURVIVORS.format(drop_last="false")) + "\nUNION ALL".join(
+    _SWEEP_ONE.format(gap=g) for g in ("0.5", "1.0", "1.5", "2.0", "3.0", "5.0")
+)
+
+STINT_LAP_INDEX_SQL = _with(
+    _STINT_SURVIVORS.format(drop_last="false"),
+    """
+SELECT series, year, round, driver, stint, lap_number, lap_time_ms, CAST(idx AS INTEGER) AS stint_lap_idx,
+  stint_n AS stint_laps_n, idx = 1 AS is_first, idx = stint_n AS is_last
+FROM indexed""",
+)
+
+STINT_OUTLIER_FLAGS_SQL = _with(
+    _STINT_SURVIVORS.format(drop_last="false"),
+    """
+SELECT series, year, round, driver, stint, lap_number, lap_time_s, median_s, mad_s,
+  (mad_s = 0 OR abs(0.6745 * (lap_time_s - median_s) / mad_s) <= 4.5) AS non_outlier
+FROM mad""",
+)
+
+RACE_POOLED_OUTLIER_FLAGS_SQL = _with(
+    _POOLED_SURVIVORS,
+    """
+SELECT series, year, round, driver, lap_number, lap_time_s, median_s, mad_s,
+  (mad_s = 0 OR abs(0.6745 * (lap_time_s - median_s) / mad_s) <= 4.5) AS non_outlier
+FROM mad""",
+)
+
+FILTER_FUNNEL_SQL = _with(
+    _KEPT_FLAGGED,
+    """, n_all AS (
+  SELECT series, year, round, count(*) AS laps_n, count(*) FILTER (WHERE is_valid) AS valid_n,
+    count(*) FILTER (WHERE gap_ms = 2000) AS exact_2s_gaps_n
+  FROM base GROUP BY series, year, round
+), n_trim AS (SELECT series, year, round, count(*) AS trimmed_n FROM trimmed GROUP BY series, year, round
+), n_kept AS (
+  SELECT series, year, round, count(*) AS kept_n, count(*) FILTER (WHERE clean) AS clean_n
+  FROM flagged GROUP BY series, year, round
+)
+SELECT a.series, a.year, a.round, a.laps_n, a.valid_n, coalesce(t.trimmed_n, 0) AS trimmed_n,
+  coalesce(k.kept_n, 0) AS kept_n, coalesce(k.clean_n, 0) AS clean_n, a.exact_2s_gaps_n
+FROM n_all a
+LEFT JOIN n_trim t ON a.series = t.series AND a.year = t.year AND a.round = t.round
+LEFT JOIN n_kept k ON a.series = k.series AND a.year = k.year AND a.round = k.round""",
+)
+
+GAP_BAND_HISTOGRAM_SQL = _with(
+    _LAP_BASE,
+    """
+SELECT series, year, round,
+  CASE WHEN gap_ms IS NULL THEN 'none' WHEN gap_ms < 0 THEN 'negative' WHEN gap_ms <= 1000 THEN '0-1'
+       WHEN gap_ms <= 2000 THEN '1-2' WHEN gap_ms <= 3000 THEN '2-3' WHEN gap_ms <= 5000 THEN '3-5'
+       ELSE 'over_5' END AS band,
+  count(*) AS rows_n
+FROM base GROUP BY ALL""",
+)
+
+POSITIONS_GAINED_SQL = """
+WITH r AS (
+  SELECT * FROM laps WHERE session_type = 'R'
+    AND driver IS NOT NULL AND lap_number IS NOT NULL AND position IS NOT NULL
+), ends AS (
+  SELECT series, year, round, driver, min(lap_number) AS first_lap, max(lap_number) AS last_lap
+  FROM r GROUP BY ALL
+), pos AS (
+  SELECT series, year, round, driver, lap_number, min(position) AS p FROM r GROUP BY ALL
+)
+SELECT e.series, e.year, e.round, e.driver, e.first_lap, e.last_lap, s.p AS start_pos, f.p AS finish_pos,
+  s.p - f.p AS gained
+FROM ends e
+JOIN pos s ON s.series = e.series AND s.year = e.year AND s.round = e.round AND s.driver = e.driver
+  AND s.lap_number = e.first_lap
+JOIN pos f ON f.series = e.series AND f.year = e.year AND f.round = e.round AND f.driver = e.driver
+  AND f.lap_number = e.last_lap"""
+
+PIT_STOP_SUMMARY_SQL = """
+SELECT series, year, round, driver, count(DISTINCT lap_number) AS laps_n, max(lap_number) AS last_lap,
+  count(DISTINCT lap_number) FILTER (WHERE pit_in_time_ms IS NOT NULL) AS pit_in_n,
+  count(DISTINCT lap_number) FILTER (WHERE pit_out_time_ms IS NOT NULL) AS pit_out_n,
+  count(DISTINCT stint) AS stints_n
+FROM laps WHERE session_type = 'R' GROUP BY series, year, round, driver"""
+
+RACE_NEUTRALISATION_SUMMARY_SQL = """
+WITH per_lap AS (
+  SELECT series, year, round, lap_number, count(track_status) AS n, bool_and(track_status = '1') AS green,
+    bool_or(contains(track_status, '2')) AS yellow, bool_or(contains(track_status, '4')) AS sc,
+    bool_or(contains(track_status, '6') OR contains(track_status, '7')) AS vsc
+  FROM laps WHERE session_type = 'R' AND lap_number IS NOT NULL GROUP BY ALL
+)
+SELECT series, year, round, count(*) AS laps_n,
+  count(*) FILTER (WHERE n > 0 AND green) AS green_n, count(*) FILTER (WHERE yellow) AS yellow_n,
+  count(*) FILTER (WHERE sc) AS sc_n, count(*) FILTER (WHERE vsc) AS vsc_n
+FROM per_lap GROUP BY ALL"""
+
+LAPS_QUALITY_REPORT_SQL = """
+WITH s AS (
+  SELECT series, year, round, session_type, count(*) AS rows_n,
+    count(*) FILTER (WHERE lap_time_ms IS NULL) AS null_lap_time_n,
+    count(*) FILTER (WHERE time_ms IS NULL) AS null_time_n,
+    count(*) FILTER (WHERE position IS NULL) AS null_position_n,
+    count(*) FILTER (WHERE stint IS NULL) AS null_stint_n,
+    count(*) FILTER (WHERE driver IS NULL) AS null_driver_n,
+    count(*) FILTER (WHERE track_status IS NULL OR track_status <> '1') AS not_green_n,
+    count(*) FILTER (WHERE is_accurate IS NOT TRUE) AS inaccurate_n
+  FROM laps GROUP BY ALL
+), d AS (
+  SELECT series, year, round, session_type, count(*) AS distinct_n FROM (SELECT DISTINCT * FROM laps) GROUP BY ALL
+), v AS (
+  SELECT series, year, round, session_type, count(*) FILTER (WHERE k > 1) AS revised_keys_n FROM (
+    SELECT series, year, round, session_type, driver, lap_number, count(DISTINCT lap_time_ms) AS k
+    FROM laps WHERE driver IS NOT NULL AND lap_number IS NOT NULL GROUP BY ALL) GROUP BY ALL
+)
+SELECT s.series, s.year, s.round, s.session_type, s.rows_n, s.rows_n - d.distinct_n AS repeated_n,
+  s.null_lap_time_n, s.null_time_n, s.null_position_n, s.null_stint_n, s.null_driver_n, s.not_green_n,
+  s.inaccurate_n, coalesce(v.revised_keys_n, 0) AS revised_keys_n
+FROM s JOIN d USING (series, year, round, session_type)
+LEFT JOIN v USING (series, year, round, session_type)"""
+
+COMPOUND_PACE_SQL = _with(
+    _KEPT_FLAGGED,
+    """
+SELECT series, year, round, compound, count(*) AS laps_n, count(*) FILTER (WHERE clean) AS clean_laps_n,
+  quantile_cont(lap_time_s, 0.5) AS median_s,
+  quantile_cont(lap_time_s, 0.5) FILTER (WHERE clean) AS clean_median_s
+FROM flagged GROUP BY series, year, round, compound""",
+)
+
+STINT_PACE_SUMMARY_SQL = _with(
+    _KEPT_FLAGGED,
+    """, g AS (
+  SELECT series, year, round, driver, stint, count(*) AS laps_n, count(*) FILTER (WHERE clean) AS clean_laps_n,
+    quantile_cont(lap_time_s, 0.5) AS median_s, min(lap_time_s) AS best_s
+  FROM flagged GROUP BY series, year, round, driver, stint
+), c AS (
+  SELECT series, year, round, driver, stint, compound, row_number() OVER (
+      PARTITION BY series, year, round, driver, stint ORDER BY count(*) DESC, compound) AS pick
+  FROM flagged WHERE compound IS NOT NULL GROUP BY series, year, round, driver, stint, compound
+)
+SELECT g.*, c.compound FROM g LEFT JOIN c
+  ON g.series = c.series AND g.year = c.year AND g.round = c.round
+  AND g.driver IS NOT DISTINCT FROM c.driver AND g.stint IS NOT DISTINCT FROM c.stint AND c.pick = 1""",
+)
+
+STINT_DEGRADATION_SLOPE_SQL = _with(
+    _KEPT_FLAGGED,
+    """
+SELECT series, year, round, driver, stint, count(*) AS laps_n,
+  regr_slope(lap_time_s, tyre_life) AS slope_s_per_lap, regr_intercept(lap_time_s, tyre_life) AS intercept_s
+FROM flagged WHERE tyre_life IS NOT NULL
+GROUP BY series, year, round, driver, stint
+HAVING count(*) >= 3 AND count(DISTINCT tyre_life) >= 2""",
+)
+
+DRIVER_CONSISTENCY_SQL = _with(
+    _KEPT_FLAGGED,
+    """, m AS (
+  SELECT *, median(lap_time_s) OVER (PARTITION BY series, year, round, driver) AS med FROM flagged
+)
+SELECT series, year, round, driver, count(*) AS laps_n, quantile_cont(lap_time_s, 0.5) AS median_s,
+  quantile_cont(abs(lap_time_s - med), 0.5) AS mad_s,
+  quantile_cont(lap_time_s, 0.75) - quantile_cont(lap_time_s, 0.25) AS iqr_s
+FROM m GROUP BY series, year, round, driver""",
+)
+
+FASTEST_REPRESENTATIVE_LAP_SQL = _with(
+    _KEPT_FLAGGED,
+    """, b AS (
+  SELECT series, year, round, driver, min(lap_time_s) AS best_s FROM flagged GROUP BY ALL
+), l AS (
+  SELECT f.series, f.year, f.round, f.driver, b.best_s, min(f.lap_number) AS lap_number
+  FROM flagged f JOIN b ON f.series = b.series AND f.year = b.year AND f.round = b.round
+    AND f.driver IS NOT DISTINCT FROM b.driver AND f.lap_time_s = b.best_s
+  GROUP BY ALL
+)
+SELECT l.series, l.year, l.round, l.driver, l.best_s, l.lap_number, (
+    SELECT bool_or(f.clean) FROM flagged f WHERE f.series = l.series AND f.year = l.year
+      AND f.round = l.round AND f.driver IS NOT DISTINCT FROM l.driver
+      AND f.lap_number IS NOT DISTINCT FROM l.lap_number) AS is_clean_air
+FROM l""",
+)
+
+CLEAN_AIR_STREAKS_SQL = _with(
+    _KEPT_FLAGGED,
+    """, per_lap AS (
+  SELECT series, year, round, driver, lap_number, bool_or(clean) AS c FROM flagged GROUP BY ALL
+), isl AS (
+  SELECT *, lap_number - row_number() OVER (PARTITION BY series, year, round, driver ORDER BY lap_number) AS k
+  FROM per_lap WHERE c AND lap_number IS NOT NULL
+), runs AS (
+  SELECT series, year, round, driver, k, count(*) AS len, min(lap_number) AS start FROM isl GROUP BY ALL
+), best AS (
+  SELECT series, year, round, driver, arg_min(start, -len * 100000 + start) AS start, max(len) AS len
+  FROM runs GROUP BY ALL
+), drivers AS (SELECT DISTINCT series, year, round, driver FROM flagged)
+SELECT d.series, d.year, d.round, d.driver, CAST(coalesce(b.len, 0) AS INTEGER) AS longest_streak,
+  CAST(b.start AS INTEGER) AS streak_start
+FROM drivers d LEFT JOIN best b ON d.series = b.series AND d.year = b.year AND d.round = b.round
+  AND d.driver IS NOT DISTINCT FROM b.driver""",
+)
+
+CLEAN_AIR_LAP_FLAGS_SQL = _with(
+    _KEPT_FLAGGED,
+    """
+SELECT series, year, round, driver, team, lap_number, lap_time_s, gap_ms / 1000.0 AS gap_ahead_s,
+  clean AS is_clean_air
+FROM flagged""",
+)
+
+# ------------------------------------------------------------- calendars
+
+_MERGED_SCHEDULE = """
+merged AS (
+  SELECT DISTINCT ON (event_id) event_id, series, year, round_number, event_name, event_format, event_date,
+    circuit_id, source
+  FROM (SELECT *, bool_or(source = 'live') OVER (PARTITION BY series, year) AS has_live FROM calendar_events)
+  WHERE source = CASE WHEN has_live THEN 'live' ELSE 'cache' END
+)"""
+
+MERGE_SCHEDULE_SQL = _with(_MERGED_SCHEDULE, "\nSELECT * FROM merged")
+
+_SELECTED = (
+    _MERGED_SCHEDULE
+    + """, selected AS (
+  SELECT DISTINCT series, year, round_number AS round, event_name AS race_name FROM merged
+  WHERE (lower(event_format) LIKE '%conventional%' OR lower(event_format) LIKE '%sprint%')
+    AND round_number IS NOT NULL AND year BETWEEN 2020 AND 2025
+)"""
+)
+
+SELECT_RACES_SQL = _with(_SELECTED, "\nSELECT * FROM selected")
+
+SCHEDULE_COPY_DIFF_SQL = """
+WITH seasons AS (
+  SELECT series, year FROM calendar_events GROUP BY ALL
+  HAVING count(DISTINCT source) FILTER (WHERE source IN ('live', 'cache')) = 2
+), r AS (
+  SELECT DISTINCT c.series, c.year, c.round_number, c.source, c.event_name, c.event_date, c.event_format
+  FROM calendar_events c JOIN seasons USING (series, year) WHERE c.round_number IS NOT NULL
+), l AS (SELECT * FROM r WHERE source = 'live'), c AS (SELECT * FROM r WHERE source = 'cache')
+SELECT coalesce(l.series, c.series) AS series, coalesce(l.year, c.year) AS year,
+  coalesce(l.round_number, c.round_number) AS round_number,
+  l.event_name AS live_name, c.event_name AS cache_name, l.event_date AS live_date, c.event_date AS cache_date,
+  l.event_format AS live_format, c.event_format AS cache_format
+FROM l FULL OUTER JOIN c ON l.series = c.series AND l.year = c.year AND l.round_number = c.round_number
+WHERE l.series IS NULL OR c.series IS NULL OR l.event_name IS DISTINCT FROM c.event_name
+  OR l.event_date IS DISTINCT FROM c.event_date OR l.event_format IS DISTINCT FROM c.event_format"""
+
+# ------------------------------------------------------------ text feed
+
+_LAP_TEXT_SECONDS = """CASE
+  WHEN len(string_split({t}, ':')) = 2
+   AND regexp_full_match(split_part({t}, ':', 1), '[+-]?[0-9]+')
+   AND regexp_full_match(split_part({t}, ':', 2), '[0-9]+([.][0-9]+)?')
+  THEN CAST(split_part({t}, ':', 1) AS BIGINT) * 60 + CAST(split_part({t}, ':', 2) AS DOUBLE)
+  WHEN len(string_split({t}, ':')) = 3
+   AND regexp_full_match(split_part({t}, ':', 1), '[+-]?[0-9]+')
+   AND regexp_full_match(split_part({t}, ':', 2), '[+-]?[0-9]+')
+   AND regexp_full_match(split_part({t}, ':', 3), '[0-9]+([.][0-9]+)?')
+  THEN CAST(split_part({t}, ':', 1) AS BIGINT) * 3600 + CAST(split_part({t}, ':', 2) AS BIGINT) * 60
+       + CAST(split_part({t}, ':', 3) AS DOUBLE)
+END"""
+
+_LAPS_JSON_SHAPE = (
+    '[{"number": "VARCHAR", "Timings": [{"driverId": "VARCHAR", "position": "VARCHAR", "time": "VARCHAR"}]}]'
+)
+
+_PAGES = f"""
+parsed AS (
+  SELECT *, CASE WHEN http_status = 200 AND json_valid(body) THEN CAST(body AS JSON) END AS j FROM lap_pages
+), facts AS (
+  SELECT page_id, series, year, round, page_offset, fetched_at, http_status, j,
+    j IS NOT NULL AS parseable,
+    coalesce(json_array_length(j, '$.MRData.RaceTable.Races'), 0) > 0 AS has_race,
+    from_json(json_extract(j, '$.MRData.RaceTable.Races[0].Laps'), '{_LAPS_JSON_SHAPE}') AS laps_list,
+    TRY_CAST(json_extract_string(j, '$.MRData.total') AS INTEGER) AS total
+  FROM parsed
+), ranked AS (
+  SELECT *, CASE WHEN http_status = 200 AND parseable THEN row_number() OVER (
+      PARTITION BY series, year, round, page_offset, (http_status = 200 AND parseable)
+      ORDER BY fetched_at DESC, page_id DESC) END AS rn
+  FROM facts
+)"""
+
+VALIDATE_LAP_PAGES_SQL = _with(
+    _PAGES,
+    """
+SELECT page_id, series, year, round, page_offset,
+  CASE WHEN http_status <> 200 THEN 'refused' WHEN NOT parseable THEN 'unparseable'
+       WHEN NOT has_race THEN 'no_race' WHEN rn > 1 THEN 'superseded' ELSE 'ok' END AS verdict,
+  CASE WHEN parseable THEN CAST(coalesce(list_sum(list_transform(laps_list,
+       lambda x: coalesce(len(x.Timings), 0))), 0) AS INTEGER) END AS timings_n,
+  CASE WHEN parseable THEN total END AS declared_total
+FROM ranked""",
+)
+
+_FLAT = (
+    _PAGES
+    + """, lap_rows AS (
+  SELECT page_id, series, year, round, unnest(laps_list) AS lap FROM ranked WHERE rn = 1
+), timing_rows AS (
+  SELECT page_id, series, year, round, TRY_CAST(lap.number AS INTEGER) AS lap, unnest(lap.Timings) AS tm
+  FROM lap_rows
+), flat AS (
+  SELECT page_id, series, year, round, lap, tm.driverId AS driver_id,
+    CASE WHEN regexp_full_match(tm.position, '[0-9]+') THEN TRY_CAST(tm.position AS INTEGER) END AS position,
+    coalesce(tm.position <> '' AND NOT regexp_full_match(tm.position, '[0-9]+'), false) AS position_malformed,
+    """
+    + _LAP_TEXT_SECONDS.format(t="tm.time")
+    + """ AS lap_time_s
+  FROM timing_rows
+)"""
+)
+
+FLATTEN_LAP_PAGES_SQL = _with(_FLAT, "\nSELECT * FROM flat")
+
+PACE_FEATURES_SQL = _with(
+    _FLAT,
+    """, bad AS (SELECT DISTINCT series, year, round FROM flat WHERE position_malformed)
+SELECT series, year, round, 'ergast' AS dataset, driver_id AS "Driver", count(*) AS valid_laps_n,
+  quantile_cont(lap_time_s, 0.5) AS lap_time_median_s, quantile_cont(lap_time_s, 0.25) AS lap_time_p25_s,
+  CASE WHEN count(*) >= 5 THEN list_sort(list(lap_time_s))[3] END AS best5_median_s
+FROM flat ANTI JOIN bad USING (series, year, round)
+WHERE lap_time_s IS NOT NULL
+GROUP BY series, year, round, driver_id""",
+)
+
+PARSE_LAP_TIME_TEXT_SQL = _with(
+    _PAGES,
+    """, lap_rows AS (SELECT unnest(laps_list) AS lap FROM facts WHERE parseable
+), texts AS (SELECT unnest(lap.Timings).time AS time_text FROM lap_rows)
+SELECT time_text, count(*) AS occurrences_n, """
+    + _LAP_TEXT_SECONDS.format(t="time_text")
+    + """ AS seconds
+FROM texts WHERE time_text IS NOT NULL GROUP BY time_text""",
+)
+
+TEXT_FEED_QUALITY_REPORT_SQL = _with(
+    _FLAT,
+    """
+SELECT series, year, round, count(*) AS timings_n,
+  count(*) FILTER (WHERE lap_time_s IS NULL) AS null_time_n,
+  count(*) FILTER (WHERE position IS NULL AND NOT position_malformed) AS null_position_n,
+  count(*) FILTER (WHERE position_malformed) AS malformed_n,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT f2.lap, f2.driver_id FROM flat f2
+     WHERE f2.series = flat.series AND f2.year = flat.year AND f2.round = flat.round)) AS repeated_n,
+  count(DISTINCT driver_id) AS drivers_n
+FROM flat GROUP BY series, year, round""",
+)
