@@ -569,3 +569,37 @@ SELECT series, year, round, count(*) AS timings_n,
   count(DISTINCT driver_id) AS drivers_n
 FROM flat GROUP BY series, year, round""",
 )
+
+# -------------------------------------------------------------- streaming
+
+_RUNNING_ORDER = """position ASC NULLS LAST, driver ASC NULLS LAST, time_ms ASC NULLS LAST,
+      lap_time_ms ASC NULLS LAST, ingested_at ASC NULLS LAST, team ASC NULLS LAST, stint ASC NULLS LAST,
+      tyre_life ASC NULLS LAST, compound ASC NULLS LAST, track_status ASC NULLS LAST,
+      is_accurate ASC NULLS LAST, pit_in_time_ms ASC NULLS LAST, pit_out_time_ms ASC NULLS LAST"""
+
+LAP_LEADERS_STREAM_SQL = f"""
+WITH r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY series, year, round, lap_number ORDER BY {_RUNNING_ORDER}) AS rk,
+    time_ms - lag(time_ms) OVER (PARTITION BY series, year, round, lap_number ORDER BY {_RUNNING_ORDER}) AS g
+  FROM laps WHERE session_type = 'R' AND lap_number IS NOT NULL
+)
+SELECT series, year, round, lap_number, max(driver) FILTER (WHERE rk = 1) AS leader,
+  max(position) FILTER (WHERE rk = 1) AS leader_position, max(g) FILTER (WHERE rk = 2) / 1000.0 AS interval_s,
+  count(*) AS cars_n
+FROM r GROUP BY series, year, round, lap_number"""
+
+RACE_INGEST_MONITOR_STREAM_SQL = """
+WITH f AS (
+  SELECT *, min(ingested_at) OVER (PARTITION BY series, year, round, session_type) AS f0 FROM laps
+)
+SELECT series, year, round, session_type, count(*) AS rows_n, count(DISTINCT driver) AS drivers_n,
+  max(lap_number) AS max_lap, min(ingested_at) AS first_at, max(ingested_at) AS last_at,
+  count(*) FILTER (WHERE ingested_at > f0 + INTERVAL 24 HOUR) AS late_n
+FROM f GROUP BY series, year, round, session_type"""
+
+LATE_LAP_UPSERT_STREAM_SQL = (
+    "SELECT series, year, round, session_type, driver, lap_number, lap_time_ms, time_ms, ingested_at FROM ("
+    + _LATEST_LAPS
+    + "\n)"
+)
