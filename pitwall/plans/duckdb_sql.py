@@ -603,3 +603,223 @@ LATE_LAP_UPSERT_STREAM_SQL = (
     + _LATEST_LAPS
     + "\n)"
 )
+
+# ------------------------------------------------------ feature reports
+
+_FEATURE_ROWS = "features AS (\n" + CLEAN_AIR_FEATURES_SQL + "\n)"
+
+SEASON_DRIVER_PACE_SQL = _with(
+    " " + _FEATURE_ROWS,
+    """
+SELECT series, year, "Driver", count(DISTINCT round) AS races_n, sum(valid_laps_n) AS valid_laps_n,
+  sum(clean_air_laps_n) AS clean_air_laps_n, quantile_cont(lap_time_median_s, 0.5) AS median_race_median_s,
+  quantile_cont(clean_air_lap_time_median_s, 0.5) AS median_race_clean_median_s
+FROM features GROUP BY series, year, "Driver\"""",
+)
+
+TEAM_CLEAN_AIR_SHARE_SQL = _with(
+    " " + _FEATURE_ROWS,
+    """
+SELECT series, year, "Team", count(DISTINCT "Driver") AS drivers_n, sum(valid_laps_n) AS valid_laps_n,
+  sum(clean_air_laps_n) AS clean_air_laps_n, sum(clean_air_laps_n) / sum(valid_laps_n) AS clean_share
+FROM features GROUP BY series, year, "Team\"""",
+)
+
+DIRTY_AIR_PENALTY_SQL = _with(
+    " " + _FEATURE_ROWS,
+    """
+SELECT series, year, "Driver", count(*) AS races_n,
+  quantile_cont(lap_time_median_s - clean_air_lap_time_median_s, 0.5) AS median_penalty_s
+FROM features WHERE lap_time_median_s IS NOT NULL AND clean_air_lap_time_median_s IS NOT NULL
+GROUP BY series, year, "Driver\"""",
+)
+
+SEASON_PACE_RANKING_SQL = _with(
+    " " + _FEATURE_ROWS,
+    """, ranked AS (
+  SELECT *, rank() OVER (PARTITION BY series, year, round ORDER BY clean_air_lap_time_median_s) AS rk
+  FROM features WHERE clean_air_lap_time_median_s IS NOT NULL
+)
+SELECT series, year, "Driver", count(*) AS races_n, count(*) FILTER (WHERE rk = 1) AS best_n,
+  avg(rk) AS mean_rank
+FROM ranked GROUP BY series, year, "Driver\"""",
+)
+
+TEAMMATE_COMPARISON_SQL = _with(
+    " " + _FEATURE_ROWS,
+    """, r AS (
+  SELECT * FROM features
+  WHERE "Team" IS NOT NULL AND "Driver" IS NOT NULL AND clean_air_lap_time_median_s IS NOT NULL
+)
+SELECT a.series, a.year, a.round, a."Team", a."Driver" AS driver_a, b."Driver" AS driver_b,
+  a.clean_air_lap_time_median_s - b.clean_air_lap_time_median_s AS diff_s,
+  CASE WHEN a.clean_air_lap_time_median_s < b.clean_air_lap_time_median_s THEN a."Driver"
+       WHEN a.clean_air_lap_time_median_s > b.clean_air_lap_time_median_s THEN b."Driver" END AS faster
+FROM r a JOIN r b ON a.series = b.series AND a.year = b.year AND a.round = b.round AND a."Team" = b."Team"
+  AND a."Driver" < b."Driver\"""",
+)
+
+CIRCUIT_TRAFFIC_PROFILE_SQL = _with(
+    " " + _FEATURE_ROWS,
+    ",",
+    _MERGED_SCHEDULE,
+    """, venue AS (
+  SELECT series, year, round_number AS round, min(circuit_id) AS circuit_id FROM merged
+  WHERE round_number IS NOT NULL GROUP BY ALL HAVING count(DISTINCT circuit_id) = 1
+)
+SELECT c.circuit_id, c.circuit_name, count(DISTINCT (f.series, f.year, f.round)) AS races_n,
+  sum(f.valid_laps_n) AS valid_laps_n, sum(f.clean_air_laps_n) AS clean_air_laps_n,
+  sum(f.clean_air_laps_n) / sum(f.valid_laps_n) AS clean_share
+FROM features f JOIN venue v USING (series, year, round) JOIN circuits c ON c.circuit_id = v.circuit_id
+GROUP BY c.circuit_id, c.circuit_name""",
+)
+
+# ------------------------------------------------- race lists and coverage
+
+_SEASON_RACES_SHAPE = (
+    '[{"round": "VARCHAR", "raceName": "VARCHAR", "date": "VARCHAR", "Circuit": {"circuitId": "VARCHAR"}}]'
+)
+
+_RACE_LIST = f"""
+race_list AS (
+  SELECT series, year, TRY_CAST(r.round AS INTEGER) AS round, r.raceName AS race_name,
+    r.Circuit.circuitId AS circuit_id, r.date AS race_date
+  FROM (
+    SELECT series, year, unnest(from_json(json_extract(CAST(body AS JSON), '$.MRData.RaceTable.Races'),
+      '{_SEASON_RACES_SHAPE}')) AS r
+    FROM season_pages
+    QUALIFY row_number() OVER (PARTITION BY series, year ORDER BY fetched_at DESC, page_id DESC) = 1
+  )
+)"""
+
+FLATTEN_SEASON_PAGES_SQL = _with(_RACE_LIST, "\nSELECT * FROM race_list")
+
+CALENDAR_RECONCILIATION_SQL = _with(
+    _SELECTED,
+    ",",
+    _RACE_LIST,
+    """
+SELECT coalesce(s.series, l.series) AS series, coalesce(s.year, l.year) AS year,
+  coalesce(s.round, l.round) AS round, s.race_name AS calendar_name, l.race_name AS race_list_name,
+  CASE WHEN l.series IS NULL THEN 'calendar_only' WHEN s.series IS NULL THEN 'race_list_only'
+       WHEN s.race_name IS DISTINCT FROM l.race_name THEN 'name_differs' ELSE 'match' END AS status
+FROM selected s FULL OUTER JOIN race_list l ON s.series = l.series AND s.year = l.year AND s.round = l.round""",
+)
+
+FEED_COVERAGE_SQL = _with(
+    _SELECTED,
+    ",",
+    _FLAT,
+    """, rich AS (SELECT series, year, round, count(*) AS n FROM laps WHERE session_type = 'R' GROUP BY ALL
+), text AS (SELECT series, year, round, count(*) AS n FROM flat GROUP BY ALL)
+SELECT s.series, s.year, s.round, s.race_name, coalesce(r.n, 0) AS rich_rows_n, coalesce(t.n, 0) AS text_timings_n,
+  coalesce(r.n, 0) > 0 AS has_rich, coalesce(t.n, 0) > 0 AS has_text
+FROM selected s LEFT JOIN rich r USING (series, year, round) LEFT JOIN text t USING (series, year, round)""",
+)
+
+_ERRORS = """, rich_status AS (
+  SELECT series, year, round,
+    bool_or(lap_time_ms IS NOT NULL AND coalesce(is_accurate, false) AND pit_in_time_ms IS NULL
+            AND pit_out_time_ms IS NULL AND coalesce(track_status = '1', false)
+            AND (stint IS NULL OR driver IS NULL OR lap_number IS NULL)) AS bad
+  FROM laps WHERE session_type = 'R' GROUP BY ALL
+), text_status AS (
+  SELECT series, year, round, bool_or(position_malformed) AS bad FROM flat GROUP BY ALL
+), errors AS (
+  SELECT s.series, s.year, s.race_name AS event, s.round, 'fastf1' AS dataset,
+    CASE WHEN r.bad IS NULL THEN 'no_input' WHEN r.bad THEN 'null_stint_key' END AS error
+  FROM selected s LEFT JOIN rich_status r USING (series, year, round)
+  UNION ALL
+  SELECT s.series, s.year, s.race_name, s.round, 'ergast',
+    CASE WHEN t.bad IS NULL THEN 'no_input' WHEN t.bad THEN 'malformed_input' END
+  FROM selected s LEFT JOIN text_status t USING (series, year, round)
+)"""
+
+RACE_ERROR_ROWS_SQL = _with(_SELECTED, ",", _FLAT, _ERRORS, "\nSELECT * FROM errors WHERE error IS NOT NULL")
+
+SEASON_FEATURES_SQL = _with(
+    _SELECTED,
+    ",",
+    _FLAT,
+    _ERRORS,
+    ", " + _FEATURE_ROWS,
+    """, pace AS (""" + PACE_FEATURES_SQL + """
+)
+SELECT f.series, f.year, s.race_name AS event, f.round, f.dataset, f."Driver", f."Team", f.valid_laps_n,
+  f.clean_air_laps_n, f.lap_time_median_s, f.clean_air_lap_time_median_s, f.clean_air_lap_time_p25_s,
+  f.clean_air_best5_median_s, f.clean_gap_s, CAST(NULL AS DOUBLE) AS lap_time_p25_s,
+  CAST(NULL AS DOUBLE) AS best5_median_s, CAST(NULL AS VARCHAR) AS error
+FROM features f JOIN selected s USING (series, year, round)
+UNION ALL
+SELECT p.series, p.year, s.race_name, p.round, p.dataset, p."Driver", NULL, p.valid_laps_n, NULL,
+  p.lap_time_median_s, NULL, NULL, NULL, NULL, p.lap_time_p25_s, p.best5_median_s, NULL
+FROM pace p JOIN selected s USING (series, year, round)
+UNION ALL
+SELECT series, year, event, round, dataset, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, error
+FROM errors WHERE error IS NOT NULL""",
+)
+
+PAGE_COMPLETENESS_CHECK_SQL = _with(
+    " v AS (" + VALIDATE_LAP_PAGES_SQL + ")",
+    """
+SELECT series, year, round, count(*) AS pages_n, max(declared_total) AS declared_total,
+  sum(timings_n) AS received, sum(timings_n) = max(declared_total) AS complete
+FROM v WHERE verdict = 'ok' GROUP BY series, year, round""",
+)
+
+# ----------------------------------------------------------- entry lists
+
+DRIVER_IDENTITY_MAP_SQL = """
+WITH p AS (SELECT DISTINCT series, year, round, driver, driver_ref FROM entries)
+SELECT *, count(*) OVER (PARTITION BY series, year, round, driver_ref) AS codes_per_ref,
+  count(*) OVER (PARTITION BY series, year, round, driver) AS refs_per_code,
+  count(*) OVER (PARTITION BY series, year, round, driver_ref) > 1
+    OR count(*) OVER (PARTITION BY series, year, round, driver) > 1 AS ambiguous
+FROM p"""
+
+DRIVER_CAREER_SUMMARY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM entries)
+SELECT driver_ref, count(DISTINCT series) AS series_n, count(DISTINCT (series, year)) AS seasons_n,
+  count(DISTINCT (series, year, round)) AS races_n, list_sort(list(DISTINCT driver)) AS codes,
+  list_sort(list(DISTINCT team)) AS teams
+FROM e GROUP BY driver_ref"""
+
+_REF_CODE = """, ref_code AS (
+  SELECT series, year, round, driver_ref, min(driver) AS code FROM (
+    SELECT DISTINCT series, year, round, driver_ref, driver FROM entries)
+  GROUP BY ALL HAVING count(*) = 1
+)"""
+
+FEED_AGREEMENT_SQL = _with(
+    " " + _FEATURE_ROWS,
+    """, pace AS (""" + PACE_FEATURES_SQL + ")",
+    _REF_CODE,
+    """
+SELECT f.series, f.year, f.round, f."Driver", f."Team", m.driver_ref,
+  f.lap_time_median_s - p.lap_time_median_s AS median_diff_s, f.valid_laps_n - p.valid_laps_n AS laps_diff,
+  f.clean_air_best5_median_s - p.best5_median_s AS best5_diff_s
+FROM features f
+JOIN ref_code m ON m.series = f.series AND m.year = f.year AND m.round = f.round AND m.code = f."Driver"
+JOIN pace p ON p.series = f.series AND p.year = f.year AND p.round = f.round AND p."Driver" = m.driver_ref""",
+)
+
+LAP_TIME_FEED_DIFF_SQL = _with(
+    _FLAT,
+    _REF_CODE,
+    """
+SELECT l.series, l.year, l.round, l.driver, l.lap_number AS lap, l.lap_time_ms / 1000.0 AS rich_s,
+  t.lap_time_s AS text_s, l.lap_time_ms / 1000.0 - t.lap_time_s AS diff_s
+FROM laps l
+JOIN ref_code m ON m.series = l.series AND m.year = l.year AND m.round = l.round AND m.code = l.driver
+JOIN flat t ON t.series = l.series AND t.year = l.year AND t.round = l.round AND t.driver_id = m.driver_ref
+  AND t.lap = l.lap_number
+WHERE l.session_type = 'R' AND l.lap_time_ms IS NOT NULL AND t.lap_time_s IS NOT NULL""",
+)
+
+INGEST_LAPS_SQL = """
+SELECT series, year, round, session_type, driver, team, lap_number, position, lap_time_ms / 1000.0 AS lap_time_s,
+  time_ms / 1000.0 AS time_s, pit_in_time_ms IS NOT NULL AS pit_in, pit_out_time_ms IS NOT NULL AS pit_out,
+  stint, tyre_life, compound, track_status, is_accurate, ingested_at
+FROM laps
+WHERE (lap_number IS NULL OR lap_number >= 1) AND (position IS NULL OR position >= 1)
+  AND (lap_time_ms IS NULL OR lap_time_ms > 0) AND (time_ms IS NULL OR time_ms >= 0)"""
