@@ -17,13 +17,12 @@ from pitwall import RACE
 
 
 # Columns that order rows tied on position, driver and clock, in this order.
+# They are the columns the clean-air job reads anyway, so breaking ties costs
+# no extra scan; copies that agree on all of them contribute identically.
 TIE_BREAKERS = (
     "lap_time_ms",
-    "ingested_at",
     "team",
     "stint",
-    "tyre_life",
-    "compound",
     "track_status",
     "is_accurate",
     "pit_in_time_ms",
@@ -31,15 +30,15 @@ TIE_BREAKERS = (
 )
 
 
-def running_order(df: DataFrame) -> list[Column]:
+def running_order(df: DataFrame, extra_ties: Sequence[str] = ()) -> list[Column]:
     """Order of cars within one lap number: position (NULL last), driver, clock.
 
-    Re-deliveries of a lap can tie on all three, so the remaining columns break
-    the ties (lap time and delivery instant first); only exact repeats still
-    tie, and those are interchangeable.  Results are therefore repeatable.
+    Re-deliveries of a lap can tie on all three, so :data:`TIE_BREAKERS`
+    (lap time first) break the ties; rows that still tie are interchangeable
+    for every lap-pipeline result, which is therefore repeatable.
     """
     order = [F.asc_nulls_last("position"), F.asc_nulls_last("driver"), F.asc_nulls_last("time_ms")]
-    for tie in TIE_BREAKERS:
+    for tie in (*TIE_BREAKERS, *extra_ties):
         if tie in df.columns:
             order.append(F.asc_nulls_last(tie))
     return order
@@ -49,7 +48,9 @@ def _has(df: DataFrame, cols: Sequence[str]) -> bool:
     return all(c in df.columns for c in cols)
 
 
-def with_gap_to_ahead(df: DataFrame, race: Sequence[str] = RACE) -> DataFrame:
+def with_gap_to_ahead(
+    df: DataFrame, race: Sequence[str] = RACE, extra_ties: Sequence[str] = ()
+) -> DataFrame:
     """Add ``gap_ahead_ms`` and ``gap_ahead_s``: gap to the previous car of the same lap.
 
     Within (race, lap_number) rows are ordered by :func:`running_order`; the gap
@@ -65,7 +66,7 @@ def with_gap_to_ahead(df: DataFrame, race: Sequence[str] = RACE) -> DataFrame:
         gap = F.lit(None).cast("bigint")
         rank = F.lit(None).cast("int")
     else:
-        w = Window.partitionBy(*race, "lap_number").orderBy(*running_order(df))
+        w = Window.partitionBy(*race, "lap_number").orderBy(*running_order(df, extra_ties))
         gap = F.when(
             F.col("lap_number").isNotNull(), F.col("time_ms") - F.lag("time_ms").over(w)
         )

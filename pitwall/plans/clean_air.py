@@ -102,6 +102,7 @@ def lap_stages(
     settings: CleanAirSettings = DEFAULTS,
     race: Sequence[str] = RACE,
     session_type: str | None = "R",
+    extra_ties: Sequence[str] = (),
 ) -> DataFrame:
     """Every race row, annotated with the outcome of every stage of the job.
 
@@ -114,14 +115,15 @@ def lap_stages(
     stint grouping undefined; only when stints are used).
 
     Gaps are computed before any filter, so an invalid lap still counts as the
-    car ahead.
+    car ahead.  ``extra_ties`` adds columns to the running-order tie-break (see
+    :func:`pitwall.operators.gaps.running_order`).
     """
     df = laps
     if session_type is not None and "session_type" in df.columns:
         df = race_laps(df, session_type)
     df = cluster_by_race(df, race)
     df = with_validity(df)
-    df = with_gap_to_ahead(df, race)
+    df = with_gap_to_ahead(df, race, extra_ties)
     if settings.traffic == ANY_CAR:
         df = with_gap_to_any_car(df, race)
 
@@ -159,6 +161,7 @@ def surviving_laps(
     settings: CleanAirSettings = DEFAULTS,
     race: Sequence[str] = RACE,
     drop_rejected_races: bool = True,
+    extra_ties: Sequence[str] = (),
 ) -> DataFrame:
     """Laps that pass validity, trim and the outlier test.
 
@@ -166,7 +169,7 @@ def surviving_laps(
     the feature job does; lap-level reports keep them (NULL keys then simply
     form their own stint groups).
     """
-    stages = lap_stages(laps, settings, race)
+    stages = lap_stages(laps, settings, race, extra_ties=extra_ties)
     keep = F.col("is_survivor")
     if drop_rejected_races:
         keep = keep & ~F.col("race_rejected")

@@ -18,15 +18,13 @@ race AS (
     CASE WHEN lap_number IS NOT NULL THEN time_ms - lag(time_ms) OVER (
       PARTITION BY series, year, round, lap_number
       ORDER BY position ASC NULLS LAST, driver ASC NULLS LAST, time_ms ASC NULLS LAST,
-               lap_time_ms ASC NULLS LAST, ingested_at ASC NULLS LAST, team ASC NULLS LAST,
-               stint ASC NULLS LAST, tyre_life ASC NULLS LAST, compound ASC NULLS LAST,
+               lap_time_ms ASC NULLS LAST, team ASC NULLS LAST, stint ASC NULLS LAST,
                track_status ASC NULLS LAST, is_accurate ASC NULLS LAST,
                pit_in_time_ms ASC NULLS LAST, pit_out_time_ms ASC NULLS LAST) END AS gap_ms,
     row_number() OVER (
       PARTITION BY series, year, round, lap_number
       ORDER BY position ASC NULLS LAST, driver ASC NULLS LAST, time_ms ASC NULLS LAST,
-               lap_time_ms ASC NULLS LAST, ingested_at ASC NULLS LAST, team ASC NULLS LAST,
-               stint ASC NULLS LAST, tyre_life ASC NULLS LAST, compound ASC NULLS LAST,
+               lap_time_ms ASC NULLS LAST, team ASC NULLS LAST, stint ASC NULLS LAST,
                track_status ASC NULLS LAST, is_accurate ASC NULLS LAST,
                pit_in_time_ms ASC NULLS LAST, pit_out_time_ms ASC NULLS LAST) AS running_rank,
     (lap_time_ms IS NOT NULL AND coalesce(is_accurate, false)
@@ -153,6 +151,12 @@ _KEPT_FLAGGED = _STINT_SURVIVORS.format(drop_last="false") + _SAME_LAP_FLAG.form
     gap="2.0", source="kept"
 )
 
+# The same, with the tyre columns added to the running-order tie-break.
+_KEPT_FLAGGED_TYRES = _KEPT_FLAGGED.replace(
+    "pit_out_time_ms ASC NULLS LAST)",
+    "pit_out_time_ms ASC NULLS LAST, compound ASC NULLS LAST, tyre_life ASC NULLS LAST)",
+)
+
 GAP_TO_LEADER_SQL = _with(
     _LAP_BASE,
     """, led AS (
@@ -340,7 +344,7 @@ FROM s JOIN d USING (series, year, round, session_type)
 LEFT JOIN v USING (series, year, round, session_type)"""
 
 COMPOUND_PACE_SQL = _with(
-    _KEPT_FLAGGED,
+    _KEPT_FLAGGED_TYRES,
     """
 SELECT series, year, round, compound, count(*) AS laps_n, count(*) FILTER (WHERE clean) AS clean_laps_n,
   quantile_cont(lap_time_s, 0.5) AS median_s,
@@ -349,7 +353,7 @@ FROM flagged GROUP BY series, year, round, compound""",
 )
 
 STINT_PACE_SUMMARY_SQL = _with(
-    _KEPT_FLAGGED,
+    _KEPT_FLAGGED_TYRES,
     """, g AS (
   SELECT series, year, round, driver, stint, count(*) AS laps_n, count(*) FILTER (WHERE clean) AS clean_laps_n,
     quantile_cont(lap_time_s, 0.5) AS median_s, min(lap_time_s) AS best_s
@@ -365,7 +369,7 @@ SELECT g.*, c.compound FROM g LEFT JOIN c
 )
 
 STINT_DEGRADATION_SLOPE_SQL = _with(
-    _KEPT_FLAGGED,
+    _KEPT_FLAGGED_TYRES,
     """
 SELECT series, year, round, driver, stint, count(*) AS laps_n,
   regr_slope(lap_time_s, tyre_life) AS slope_s_per_lap, regr_intercept(lap_time_s, tyre_life) AS intercept_s
@@ -573,8 +577,7 @@ FROM flat GROUP BY series, year, round""",
 # -------------------------------------------------------------- streaming
 
 _RUNNING_ORDER = """position ASC NULLS LAST, driver ASC NULLS LAST, time_ms ASC NULLS LAST,
-      lap_time_ms ASC NULLS LAST, ingested_at ASC NULLS LAST, team ASC NULLS LAST, stint ASC NULLS LAST,
-      tyre_life ASC NULLS LAST, compound ASC NULLS LAST, track_status ASC NULLS LAST,
+      lap_time_ms ASC NULLS LAST, team ASC NULLS LAST, stint ASC NULLS LAST, track_status ASC NULLS LAST,
       is_accurate ASC NULLS LAST, pit_in_time_ms ASC NULLS LAST, pit_out_time_ms ASC NULLS LAST"""
 
 LAP_LEADERS_STREAM_SQL = f"""

@@ -90,9 +90,15 @@ def race_pooled_outlier_flags(laps: DataFrame) -> DataFrame:
     return df.select(*R, "driver", "lap_number", "lap_time_s", "median_s", "mad_s", "non_outlier")
 
 
-def lap_survivors(laps: DataFrame, settings: CleanAirSettings = DEFAULTS) -> DataFrame:
+# Tyre columns that break running-order ties in the reports that read them.
+TYRE_TIES = ("compound", "tyre_life")
+
+
+def lap_survivors(
+    laps: DataFrame, settings: CleanAirSettings = DEFAULTS, extra_ties: tuple[str, ...] = ()
+) -> DataFrame:
     """Laps surviving validity, stint trim and outlier test; races are not rejected."""
-    return surviving_laps(laps, settings, drop_rejected_races=False)
+    return surviving_laps(laps, settings, drop_rejected_races=False, extra_ties=extra_ties)
 
 
 def clean_air_lap_flags(laps: DataFrame, clean_gap_s: float = 2.0) -> DataFrame:
@@ -274,7 +280,7 @@ def positions_gained(laps: DataFrame) -> DataFrame:
 
 def compound_pace(laps: DataFrame) -> DataFrame:
     """Per race and tyre compound: surviving and clean laps and their median pace."""
-    df = lap_survivors(laps)
+    df = lap_survivors(laps, extra_ties=TYRE_TIES)
     x = F.col("lap_time_s")
     clean = F.when(F.col("is_clean_air"), x)
     return df.groupBy(*RACE, "compound").agg(
@@ -287,7 +293,7 @@ def compound_pace(laps: DataFrame) -> DataFrame:
 
 def stint_pace_summary(laps: DataFrame) -> DataFrame:
     """Per race, driver and stint: surviving laps, median and best pace, main compound."""
-    df = lap_survivors(laps)
+    df = lap_survivors(laps, extra_ties=TYRE_TIES)
     x = F.col("lap_time_s")
     return df.groupBy(*RACE, "driver", "stint").agg(
         F.count(x).alias("laps_n"),
@@ -300,7 +306,7 @@ def stint_pace_summary(laps: DataFrame) -> DataFrame:
 
 def stint_degradation_slope(laps: DataFrame) -> DataFrame:
     """Per race, driver and stint: least-squares lap-time growth per lap of tyre age."""
-    df = lap_survivors(laps).where(F.col("tyre_life").isNotNull())
+    df = lap_survivors(laps, extra_ties=TYRE_TIES).where(F.col("tyre_life").isNotNull())
     y, x = F.col("lap_time_s"), F.col("tyre_life").cast("double")
     fit = df.groupBy(*RACE, "driver", "stint").agg(
         F.count(F.lit(1)).alias("laps_n"),
