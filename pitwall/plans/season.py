@@ -119,7 +119,7 @@ def race_error_rows(
 def season_rows(
     calendar_events: DataFrame,
     laps: DataFrame,
-    lap_pages: DataFrame | None,
+    timings: DataFrame | None,
     first_year: int = S.DEFAULT_FIRST_YEAR,
     last_year: int = S.DEFAULT_LAST_YEAR,
     rounds: Sequence[int] | None = None,
@@ -128,9 +128,11 @@ def season_rows(
 ) -> DataFrame:
     """Feature and error rows of every selected race, in the combined layout.
 
+    ``timings`` are the flattened text-feed timings (see
+    :func:`pitwall.sources.pages.flatten_pages`), or None to skip that feed.
     Lap records and timings are restricted to the selected races before any
-    window runs (a semi-join against the small race list), so unselected races
-    cost only their scan.
+    window runs (a semi-join against the race list, which the adaptive planner
+    broadcasts when small), so unselected races cost only their scan.
     """
     key = list(RACE)
     races = S.select_races(S.merge_schedule(calendar_events), first_year, last_year, rounds)
@@ -140,12 +142,12 @@ def season_rows(
     settings = DEFAULTS.with_gap(clean_gap_s)
     rich = clean_air_features(chosen_laps, settings, RICH_FEED)
     parts = [rich.join(races, key).withColumnRenamed("race_name", "event")]
-    timings = None
-    if not skip_text_feed and lap_pages is not None:
-        timings = flatten_pages(lap_pages.where(year_range)).join(race_keys, key, "left_semi")
-        pace = pace_features(timings, TEXT_FEED)
+    chosen_timings = None
+    if not skip_text_feed and timings is not None:
+        chosen_timings = timings.where(year_range).join(race_keys, key, "left_semi")
+        pace = pace_features(chosen_timings, TEXT_FEED)
         parts.append(pace.join(races, key).withColumnRenamed("race_name", "event"))
-    parts.append(race_error_rows(races, chosen_laps, timings))
+    parts.append(race_error_rows(races, chosen_laps, chosen_timings))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [conform(p) for p in parts])
 
 
@@ -209,16 +211,29 @@ def season_features(
 ) -> DataFrame:
     """Full season run; returns the combined result in combined order.
 
-    Results go below ``output_dir`` (a new run folder by default): ``store``
-    (per race), ``yearly`` (CSV per feed and year) and ``combined`` (CSV).
-    The yearly and combined files are exported from the store, so features are
-    computed once and the export reads a cut lineage.
+    Results go below ``output_dir`` (a new run folder by default): ``timings``
+    (flattened text feed, by series and year), ``store`` (per race), ``yearly``
+    (CSV per feed and year) and ``combined`` (CSV).  Pages are parsed once into
+    ``timings``, which both the pace features and the error checks read; the
+    yearly and combined files are exported from the store, so features are
+    computed once and every export reads a cut lineage.
     """
     root = output_dir or run_dir(spark, "season_features")
+    timings = None
+    if not skip_text_feed:
+        pages = read_lap_pages(spark, tables_dir).where(F.col("year").between(first_year, last_year))
+        flat = flatten_pages(pages)
+        (
+            flat.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("series", "year")
+            .parquet(f"{root}/timings")
+        )
+        timings = spark.read.schema(flat.schema).parquet(f"{root}/timings")
     rows = season_rows(
         read_calendar_events(spark, tables_dir),
         read_laps(spark, tables_dir),
-        None if skip_text_feed else read_lap_pages(spark, tables_dir),
+        timings,
         first_year,
         last_year,
         rounds,
@@ -337,7 +352,7 @@ def feature_store_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = season_rows(
         read_calendar_events(spark, tables_dir),
         read_laps(spark, tables_dir),
-        read_lap_pages(spark, tables_dir),
+        flatten_pages(read_lap_pages(spark, tables_dir)),
     )
     upsert_race_rows(rows, store)
     return read_store(spark, store)

@@ -1,8 +1,11 @@
 """Stored JSON responses of the text timing feed and of the race lists.
 
-Bodies are parsed once per use with ``try_parse_json`` into Spark's VARIANT
-type (strict JSON; an unparseable body gives NULL instead of failing the job)
-and the needed parts are extracted with typed ``try_variant_get`` casts.
+Lap pages are parsed with ``from_json`` against the typed shape of the page
+(only the fields used are materialised).  Parsing is strict: single quotes and
+non-numeric numbers are rejected, and a malformed or truncated body lands in a
+corrupt-record column instead of failing the job, which makes it an
+"unparseable" page.  Race-list pages are small and read through VARIANT
+(``try_parse_json`` / ``try_variant_get``).
 
 Choosing the current page of every (race, offset) only needs page metadata, so
 it is done on a light projection with a map-side-combined aggregate; the large
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall.functions.durations import parse_lap_time_text, plain_int
 
@@ -25,6 +29,47 @@ SEASON_RACES_TYPE = (
     "array<struct<round:string,raceName:string,date:string,Circuit:struct<circuitId:string>>>"
 )
 
+CORRUPT = "_corrupt_record"
+_TIMING = T.StructType(
+    [T.StructField(name, T.StringType()) for name in ("driverId", "position", "time")]
+)
+_LAP = T.StructType(
+    [T.StructField("number", T.StringType()), T.StructField("Timings", T.ArrayType(_TIMING))]
+)
+PAGE_TYPE = T.StructType(
+    [
+        T.StructField(
+            "MRData",
+            T.StructType(
+                [
+                    T.StructField("total", T.StringType()),
+                    T.StructField(
+                        "RaceTable",
+                        T.StructType(
+                            [
+                                T.StructField(
+                                    "Races",
+                                    T.ArrayType(
+                                        T.StructType([T.StructField("Laps", T.ArrayType(_LAP))])
+                                    ),
+                                )
+                            ]
+                        ),
+                    ),
+                ]
+            ),
+        ),
+        T.StructField(CORRUPT, T.StringType()),
+    ]
+)
+STRICT_JSON = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowUnquotedControlChars": "false",
+}
+
 REFUSED = "refused"
 UNPARSEABLE = "unparseable"
 NO_RACE = "no_race"
@@ -36,9 +81,27 @@ def _json(body: str = "body") -> Column:
     return F.try_parse_json(F.col(body))
 
 
+def parse_page(body: str = "body") -> Column:
+    """The typed page struct; NULL for a body that is not valid JSON."""
+    parsed = F.from_json(F.col(body), PAGE_TYPE, STRICT_JSON)
+    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull(), parsed)
+
+
 def page_laps(parsed: Column) -> Column:
-    """``Races[0].Laps`` of a parsed lap page as a typed array (NULL if absent)."""
-    return F.try_variant_get(parsed, "$.MRData.RaceTable.Races[0].Laps", LAPS_TYPE)
+    """``Races[0].Laps`` of a parsed lap page (NULL if absent)."""
+    return F.get(parsed["MRData"]["RaceTable"]["Races"], 0)["Laps"]
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a table that arrives in fewer splits than the cluster's parallelism.
+
+    A large archive is stored as many files and is left alone; a small one
+    stored as a single file would otherwise be parsed by one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key)
+    return df
 
 
 def timings_count(laps: Column) -> Column:
@@ -57,13 +120,12 @@ def page_status(pages: DataFrame) -> DataFrame:
     parseable, has_race, timings_n, declared_total.
     """
     ok_http = F.col("http_status") == 200
-    parsed = F.when(ok_http, _json())
-    df = pages.select(
-        "page_id", *PAGE_KEY, "fetched_at", "http_status", parsed.alias("_v")
+    df = spread(pages, "page_id").select(
+        "page_id", *PAGE_KEY, "fetched_at", "http_status", F.when(ok_http, parse_page()).alias("_p")
     )
-    races = F.try_variant_get(F.col("_v"), "$.MRData.RaceTable.Races", "array<variant>")
-    laps = page_laps(F.col("_v"))
-    parseable = F.col("_v").isNotNull()
+    races = F.col("_p.MRData.RaceTable.Races")
+    laps = page_laps(F.col("_p"))
+    parseable = F.col("_p").isNotNull()
     return df.select(
         "page_id",
         *PAGE_KEY,
@@ -72,10 +134,7 @@ def page_status(pages: DataFrame) -> DataFrame:
         parseable.alias("parseable"),
         F.coalesce(F.size(races) > 0, F.lit(False)).alias("has_race"),
         F.when(parseable, F.coalesce(timings_count(laps), F.lit(0))).alias("timings_n"),
-        F.when(
-            parseable,
-            F.try_variant_get(F.col("_v"), "$.MRData.total", "string").try_cast("int"),
-        ).alias("declared_total"),
+        F.when(parseable, F.col("_p.MRData.total").try_cast("int")).alias("declared_total"),
     )
 
 
@@ -122,8 +181,8 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     """
     status = page_status(pages)
     winners = current_pages(status).select(F.col("current_page_id").alias("page_id"))
-    chosen = pages.join(winners, "page_id", "left_semi").where(F.col("http_status") == 200)
-    laps = chosen.select("page_id", *RACE, F.explode(page_laps(_json())).alias("_lap"))
+    chosen = spread(pages, "page_id").join(winners, "page_id", "left_semi").where(F.col("http_status") == 200)
+    laps = chosen.select("page_id", *RACE, F.explode(page_laps(parse_page())).alias("_lap"))
     timings = laps.select(
         "page_id",
         *RACE,
@@ -153,7 +212,9 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
 
 def lap_time_texts(pages: DataFrame) -> DataFrame:
     """Every present ``time`` text of every usable page (superseded ones included)."""
-    usable = pages.where(F.col("http_status") == 200).select(page_laps(_json()).alias("_laps"))
+    usable = spread(pages, "page_id").where(F.col("http_status") == 200).select(
+        page_laps(parse_page()).alias("_laps")
+    )
     laps = usable.select(F.explode("_laps").alias("_lap"))
     timings = laps.select(F.explode("_lap.Timings").alias("_t"))
     return timings.select(F.col("_t.time").alias("time_text")).where(F.col("time_text").isNotNull())
