@@ -14,6 +14,22 @@ _SIGNED_INT = r"^[+-]?[0-9]+$"
 _PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
 
 
+def interval_seconds(value: Column | str) -> Column:
+    """A day-time interval as fractional seconds, keeping sub-second digits.
+
+    A direct cast of an interval to a floating type is not allowed and a cast to
+    an integer truncates, so the value goes through a microsecond-exact decimal.
+    """
+    col = F.col(value) if isinstance(value, str) else value
+    return col.cast("decimal(18,6)").cast("double")
+
+
+def interval_ms(value: Column | str) -> Column:
+    """A day-time interval as whole milliseconds (rounded half up)."""
+    col = F.col(value) if isinstance(value, str) else value
+    return F.round(col.cast("decimal(18,6)") * 1000).cast("bigint")
+
+
 def ms_to_seconds(ms: Column | str) -> Column:
     """Integer milliseconds to fractional seconds (NULL stays NULL)."""
     col = F.col(ms) if isinstance(ms, str) else ms

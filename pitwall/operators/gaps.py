@@ -93,7 +93,7 @@ def with_gap_to_leader(df: DataFrame, race: Sequence[str] = RACE) -> DataFrame:
 def with_gap_to_any_car(df: DataFrame, race: Sequence[str] = RACE) -> DataFrame:
     """Add ``gap_any_ms`` / ``gap_any_s``: time since any other car crossed the line.
 
-    For a row with a driver and a clock, the reference crossing is the latest
+    For a row with a driver and a clock, the crossing it is measured from is the latest
     crossing, at or before this one, of a *different* driver of the same race,
     whatever its lap number (lapped and lapping cars count).  Equal clocks give 0.
 

@@ -65,6 +65,11 @@ COMBINED_SCHEMA = T.StructType(
 COMBINED_COLUMNS = [f.name for f in COMBINED_SCHEMA.fields]
 
 
+def project_existing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep the listed columns that ``df`` has, in list order (absent ones stay absent)."""
+    return df.select(*[c for c in columns if c in df.columns])
+
+
 def conform(df: DataFrame) -> DataFrame:
     """Project onto the combined columns; columns a feed does not have become NULL."""
     cols = []
@@ -330,7 +335,7 @@ def rebuild_comparison(spark: SparkSession, results_dir: str) -> DataFrame:
             col = col.try_cast(field.dataType)
         typed.append(col.alias(field.name))
     extra = [c for c in stacked.columns if c not in COMBINED_COLUMNS]
-    return stacked.select(*typed, *extra)
+    return project_existing(stacked.select(*typed, *extra), [*COMBINED_COLUMNS, *extra])
 
 
 # ---------------------------------------------------------------- jobs

@@ -8,8 +8,10 @@ column pruning and predicate pushdown apply to all readers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.functions.durations import interval_ms
 from pitwall.runtime import table_path
 
 LAPS_SCHEMA = T.StructType(
@@ -112,6 +114,50 @@ SCHEMAS = {
 }
 
 
+# Column names of rich-feed lap tables that use timing-library naming, mapped to ours.
+RICH_LAP_COLUMNS = {
+    "Driver": "driver",
+    "Team": "team",
+    "LapNumber": "lap_number",
+    "Position": "position",
+    "Stint": "stint",
+    "TyreLife": "tyre_life",
+    "Compound": "compound",
+    "TrackStatus": "track_status",
+    "IsAccurate": "is_accurate",
+}
+# Interval-typed rich-feed columns, mapped to our integer-millisecond columns.
+RICH_LAP_INTERVALS = {
+    "LapTime": "lap_time_ms",
+    "Time": "time_ms",
+    "PitInTime": "pit_in_time_ms",
+    "PitOutTime": "pit_out_time_ms",
+}
+
+
+def normalize_rich_laps(df: DataFrame) -> DataFrame:
+    """Map a rich-feed lap table with interval columns onto the ``laps`` layout.
+
+    Intervals become integer milliseconds; a lap-time column of any other type
+    is rejected, because silently treating it as missing would invalidate every
+    lap.  Columns that are absent stay absent, so the checks that depend on them
+    are skipped downstream (an absent column and a NULL value differ).
+    """
+    out = df
+    for src, dst in RICH_LAP_INTERVALS.items():
+        if src not in df.columns:
+            continue
+        if not isinstance(df.schema[src].dataType, T.DayTimeIntervalType):
+            raise TypeError(f"{src} must be a day-time interval, not {df.schema[src].dataType.simpleString()}")
+        out = out.withColumn(dst, interval_ms(F.col(src))).drop(src)
+    for src, dst in RICH_LAP_COLUMNS.items():
+        if src in out.columns:
+            out = out.withColumnRenamed(src, dst)
+    if "track_status" in out.columns:
+        out = out.withColumn("track_status", F.col("track_status").cast("string"))
+    return out
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read archive table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))

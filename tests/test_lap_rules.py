@@ -248,3 +248,43 @@ def test_parse_lap_time_text(spark):
     got = [r.s for r in df.select(parse_lap_time_text(F.col("t")).alias("s")).collect()]
     for (text, want), value in zip(TEXT_CASES, got):
         assert (value is None) if want is None else value == pytest.approx(want), text
+
+
+# ------------------------------------------------- interval-typed rich laps
+
+
+def test_interval_laps_normalise_and_match_millisecond_laps(spark):
+    from pitwall.sources.tables import normalize_rich_laps
+
+    ms_rows = stint_rows()
+    rows = [
+        (r["driver"], r["team"], r["lap_number"], r["position"], dt.timedelta(milliseconds=r["lap_time_ms"]),
+         dt.timedelta(milliseconds=r["time_ms"]),
+         None if r["pit_in_time_ms"] is None else dt.timedelta(milliseconds=r["pit_in_time_ms"]),
+         None if r["pit_out_time_ms"] is None else dt.timedelta(milliseconds=r["pit_out_time_ms"]),
+         r["stint"], "1", True)
+        for r in ms_rows
+    ]
+    schema = ("Driver string, Team string, LapNumber int, Position int, LapTime interval day to second, "
+              "Time interval day to second, PitInTime interval day to second, "
+              "PitOutTime interval day to second, Stint int, TrackStatus string, IsAccurate boolean")
+    rich = spark.createDataFrame(rows, schema).selectExpr("'TST' AS series", "2024 AS year", "1 AS round", "*")
+    got = clean_air.clean_air_features(normalize_rich_laps(rich)).collect()
+    want = clean_air.clean_air_features(frame(spark, ms_rows)).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
+
+
+def test_numeric_lap_time_is_rejected(spark):
+    from pitwall.sources.tables import normalize_rich_laps
+
+    df = spark.createDataFrame([("A", 90.0)], "Driver string, LapTime double")
+    with pytest.raises(TypeError):
+        normalize_rich_laps(df)
+
+
+def test_absent_columns_skip_their_checks(spark):
+    # Without pit, status and accuracy columns only the lap time decides validity.
+    rows = frame(spark, stint_rows()).drop("pit_in_time_ms", "pit_out_time_ms", "track_status", "is_accurate")
+    valid = lap_reports.filter_valid_laps(rows.withColumn("pit_in_time_ms", F.lit(None).cast("bigint"))
+                                          .withColumn("pit_out_time_ms", F.lit(None).cast("bigint")))
+    assert valid.count() == len(STINT_TIMES)
