@@ -288,3 +288,47 @@ def test_absent_columns_skip_their_checks(spark):
     valid = lap_reports.filter_valid_laps(rows.withColumn("pit_in_time_ms", F.lit(None).cast("bigint"))
                                           .withColumn("pit_out_time_ms", F.lit(None).cast("bigint")))
     assert valid.count() == len(STINT_TIMES)
+
+
+# ------------------------------------------------------------- estimates
+
+
+def test_full_sample_equals_exact_team_share(spark, sf001):
+    from pitwall.plans.estimates import sampled_clean_share_estimate
+    from pitwall.sources.tables import read_laps
+
+    laps = read_laps(spark, sf001)
+    est = {r.team: r for r in sampled_clean_share_estimate(laps, fraction=1.0).collect()}
+    feats = clean_air.clean_air_features(laps).groupBy("Team").agg(
+        F.sum("valid_laps_n").alias("v"), F.sum("clean_air_laps_n").alias("c")
+    ).collect()
+    for row in feats:
+        assert est[row.Team].clean_share == pytest.approx(row.c / row.v)
+        assert est[row.Team].laps_sampled == row.v
+
+
+def test_race_sample_is_repeatable_and_partial(spark, sf01):
+    from pitwall.plans.estimates import sample_races
+    from pitwall.sources.tables import read_laps
+
+    laps = read_laps(spark, sf01)
+    a = sorted(tuple(r) for r in sample_races(laps, 0.5, seed=7).select("series", "year", "round").distinct().collect())
+    b = sorted(tuple(r) for r in sample_races(laps, 0.5, seed=7).select("series", "year", "round").distinct().collect())
+    total = laps.select("series", "year", "round").distinct().count()
+    assert a == b and 0 < len(a) < total
+
+
+def test_pace_index_recovers_planted_effects(spark):
+    from pitwall.plans.estimates import driver_pace_index
+
+    # Made-up race medians: race base time plus a fixed offset per driver.
+    races = {1: 90.0, 2: 75.0, 3: 101.0, 4: 82.0}
+    offsets = {"AAA": -0.6, "BBB": 0.0, "CCC": 0.2, "DDD": 0.4}
+    rows = [("S", 2024, r, d, base + off) for r, base in races.items() for d, off in offsets.items()
+            if not (r == 4 and d == "DDD")]
+    feats = spark.createDataFrame(rows, "series string, year int, round int, Driver string, "
+                                        "clean_air_lap_time_median_s double")
+    got = {r.driver: r.pace_index_s for r in driver_pace_index(feats).collect()}
+    mean = sum(offsets.values()) / len(offsets)
+    for d, off in offsets.items():
+        assert got[f"S:{d}"] == pytest.approx(off - mean, abs=1e-3)
