@@ -150,6 +150,22 @@ def current_pages(status: DataFrame) -> DataFrame:
     return latest.select(*PAGE_KEY, F.col("_latest.page_id").alias("current_page_id"))
 
 
+def superseded_pages(status: DataFrame) -> DataFrame:
+    """Ids of usable pages that a later fetch of the same (race, offset) replaces.
+
+    These are only the re-fetched pages, a small share of the archive, so
+    removing them from the bodies is an anti-join against a small table (which
+    the adaptive planner broadcasts when its measured size allows).
+    """
+    usable = status.where((F.col("http_status") == 200) & F.col("parseable"))
+    current = current_pages(status)
+    return (
+        usable.join(current, list(PAGE_KEY))
+        .where(F.col("page_id") != F.col("current_page_id"))
+        .select("page_id")
+    )
+
+
 def validate_lap_pages(pages: DataFrame) -> DataFrame:
     """One verdict per stored page: refused, unparseable, no_race, superseded or ok."""
     status = page_status(pages)
@@ -180,8 +196,11 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     Missing or empty arrays give no rows; repeats are kept.
     """
     status = page_status(pages)
-    winners = current_pages(status).select(F.col("current_page_id").alias("page_id"))
-    chosen = spread(pages, "page_id").join(winners, "page_id", "left_semi").where(F.col("http_status") == 200)
+    stale = superseded_pages(status)
+    usable = spread(pages, "page_id").where(F.col("http_status") == 200)
+    chosen = usable.join(stale, "page_id", "left_anti")
+    # Unparseable bodies parse to NULL and pages without a race have no laps,
+    # so both contribute no rows without a separate filter.
     laps = chosen.select("page_id", *RACE, F.explode(page_laps(parse_page())).alias("_lap"))
     timings = laps.select(
         "page_id",

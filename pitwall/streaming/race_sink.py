@@ -30,6 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
 PRESENT_COLUMN = "present"
+# Above this many touched keys in one micro-batch the landed records are
+# selected with a semi-join instead of a literal partition filter.
+MAX_LITERAL_KEYS = 2000
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
@@ -71,23 +74,48 @@ class KeyedRecomputeSink:
         schema = T.StructType(self.input_schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
         return self.spark.read.schema(schema).parquet(self.landing_dir)
 
+    def _landed_for(self, touched: DataFrame) -> DataFrame:
+        """Landed records of the touched keys, reading only their partitions.
+
+        The touched keys of one micro-batch are few (the races that received
+        records), so they become a literal predicate on the partition columns
+        and the file index lists only those partitions.
+        """
+        keys = touched.limit(MAX_LITERAL_KEYS + 1).collect()
+        if len(keys) > MAX_LITERAL_KEYS:
+            return self.landed().join(touched, self.key, "left_semi")
+        match = F.lit(False)
+        for row in keys:
+            one = F.lit(True)
+            for name in self.key:
+                value = row[name]
+                one = one & (F.col(name).isNull() if value is None else F.col(name) == F.lit(value))
+            match = match | one
+        return self.landed().where(match)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        if self.extra is not None:
-            self.extra(batch, batch_id)
-        _overwrite_partitions(
-            batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")),
-            self.landing_dir,
-            [*self.key, BATCH_COLUMN],
-        )
-        touched = batch.select(*self.key).distinct()
-        records = self.landed().join(touched, self.key, "left_semi").drop(BATCH_COLUMN)
-        result = self.compute(records).withColumn(PRESENT_COLUMN, F.lit(True))
-        emptied = touched.join(result.select(*self.key).distinct(), self.key, "left_anti")
-        markers = emptied.withColumn(PRESENT_COLUMN, F.lit(False))
-        out = result.unionByName(markers, allowMissingColumns=True)
-        _overwrite_partitions(out, self.output_dir, self.key)
+        # The batch feeds several writes; keep it for the duration of the batch
+        # (a lost copy is simply re-read from the source).
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            if self.extra is not None:
+                self.extra(batch, batch_id)
+            _overwrite_partitions(
+                batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")),
+                self.landing_dir,
+                [*self.key, BATCH_COLUMN],
+            )
+            touched = batch.select(*self.key).distinct()
+            records = self._landed_for(touched).drop(BATCH_COLUMN)
+            result = self.compute(records).withColumn(PRESENT_COLUMN, F.lit(True))
+            emptied = touched.join(result.select(*self.key).distinct(), self.key, "left_anti")
+            markers = emptied.withColumn(PRESENT_COLUMN, F.lit(False))
+            out = result.unionByName(markers, allowMissingColumns=True)
+            _overwrite_partitions(out, self.output_dir, self.key)
+        finally:
+            batch.unpersist()
 
     def start(self, stream: DataFrame, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(self).option("checkpointLocation", checkpoint_dir)
