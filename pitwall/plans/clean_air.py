@@ -103,6 +103,7 @@ def lap_stages(
     race: Sequence[str] = RACE,
     session_type: str | None = "R",
     extra_ties: Sequence[str] = (),
+    clustered: bool = False,
 ) -> DataFrame:
     """Every race row, annotated with the outcome of every stage of the job.
 
@@ -116,12 +117,15 @@ def lap_stages(
 
     Gaps are computed before any filter, so an invalid lap still counts as the
     car ahead.  ``extra_ties`` adds columns to the running-order tie-break (see
-    :func:`pitwall.operators.gaps.running_order`).
+    :func:`pitwall.operators.gaps.running_order`).  Pass ``clustered=True`` when
+    ``laps`` is already hash-clustered by race (for example the output of
+    :func:`pitwall.operators.dedupe.latest_lap_versions`) to skip the shuffle.
     """
     df = laps
     if session_type is not None and "session_type" in df.columns:
         df = race_laps(df, session_type)
-    df = cluster_by_race(df, race)
+    if not clustered:
+        df = cluster_by_race(df, race)
     df = with_validity(df)
     df = with_gap_to_ahead(df, race, extra_ties)
     if settings.traffic == ANY_CAR:
@@ -162,6 +166,7 @@ def surviving_laps(
     race: Sequence[str] = RACE,
     drop_rejected_races: bool = True,
     extra_ties: Sequence[str] = (),
+    clustered: bool = False,
 ) -> DataFrame:
     """Laps that pass validity, trim and the outlier test.
 
@@ -169,7 +174,7 @@ def surviving_laps(
     the feature job does; lap-level reports keep them (NULL keys then simply
     form their own stint groups).
     """
-    stages = lap_stages(laps, settings, race, extra_ties=extra_ties)
+    stages = lap_stages(laps, settings, race, extra_ties=extra_ties, clustered=clustered)
     keep = F.col("is_survivor")
     if drop_rejected_races:
         keep = keep & ~F.col("race_rejected")
@@ -216,10 +221,13 @@ def driver_features(
 
 
 def clean_air_features(
-    laps: DataFrame, settings: CleanAirSettings = DEFAULTS, dataset: str = "fastf1"
+    laps: DataFrame,
+    settings: CleanAirSettings = DEFAULTS,
+    dataset: str = "fastf1",
+    clustered: bool = False,
 ) -> DataFrame:
     """Clean-air driver features of every race in ``laps``."""
-    return driver_features(surviving_laps(laps, settings), settings, dataset)
+    return driver_features(surviving_laps(laps, settings, clustered=clustered), settings, dataset)
 
 
 def write_features(df: DataFrame, path: str) -> None:
@@ -317,7 +325,7 @@ def clean_air_features_latest_job(spark: SparkSession, tables_dir: str) -> DataF
     """Clean-air features over the latest delivered version of every lap record."""
     from pitwall.operators.dedupe import latest_lap_versions
 
-    return clean_air_features(latest_lap_versions(read_laps(spark, tables_dir)))
+    return clean_air_features(latest_lap_versions(read_laps(spark, tables_dir)), clustered=True)
 
 
 def gap_threshold_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
