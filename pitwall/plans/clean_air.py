@@ -167,6 +167,7 @@ def surviving_laps(
     drop_rejected_races: bool = True,
     extra_ties: Sequence[str] = (),
     clustered: bool = False,
+    session_type: str | None = "R",
 ) -> DataFrame:
     """Laps that pass validity, trim and the outlier test.
 
@@ -174,7 +175,9 @@ def surviving_laps(
     the feature job does; lap-level reports keep them (NULL keys then simply
     form their own stint groups).
     """
-    stages = lap_stages(laps, settings, race, extra_ties=extra_ties, clustered=clustered)
+    stages = lap_stages(
+        laps, settings, race, session_type=session_type, extra_ties=extra_ties, clustered=clustered
+    )
     keep = F.col("is_survivor")
     if drop_rejected_races:
         keep = keep & ~F.col("race_rejected")
@@ -225,9 +228,11 @@ def clean_air_features(
     settings: CleanAirSettings = DEFAULTS,
     dataset: str = "fastf1",
     clustered: bool = False,
+    session_type: str | None = "R",
 ) -> DataFrame:
-    """Clean-air driver features of every race in ``laps``."""
-    return driver_features(surviving_laps(laps, settings, clustered=clustered), settings, dataset)
+    """Clean-air driver features of every race in ``laps`` (sessions of ``session_type``)."""
+    survivors = surviving_laps(laps, settings, clustered=clustered, session_type=session_type)
+    return driver_features(survivors, settings, dataset)
 
 
 def write_features(df: DataFrame, path: str) -> None:
@@ -328,6 +333,14 @@ def clean_air_features_latest_job(spark: SparkSession, tables_dir: str) -> DataF
     return clean_air_features(latest_lap_versions(read_laps(spark, tables_dir)), clustered=True)
 
 
+SPRINT_SESSION = "S"
+
+
+def sprint_clean_air_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean-air features of the sprint-race sessions, under the same rules as the race."""
+    return clean_air_features(read_laps(spark, tables_dir), session_type=SPRINT_SESSION)
+
+
 def gap_threshold_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean-air statistics at each threshold of :data:`SWEEP_GAPS_S`."""
     return gap_threshold_sweep(read_laps(spark, tables_dir))

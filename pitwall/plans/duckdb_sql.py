@@ -826,3 +826,8 @@ SELECT series, year, round, session_type, driver, team, lap_number, position, la
 FROM laps
 WHERE (lap_number IS NULL OR lap_number >= 1) AND (position IS NULL OR position >= 1)
   AND (lap_time_ms IS NULL OR lap_time_ms > 0) AND (time_ms IS NULL OR time_ms >= 0)"""
+
+# Clean-air features of sprint-race sessions: the race rules on session type 'S'.
+SPRINT_CLEAN_AIR_FEATURES_SQL = CLEAN_AIR_FEATURES_SQL.replace(
+    "SELECT * FROM laps WHERE session_type = 'R'", "SELECT * FROM laps WHERE session_type = 'S'"
+)

@@ -255,16 +255,27 @@ def season_features(
 # ------------------------------------------------------ rebuild from files
 
 
-def _csv_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
-    """Paths and sizes of the CSV files below ``root`` (file metadata only)."""
-    listing = (
+def _csv_headers(spark: SparkSession, root: str) -> list[tuple[str, tuple[str, ...]]]:
+    """(path, header) of every CSV result file below ``root`` that holds data rows.
+
+    One job reads all files and keeps, per file, only its first non-blank line
+    and whether another non-blank line follows; zero-byte, blank and
+    header-only files drop out here.  Only this per-file metadata reaches the
+    driver.
+    """
+    files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select("path", "length")
+        .where(F.col("length") > 0)
     )
-    return sorted((r.path, r.length) for r in listing.collect())
+    lines = F.filter(F.split(F.decode("content", "UTF-8"), r"\r?\n"), lambda line: F.trim(line) != "")
+    heads = files.select("path", F.get(lines, 0).alias("header"), (F.size(lines) >= 2).alias("has_rows"))
+    out = []
+    for row in heads.where("has_rows").select("path", "header").collect():
+        out.append((row.path, tuple(c.strip() for c in row.header.split(","))))
+    return sorted(out)
 
 
 def _feed_from_path(path: F.Column) -> F.Column:
@@ -286,25 +297,13 @@ def rebuild_comparison(spark: SparkSession, results_dir: str) -> DataFrame:
 
     Files are grouped by header and each group is read once; the groups are
     stacked by column name.  Zero-byte, blank and header-only files are skipped
-    (they add no columns); unreadable files are skipped and logged.  ``dataset``
+    (they add no columns); rows that do not fit their header are read
+    permissively (missing fields become NULL).  ``dataset``
     is filled from the folder name when a file lacks the column, and ``year`` from
     a ``year=`` folder.  Counts stored as ``30.0`` are read back as integers.
     """
-    import logging
-
-    log = logging.getLogger(__name__)
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path, length in _csv_files(spark, results_dir):
-        if length == 0:
-            continue
-        try:
-            head = spark.read.text(path).where(F.trim("value") != "").limit(2).collect()
-        except Exception:
-            log.warning("skipping unreadable result file %s", path)
-            continue
-        if len(head) < 2:
-            continue
-        header = tuple(c.strip() for c in head[0].value.split(","))
+    for path, header in _csv_headers(spark, results_dir):
         groups.setdefault(header, []).append(path)
     frames = []
     for header, paths in groups.items():
