@@ -13,4 +13,9 @@ the work is spread over the cluster by race:
 
 RACE = ("series", "year", "round")
 
-__all__ = ["RACE"]
+# Labels of the two timing feeds in the ``dataset`` column of every result table:
+# the rich lap-record feed and the text timing feed.
+RICH_FEED = "fastf1"
+TEXT_FEED = "ergast"
+
+__all__ = ["RACE", "RICH_FEED", "TEXT_FEED"]

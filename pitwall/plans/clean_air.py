@@ -20,7 +20,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall import RACE
+from pitwall import RACE, RICH_FEED
 from pitwall.functions.stats import DEFAULT_OUTLIER_Z, best_k_median, median, quantile
 from pitwall.operators.gaps import with_gap_to_ahead, with_gap_to_any_car
 from pitwall.operators.stints import (
@@ -187,7 +187,7 @@ def surviving_laps(
 def driver_features(
     survivors: DataFrame,
     settings: CleanAirSettings = DEFAULTS,
-    dataset: str = "fastf1",
+    dataset: str = RICH_FEED,
     race: Sequence[str] = RACE,
 ) -> DataFrame:
     """One row per (race, driver, team) with a surviving lap; NULL keys form groups.
@@ -226,7 +226,7 @@ def driver_features(
 def clean_air_features(
     laps: DataFrame,
     settings: CleanAirSettings = DEFAULTS,
-    dataset: str = "fastf1",
+    dataset: str = RICH_FEED,
     clustered: bool = False,
     session_type: str | None = "R",
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall import RACE
+from pitwall import RACE, RICH_FEED, TEXT_FEED
 from pitwall.operators import schedule as S
 from pitwall.operators.validity import race_laps, valid_lap
 from pitwall.plans.clean_air import DEFAULTS, clean_air_features
@@ -33,8 +33,6 @@ from pitwall.runtime import run_dir
 from pitwall.sources.pages import flatten_pages
 from pitwall.sources.tables import read_calendar_events, read_lap_pages, read_laps
 
-RICH_FEED = "fastf1"
-TEXT_FEED = "ergast"
 NO_INPUT = "no_input"
 NULL_STINT_KEY = "null_stint_key"
 MALFORMED_INPUT = "malformed_input"

@@ -105,3 +105,20 @@ def test_quarantine_reasons(spark):
     reasons = sorted(r.reason for r in ingest.quarantined_laps(df).collect())
     assert reasons == ["clock_negative", "lap_number_below_1", "lap_time_not_positive", "position_below_1"]
     assert ingest.typed_laps(df).count() == 1
+
+
+def test_latest_lap_upsert_replaces_races_with_late_rows(spark, sf001, scratch):
+    from pitwall.operators.dedupe import latest_lap_versions
+    from pitwall.sources.tables import LAPS_SCHEMA
+
+    laps = read_laps(spark, sf001)
+    cut = laps.agg(F.expr("percentile_approx(ingested_at, 0.5)")).first()[0]
+    early, late = laps.where(F.col("ingested_at") <= cut), laps.where(F.col("ingested_at") > cut)
+    table = os.path.join(scratch, "latest")
+    ingest.upsert_latest_laps(spark, early, table)
+    ingest.upsert_latest_laps(spark, late, table)
+    got = spark.read.schema(LAPS_SCHEMA).parquet(table).select(*laps.columns).toPandas()
+    want = latest_lap_versions(laps).toPandas()
+    from tests.compare import assert_same_rows
+
+    assert_same_rows(got, want)
