@@ -187,15 +187,16 @@ def validate_lap_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def flatten_pages(pages: DataFrame) -> DataFrame:
+def flatten_pages(pages: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """One typed row per driver timing of the current, usable pages.
 
     ``lap`` is the integer of the lap number; ``position`` the integer of a plain
     digit string (NULL if missing or empty), with ``position_malformed`` set for
     any other non-empty text; ``lap_time_s`` is the parsed lap-time text.
-    Missing or empty arrays give no rows; repeats are kept.
+    Missing or empty arrays give no rows; repeats are kept.  ``status`` may be
+    a stored result of :func:`page_status` for the same pages, saving a parse.
     """
-    status = page_status(pages)
+    status = page_status(pages) if status is None else status
     stale = superseded_pages(status)
     usable = spread(pages, "page_id").where(F.col("http_status") == 200)
     chosen = usable.join(stale, "page_id", "left_anti")
@@ -220,9 +221,9 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_quarantine(pages: DataFrame) -> DataFrame:
+def page_quarantine(pages: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Pages that can never contribute timings, with the reason."""
-    status = page_status(pages)
+    status = page_status(pages) if status is None else status
     reason = F.when(F.col("http_status") != 200, REFUSED).when(~F.col("parseable"), UNPARSEABLE)
     return status.select("page_id", *RACE, "page_offset", "http_status", "fetched_at", reason.alias("reason")).where(
         F.col("reason").isNotNull()
