@@ -155,7 +155,11 @@ def season_rows(
 
 
 def upsert_race_rows(rows: DataFrame, store: str) -> None:
-    """Write rows into the per-race store, replacing only the races present in ``rows``."""
+    """Write rows into the per-race store, replacing only the races present in ``rows``.
+
+    Feature and pace rows arrive hash-clustered by race, so each race folder is
+    written by one task (one file per feed) without a further shuffle.
+    """
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
