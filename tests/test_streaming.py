@@ -86,3 +86,29 @@ def test_late_record_can_remove_a_race(spark, arrivals, scratch):
     key = list(zip(after["series"], after["year"], after["round"]))
     assert (race[0], int(race[1]), int(race[2])) not in key
     assert len(after) < len(before)
+
+
+def test_page_stream_later_fetch_replaces_earlier(spark, scratch):
+    from pitwall.sources import pages as P
+    from pitwall.sources.tables import LAP_PAGES_SCHEMA
+    from tests.test_pages import PAGES
+
+    folder = os.path.join(scratch, "pages")
+    os.makedirs(folder)
+    # Page 7 re-fetches the offset of page 6 and arrives in a later batch.
+    for i, chunk in enumerate([PAGES[:6], PAGES[6:]]):
+        table = pa.Table.from_pandas(spark.createDataFrame(chunk, LAP_PAGES_SCHEMA).toPandas(), preserve_index=False)
+        at = table.schema.get_field_index("fetched_at")
+        table = table.set_column(at, "fetched_at", table.column(at).cast(pa.timestamp("us", tz="UTC")))
+        pq.write_table(table, os.path.join(folder, f"lap_pages-{i}.parquet"))
+    root = os.path.join(scratch, "stream")
+    stream = jobs.table_stream(spark, folder, "lap_pages", LAP_PAGES_SCHEMA, max_files=1)
+    jobs.start_page_flatten_stream(spark, stream, root).awaitTermination()
+
+    like = P.flatten_pages(spark.createDataFrame([], LAP_PAGES_SCHEMA))
+    got = read_result(spark, f"{root}/result", like, like.columns).toPandas()
+    want = P.flatten_pages(spark.createDataFrame(PAGES, LAP_PAGES_SCHEMA)).toPandas()
+    assert_same_rows(got, want)
+    assert 6 not in set(got.page_id)
+    quarantined = {r.page_id for r in spark.read.parquet(f"{root}/quarantine").collect()}
+    assert quarantined == {2, 3, 4}
