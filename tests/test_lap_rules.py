@@ -332,3 +332,17 @@ def test_pace_index_recovers_planted_effects(spark):
     mean = sum(offsets.values()) / len(offsets)
     for d, off in offsets.items():
         assert got[f"S:{d}"] == pytest.approx(off - mean, abs=1e-3)
+
+
+def test_one_race_alone_equals_its_rows_in_the_full_run(spark, sf01):
+    from pitwall.sources.tables import read_laps
+
+    laps = read_laps(spark, sf01)
+    full = clean_air.clean_air_features(laps)
+    race = full.select("series", "year", "round").orderBy("series", "year", "round").first()
+    only = laps.where((F.col("series") == race.series) & (F.col("year") == race.year) & (F.col("round") == race["round"]))
+    alone = clean_air.clean_air_features(only).collect()
+    within = full.where(
+        (F.col("series") == race.series) & (F.col("year") == race.year) & (F.col("round") == race["round"])
+    ).collect()
+    assert alone and sorted(map(tuple, alone), key=str) == sorted(map(tuple, within), key=str)
