@@ -98,8 +98,13 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     A large archive is stored as many files and is left alone; a small one
     stored as a single file would otherwise be parsed by one task.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism, key)
     return df
 
