@@ -831,3 +831,7 @@ WHERE (lap_number IS NULL OR lap_number >= 1) AND (position IS NULL OR position
 SPRINT_CLEAN_AIR_FEATURES_SQL = CLEAN_AIR_FEATURES_SQL.replace(
     "SELECT * FROM laps WHERE session_type = 'R'", "SELECT * FROM laps WHERE session_type = 'S'"
 )
+
+# The per-race store and the table rebuilt from the yearly files hold the season rows.
+FEATURE_STORE_UPSERT_SQL = SEASON_FEATURES_SQL
+REBUILD_COMPARISON_SQL = SEASON_FEATURES_SQL
