@@ -346,3 +346,17 @@ def test_one_race_alone_equals_its_rows_in_the_full_run(spark, sf01):
         (F.col("series") == race.series) & (F.col("year") == race.year) & (F.col("round") == race["round"])
     ).collect()
     assert alone and sorted(map(tuple, alone), key=str) == sorted(map(tuple, within), key=str)
+
+
+def test_exact_repeat_counts_but_is_not_clean(spark):
+    # Made-up race: M runs 3 s behind the leader; M's lap 5 is delivered twice.
+    rows, clock = [], 0
+    for i in range(1, 8):
+        clock += 90000
+        rows.append(lap("L", i, 1, 90000, clock))
+        rows.append(lap("M", i, 2, 90000 + i, clock + 3000))
+    rows.append(dict(rows[9]))
+    out = {r.Driver: r for r in clean_air.clean_air_features(frame(spark, rows)).collect()}
+    assert out["M"].valid_laps_n == 7
+    assert out["M"].clean_air_laps_n == 6
+    assert out["L"].clean_air_laps_n == 6
