@@ -29,7 +29,7 @@ from pitwall.operators import schedule as S
 from pitwall.operators.validity import race_laps, valid_lap
 from pitwall.plans.clean_air import DEFAULTS, clean_air_features
 from pitwall.plans.text_feed import pace_features
-from pitwall.runtime import run_dir
+from pitwall.runtime import run_dir, run_id
 from pitwall.sources.pages import flatten_pages
 from pitwall.sources.tables import read_calendar_events, read_lap_pages, read_laps
 
@@ -198,12 +198,18 @@ def write_yearly_csv(rows: DataFrame, folder: str) -> None:
     )
 
 
-def write_combined_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
-    """The combined result, in combined order, with a header even when empty."""
+def write_combined_csv(rows: DataFrame, folder: str, single_file: bool = False) -> str:
+    """Write the combined result, in combined order, with a header even when empty.
+
+    Each run writes a new folder below ``folder`` (named by run, so the newest
+    sorts last) and returns its path; earlier results are never removed.
+    """
     out = ordered(rows)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(folder)
+    path = f"{folder.rstrip('/')}/{run_id()}"
+    out.write.option("header", True).csv(path)
+    return path
 
 
 def season_features(
@@ -220,7 +226,9 @@ def season_features(
 
     Results go below ``output_dir`` (a new run folder by default): ``timings``
     (flattened text feed, by series and year), ``store`` (per race), ``yearly``
-    (CSV per feed and year) and ``combined`` (CSV).  Pages are parsed once into
+    (CSV per feed and year) and ``combined/<run>`` (CSV).  Rerunning into the
+    same folder replaces the races, feeds and years it recomputes and adds a
+    new combined result next to the earlier ones.  Pages are parsed once into
     ``timings``, which both the pace features and the error checks read; the
     yearly and combined files are exported from the store, so features are
     computed once and every export reads a cut lineage.

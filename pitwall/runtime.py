@@ -36,15 +36,25 @@ def shared_dir(spark: SparkSession) -> str:
             f"{CHECKPOINT_KEY} is not set; point it at a folder shared by the cluster"
         )
     folder = tempfile.mkdtemp(prefix="pitwall-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
     sc.setCheckpointDir(folder)
-    return folder
+    try:
+        spark.conf.set(CHECKPOINT_KEY, folder)
+    except Exception:
+        # Some sessions refuse runtime changes of core settings; the
+        # registered checkpoint folder above is what later calls read.
+        pass
+    return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else folder
+
+
+def run_id() -> str:
+    """A new, unique, time-ordered name for one run."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{stamp}-{uuid.uuid4().hex[:10]}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` below the shared folder."""
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{shared_dir(spark)}/pitwall/{job}/{stamp}-{uuid.uuid4().hex[:10]}"
+    return f"{shared_dir(spark)}/pitwall/{job}/{run_id()}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

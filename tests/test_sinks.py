@@ -36,7 +36,7 @@ def test_season_run_writes_yearly_and_combined_files(spark, sf001, scratch):
     assert rows, "the smallest archive has races"
     years = sorted(glob.glob(os.path.join(scratch, "yearly", "dataset=*", "year=*")))
     assert years
-    combined = spark.read.option("header", True).csv(os.path.join(scratch, "combined"))
+    combined = spark.read.option("header", True).csv(os.path.join(scratch, "combined", "*"))
     assert combined.count() == len(rows)
     assert combined.columns == season.COMBINED_COLUMNS
     feeds = [r.dataset for r in rows]
@@ -50,10 +50,16 @@ def test_season_run_writes_yearly_and_combined_files(spark, sf001, scratch):
     assert all(r.Driver is None and r.valid_laps_n is None for r in errors)
 
 
+def test_rerun_into_same_folder_keeps_earlier_combined_result(spark, sf001, scratch):
+    season.season_features(spark, sf001, output_dir=scratch, first_year=2020, last_year=2020)
+    season.season_features(spark, sf001, output_dir=scratch, first_year=2020, last_year=2020)
+    assert len(glob.glob(os.path.join(scratch, "combined", "*"))) == 2
+
+
 def test_combined_file_written_when_empty(spark, sf001, scratch):
     out = season.season_features(spark, sf001, output_dir=scratch, first_year=1990, last_year=1991)
     assert out.count() == 0
-    files = glob.glob(os.path.join(scratch, "combined", "*.csv"))
+    files = glob.glob(os.path.join(scratch, "combined", "*", "*.csv"))
     assert files
     with open(files[0], encoding="utf-8") as handle:
         assert handle.readline().strip().split(",") == season.COMBINED_COLUMNS
