@@ -5,11 +5,14 @@ laps that are not representative (untimed, inaccurate, pit, non-green), trims
 the first valid lap of every stint, removes outliers with a robust MAD test,
 flags the laps run in clean air and summarises each driver's pace.
 
-Plan shape: the race rows are clustered by race once (``repartition`` on the
-race key); every window and the final aggregate are keyed by a superset of the
-race key, so the whole job runs with that single exchange.  A race is a
-bounded group (its cars times its laps), so the exact medians inside it are
-safe at any archive size, and parallelism grows with the number of races.
+Plan shape: repeated records are first combined map-side into weighted rows
+(:mod:`pitwall.plans.clean_air_copies`; one exchange of distinct records),
+then rows are clustered by race once (``repartition`` on the race key); every
+window and the final aggregate are keyed by a superset of the race key, so no
+further exchange is needed.  A race is a bounded group (its cars times its
+laps), so the exact medians inside it are safe at any archive size, and
+parallelism grows with the number of races.  Lap-level views use the row
+pipeline (:func:`lap_stages`), whose only exchange is the race clustering.
 """
 
 from __future__ import annotations
@@ -44,6 +47,11 @@ class CleanAirSettings:
     ``traffic`` chooses which gap decides clean air: ``same_lap`` compares cars
     on the same lap number (the leader is always clean); ``any_car`` counts
     every car of the race, lapped and lapping ones included.
+    ``combine_copies`` (on by default) combines repeated records map-side
+    before the race shuffle, so a replay storm of one record cannot overload
+    its race's task (see :mod:`pitwall.plans.clean_air_copies`); the features
+    are the same either way, and turning it off saves one exchange on archives
+    known to have few repeats.
     """
 
     clean_gap_s: float = DEFAULT_CLEAN_GAP_S
@@ -52,6 +60,7 @@ class CleanAirSettings:
     use_stint: bool = True
     outlier_z: float = DEFAULT_OUTLIER_Z
     traffic: str = SAME_LAP
+    combine_copies: bool = True
 
     def with_gap(self, clean_gap_s: float) -> CleanAirSettings:
         return replace(self, clean_gap_s=float(clean_gap_s))
@@ -231,6 +240,10 @@ def clean_air_features(
     session_type: str | None = "R",
 ) -> DataFrame:
     """Clean-air driver features of every race in ``laps`` (sessions of ``session_type``)."""
+    if settings.combine_copies and not clustered:
+        from pitwall.plans.clean_air_copies import clean_air_features_combined
+
+        return clean_air_features_combined(laps, settings, dataset, session_type or "R")
     survivors = surviving_laps(laps, settings, clustered=clustered, session_type=session_type)
     return driver_features(survivors, settings, dataset)
 

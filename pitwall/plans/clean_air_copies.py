@@ -1,0 +1,186 @@
+"""Clean-air features with repeated lap records combined before the shuffle.
+
+The archive can receive the same lap record many times.  Repeats count in
+every statistic, so the row-level pipeline keeps them as rows, and a replay
+storm of one record would all land in its race's task.  This variant first
+combines records that agree on every column the job reads into one row with a
+``copies`` count.  That aggregate combines map-side, so a storm is reduced
+within each input task before any data moves; the race clustering then
+shuffles distinct records only.
+
+The semantics are those of the row pipeline, carried by weights:
+
+* on the same lap the first copy of a record has the real gap to the car
+  ahead and every further copy has a gap of 0 to its twin, so a combined row
+  splits into a *first* part (weight 1) and a *rest* part (weight copies - 1);
+  with any-car traffic all copies share the gap;
+* stint numbering is a running sum of weights, and the trim removes one copy
+  from the part holding index 1 (and the last index when both ends are
+  trimmed);
+* medians, percentiles and the MAD test use exact weighted percentiles
+  (``percentile(x, p, frequency)``), and the best-5 median is the value at
+  cumulative weight 3.
+
+It costs one extra exchange (the combining aggregate) over the row pipeline,
+whose only exchange is the race clustering; the feature jobs use this path by
+default (``CleanAirSettings.combine_copies``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pitwall import RACE, RICH_FEED
+from pitwall.functions.stats import modified_z_keep
+from pitwall.operators.gaps import running_order, with_gap_to_any_car
+from pitwall.operators.validity import race_laps, with_validity
+from pitwall.plans.clean_air import ANY_CAR, DEFAULTS, CleanAirSettings, clean_air_flag, cluster_by_race
+
+READ_COLUMNS = [
+    "driver",
+    "team",
+    "lap_number",
+    "position",
+    "lap_time_ms",
+    "time_ms",
+    "pit_in_time_ms",
+    "pit_out_time_ms",
+    "stint",
+    "track_status",
+    "is_accurate",
+]
+
+
+def combined_records(laps: DataFrame, race: Sequence[str] = RACE, session_type: str = "R") -> DataFrame:
+    """Race records that agree on every column the job reads, as one row with ``copies``."""
+    df = race_laps(laps, session_type) if "session_type" in laps.columns else laps
+    cols = [*race, *READ_COLUMNS]
+    return df.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def weighted_stages(
+    laps: DataFrame,
+    settings: CleanAirSettings = DEFAULTS,
+    race: Sequence[str] = RACE,
+    session_type: str = "R",
+) -> DataFrame:
+    """Weighted lap stages: one row per part (first copy / further copies) of a record.
+
+    Columns include ``w`` (copies in the part), ``survivor_w`` (copies that pass
+    validity, trim and the outlier test), ``is_clean_air`` and ``race_rejected``.
+    """
+    df = cluster_by_race(combined_records(laps, race, session_type), race)
+    df = with_validity(df)
+    lap_ok = F.col("lap_number").isNotNull()
+    w = Window.partitionBy(*race, "lap_number").orderBy(*running_order(df))
+    df = df.withColumn("_gap_first", F.when(lap_ok, F.col("time_ms") - F.lag("time_ms").over(w)))
+    df = df.withColumn("_gap_rest", F.when(lap_ok, F.col("time_ms") - F.col("time_ms")))
+    df = df.withColumn("running_rank", F.row_number().over(w))
+    if settings.traffic == ANY_CAR:
+        df = with_gap_to_any_car(df, race)
+
+    parts = F.array(
+        F.struct(F.lit(0).alias("part"), F.lit(1).cast("bigint").alias("w"), F.col("_gap_first").alias("g")),
+        F.struct(F.lit(1).alias("part"), (F.col("copies") - 1).alias("w"), F.col("_gap_rest").alias("g")),
+    )
+    df = (
+        df.withColumn("_p", F.explode(F.filter(parts, lambda p: p["w"] > 0)))
+        .withColumn("part", F.col("_p.part"))
+        .withColumn("w", F.col("_p.w"))
+        .withColumn("gap_ahead_ms", F.col("_p.g"))
+        .withColumn("gap_ahead_s", F.col("gap_ahead_ms") / F.lit(1000.0))
+        .drop("_p", "_gap_first", "_gap_rest")
+    )
+
+    x = F.col("lap_time_s")
+    if settings.use_stint:
+        key = [*race, "driver", "stint"]
+        order = [
+            F.asc_nulls_last("lap_number"),
+            F.asc_nulls_last("time_ms"),
+            F.asc_nulls_last("lap_time_ms"),
+            F.asc("running_rank"),
+            F.asc("part"),
+        ]
+        upto = Window.partitionBy(*key, "is_valid").orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        df = df.withColumn("_cum", F.sum("w").over(upto)).withColumn(
+            "_n", F.sum("w").over(Window.partitionBy(*key, "is_valid"))
+        )
+        dropped = F.lit(0)
+        if settings.drop_first_lap_in_stint:
+            dropped = dropped + F.when(F.col("_cum") - F.col("w") + 1 == 1, 1).otherwise(0)
+        if settings.drop_last_lap_in_stint:
+            dropped = dropped + F.when(F.col("_cum") == F.col("_n"), 1).otherwise(0)
+        kept = F.when(F.col("is_valid"), F.greatest(F.col("w") - dropped, F.lit(0))).otherwise(0)
+        null_key = F.col("stint").isNull() | F.col("driver").isNull() | F.col("lap_number").isNull()
+        rejected = F.bool_or(F.col("is_valid") & null_key).over(Window.partitionBy(*race))
+    else:
+        key = list(race)
+        kept = F.when(F.col("is_valid"), F.col("w")).otherwise(0)
+        rejected = F.lit(False)
+    df = df.withColumn("kept_w", kept.cast("bigint")).withColumn("_member", F.col("kept_w") > 0)
+    group = Window.partitionBy(*key, "_member")
+    df = df.withColumn("median_s", F.percentile(x, F.lit(0.5), F.col("kept_w")).over(group))
+    df = df.withColumn(
+        "mad_s", F.percentile(F.abs(x - F.col("median_s")), F.lit(0.5), F.col("kept_w")).over(group)
+    )
+    keep = modified_z_keep(x, F.col("median_s"), F.col("mad_s"), settings.outlier_z)
+    return (
+        df.withColumn("survivor_w", F.when(F.col("_member") & keep, F.col("kept_w")).otherwise(F.lit(0)))
+        .withColumn("race_rejected", rejected)
+        .withColumn("is_clean_air", clean_air_flag(df, settings))
+        .drop("_cum", "_n", "_member")
+    )
+
+
+def _weighted_nth_smallest(x, weight, n: int):
+    """Value at cumulative weight ``n`` among the group's (x, weight) pairs."""
+    pairs = F.array_sort(F.collect_list(F.when(x.isNotNull(), F.struct(x.alias("x"), weight.alias("w")))))
+    start = F.struct(F.lit(0).cast("bigint").alias("c"), F.lit(None).cast("double").alias("v"))
+
+    def step(acc, e):
+        c = acc["c"] + e["w"]
+        return F.struct(c.alias("c"), F.when(acc["v"].isNull() & (c >= n), e["x"]).otherwise(acc["v"]).alias("v"))
+
+    return F.aggregate(pairs, start, step)["v"]
+
+
+def clean_air_features_combined(
+    laps: DataFrame,
+    settings: CleanAirSettings = DEFAULTS,
+    dataset: str = RICH_FEED,
+    session_type: str = "R",
+) -> DataFrame:
+    """Clean-air driver features, identical to the row pipeline, with repeats combined first."""
+    stages = weighted_stages(laps, settings, session_type=session_type)
+    survivors = stages.where((F.col("survivor_w") > 0) & ~F.col("race_rejected"))
+    x = F.col("lap_time_s")
+    wt = F.col("survivor_w")
+    clean = F.when(F.col("is_clean_air"), x)
+    clean_n = F.sum(F.when(F.col("is_clean_air"), wt).otherwise(0))
+    out = survivors.groupBy(*RACE, "driver", "team").agg(
+        F.sum(wt).cast("bigint").alias("valid_laps_n"),
+        clean_n.cast("bigint").alias("clean_air_laps_n"),
+        F.percentile(x, F.lit(0.5), wt).alias("lap_time_median_s"),
+        F.percentile(clean, F.lit(0.5), wt).alias("clean_air_lap_time_median_s"),
+        F.percentile(clean, F.lit(0.25), wt).alias("clean_air_lap_time_p25_s"),
+        F.when(clean_n >= 5, _weighted_nth_smallest(clean, wt, 3)).alias("clean_air_best5_median_s"),
+    )
+    return out.select(
+        *RACE,
+        F.lit(dataset).alias("dataset"),
+        F.col("driver").alias("Driver"),
+        F.col("team").alias("Team"),
+        "valid_laps_n",
+        "clean_air_laps_n",
+        "lap_time_median_s",
+        "clean_air_lap_time_median_s",
+        "clean_air_lap_time_p25_s",
+        "clean_air_best5_median_s",
+        F.lit(float(settings.clean_gap_s)).alias("clean_gap_s"),
+    )

@@ -1,0 +1,46 @@
+"""Clean-air features with repeated records combined first equal the row pipeline."""
+
+from __future__ import annotations
+
+import os
+
+import duckdb
+import pytest
+
+from pitwall.plans import clean_air, duckdb_sql
+from pitwall.plans.clean_air import ANY_CAR, CleanAirSettings
+from pitwall.plans.clean_air_copies import clean_air_features_combined
+from pitwall.sources.tables import read_laps
+from tests.compare import assert_same_rows
+from tests.test_lap_rules import frame, gap_rows, stint_rows
+
+VARIANTS = {
+    "default": (CleanAirSettings(), duckdb_sql.CLEAN_AIR_FEATURES_SQL),
+    "trim_both": (CleanAirSettings(drop_last_lap_in_stint=True), duckdb_sql.CLEAN_AIR_FEATURES_TRIM_BOTH_SQL),
+    "without_stint": (CleanAirSettings(use_stint=False), duckdb_sql.CLEAN_AIR_FEATURES_WITHOUT_STINT_SQL),
+    "any_traffic": (CleanAirSettings(traffic=ANY_CAR), duckdb_sql.CLEAN_AIR_FEATURES_ANY_TRAFFIC_SQL),
+}
+
+
+@pytest.mark.parametrize("archive", ["sf0.01", "odd"])
+@pytest.mark.parametrize("variant", sorted(VARIANTS))
+def test_combined_matches_sql(spark, data_root, archive, variant):
+    folder = os.path.join(data_root, archive)
+    settings, sql = VARIANTS[variant]
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW laps AS SELECT * FROM read_parquet('{os.path.join(folder, 'laps.parquet')}')")
+    expected = con.execute(sql).fetchdf()
+    actual = clean_air_features_combined(read_laps(spark, folder), settings).toPandas()
+    assert list(actual.columns) == list(expected.columns)
+    assert_same_rows(actual, expected)
+
+
+def test_replay_storm_equals_row_pipeline(spark):
+    # Made-up replay storm: one lap record delivered 500 times, others a few times.
+    rows = stint_rows() + gap_rows()
+    storm = [dict(rows[3]) for _ in range(500)] + [dict(rows[12]) for _ in range(3)] + [dict(rows[0])]
+    laps = frame(spark, rows + storm)
+    for settings in (CleanAirSettings(), CleanAirSettings(drop_last_lap_in_stint=True), CleanAirSettings(use_stint=False)):
+        want = clean_air.clean_air_features(laps, settings).toPandas()
+        got = clean_air_features_combined(laps, settings).toPandas()
+        assert_same_rows(got, want)
