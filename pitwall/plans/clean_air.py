@@ -278,6 +278,10 @@ def gap_threshold_sweep(
     once; each surviving row is then paired with every threshold inside its
     partition (a fixed, small fan-out) and aggregated without another shuffle.
     """
+    if settings.combine_copies:
+        from pitwall.plans.clean_air_copies import gap_threshold_sweep_combined
+
+        return gap_threshold_sweep_combined(laps, gaps_s)
     survivors = surviving_laps(laps, settings)
     thresholds = F.explode(F.array(*[F.lit(float(g)) for g in gaps_s])).alias("clean_gap_s")
     paired = survivors.select("*", thresholds)

@@ -184,3 +184,110 @@ def clean_air_features_combined(
         "clean_air_best5_median_s",
         F.lit(float(settings.clean_gap_s)).alias("clean_gap_s"),
     )
+
+
+# ------------------------------------------- reports over weighted survivors
+
+
+def _survivors(laps: DataFrame, settings: CleanAirSettings = DEFAULTS, drop_rejected: bool = False) -> DataFrame:
+    stages = weighted_stages(laps, settings)
+    keep = F.col("survivor_w") > 0
+    if drop_rejected:
+        keep = keep & ~F.col("race_rejected")
+    return stages.where(keep)
+
+
+def filter_funnel_combined(laps: DataFrame) -> DataFrame:
+    """Per race: records surviving each stage, counting every copy (no race rejection)."""
+    st = weighted_stages(laps, DEFAULTS)
+
+    def total(weight, cond=None):
+        col = F.col(weight) if cond is None else F.when(cond, F.col(weight))
+        return F.coalesce(F.sum(col), F.lit(0)).cast("bigint")
+
+    return st.groupBy(*RACE).agg(
+        total("w").alias("laps_n"),
+        total("w", F.col("is_valid")).alias("valid_n"),
+        total("kept_w").alias("trimmed_n"),
+        total("survivor_w").alias("kept_n"),
+        total("survivor_w", F.col("is_clean_air")).alias("clean_n"),
+        total("w", F.col("gap_ahead_ms") == 2000).alias("exact_2s_gaps_n"),
+    )
+
+
+def gap_threshold_sweep_combined(laps: DataFrame, gaps_s: Sequence[float]) -> DataFrame:
+    """Clean-air counts and medians per race, driver, team and threshold (rejection applies)."""
+    survivors = _survivors(laps, DEFAULTS, drop_rejected=True)
+    paired = survivors.select("*", F.explode(F.array(*[F.lit(float(g)) for g in gaps_s])).alias("clean_gap_s"))
+    gap = F.col("gap_ahead_s")
+    clean = gap.isNull() | (gap > F.col("clean_gap_s")) | F.col("position").eqNullSafe(1)
+    x, wt = F.col("lap_time_s"), F.col("survivor_w")
+    return paired.groupBy(*RACE, "driver", "team", "clean_gap_s").agg(
+        F.sum(wt).cast("bigint").alias("valid_laps_n"),
+        F.coalesce(F.sum(F.when(clean, wt)), F.lit(0)).cast("bigint").alias("clean_air_laps_n"),
+        F.percentile(F.when(clean, x), F.lit(0.5), wt).alias("clean_air_lap_time_median_s"),
+    ).select(
+        *RACE,
+        F.col("driver").alias("Driver"),
+        F.col("team").alias("Team"),
+        "clean_gap_s",
+        "valid_laps_n",
+        "clean_air_laps_n",
+        "clean_air_lap_time_median_s",
+    )
+
+
+def driver_consistency_combined(laps: DataFrame) -> DataFrame:
+    """Per race and driver: weighted median, MAD and IQR of the surviving laps."""
+    survivors = _survivors(laps)
+    x, wt = F.col("lap_time_s"), F.col("survivor_w")
+    med = F.percentile(x, F.lit(0.5), wt).over(Window.partitionBy(*RACE, "driver"))
+    rows = survivors.withColumn("_median", med)
+    return rows.groupBy(*RACE, "driver").agg(
+        F.sum(wt).cast("bigint").alias("laps_n"),
+        F.percentile(x, F.lit(0.5), wt).alias("median_s"),
+        F.percentile(F.abs(x - F.col("_median")), F.lit(0.5), wt).alias("mad_s"),
+        (F.percentile(x, F.lit(0.75), wt) - F.percentile(x, F.lit(0.25), wt)).alias("iqr_s"),
+    )
+
+
+def fastest_representative_lap_combined(laps: DataFrame) -> DataFrame:
+    """Per race and driver: fastest surviving lap and whether any copy of it ran in clean air."""
+    survivors = _survivors(laps)
+    w = Window.partitionBy(*RACE, "driver")
+    x = F.col("lap_time_s")
+    rows = survivors.withColumn("_best", F.min(x).over(w))
+    rows = rows.withColumn("_best_lap", F.min(F.when(x == F.col("_best"), F.col("lap_number"))).over(w))
+    return rows.groupBy(*RACE, "driver").agg(
+        F.first("_best").alias("best_s"),
+        F.first("_best_lap").alias("lap_number"),
+        F.bool_or(F.when(F.col("lap_number").eqNullSafe(F.col("_best_lap")), F.col("is_clean_air"))).alias(
+            "is_clean_air"
+        ),
+    )
+
+
+def clean_air_streaks_combined(laps: DataFrame) -> DataFrame:
+    """Per race and driver: longest run of consecutive clean surviving lap numbers."""
+    per_lap = (
+        _survivors(laps)
+        .groupBy(*RACE, "driver", "lap_number")
+        .agg(F.bool_or("is_clean_air").alias("_clean"))
+        .withColumn("_in", F.col("_clean") & F.col("lap_number").isNotNull())
+    )
+    driver = [*RACE, "driver"]
+    order = Window.partitionBy(*driver, "_in").orderBy("lap_number")
+    islands = per_lap.withColumn("_island", F.col("lap_number") - F.row_number().over(order))
+    island = Window.partitionBy(*driver, "_in", "_island")
+    islands = islands.withColumn("_len", F.count(F.lit(1)).over(island)).withColumn(
+        "_start", F.min("lap_number").over(island)
+    )
+    islands = islands.withColumn(
+        "_longest", F.max(F.when(F.col("_in"), F.col("_len"))).over(Window.partitionBy(*driver))
+    )
+    return islands.groupBy(*driver).agg(
+        F.coalesce(F.max("_longest"), F.lit(0)).cast("int").alias("longest_streak"),
+        F.min(F.when(F.col("_in") & (F.col("_len") == F.col("_longest")), F.col("_start")))
+        .cast("int")
+        .alias("streak_start"),
+    )

@@ -141,7 +141,17 @@ def gap_band_histogram(laps: DataFrame) -> DataFrame:
 
 
 def filter_funnel(laps: DataFrame) -> DataFrame:
-    """Per race: records surviving each stage of the clean-air job (no race rejection)."""
+    """Per race: records surviving each stage of the clean-air job (no race rejection).
+
+    Repeated records are combined map-side first and counted by weight.
+    """
+    from pitwall.plans.clean_air_copies import filter_funnel_combined
+
+    return filter_funnel_combined(laps)
+
+
+def filter_funnel_rows(laps: DataFrame) -> DataFrame:
+    """:func:`filter_funnel` on the row pipeline (every copy kept as a row)."""
     df = lap_stages(laps, DEFAULTS)
 
     def n(cond):
@@ -318,6 +328,13 @@ def stint_degradation_slope(laps: DataFrame) -> DataFrame:
 
 
 def driver_consistency(laps: DataFrame) -> DataFrame:
+    """See :func:`driver_consistency_rows`; repeated records are combined map-side first."""
+    from pitwall.plans.clean_air_copies import driver_consistency_combined
+
+    return driver_consistency_combined(laps)
+
+
+def driver_consistency_rows(laps: DataFrame) -> DataFrame:
     """Per race and driver: median, median absolute deviation and IQR of surviving laps."""
     df = lap_survivors(laps)
     x = F.col("lap_time_s")
@@ -331,6 +348,13 @@ def driver_consistency(laps: DataFrame) -> DataFrame:
 
 
 def fastest_representative_lap(laps: DataFrame) -> DataFrame:
+    """See :func:`fastest_representative_lap_rows`; repeated records are combined map-side first."""
+    from pitwall.plans.clean_air_copies import fastest_representative_lap_combined
+
+    return fastest_representative_lap_combined(laps)
+
+
+def fastest_representative_lap_rows(laps: DataFrame) -> DataFrame:
     """Per race and driver: fastest surviving lap and whether it was run in clean air."""
     df = lap_survivors(laps)
     w = Window.partitionBy(*RACE, "driver")
@@ -347,6 +371,13 @@ def fastest_representative_lap(laps: DataFrame) -> DataFrame:
 
 
 def clean_air_streaks(laps: DataFrame) -> DataFrame:
+    """See :func:`clean_air_streaks_rows`; repeated records are combined map-side first."""
+    from pitwall.plans.clean_air_copies import clean_air_streaks_combined
+
+    return clean_air_streaks_combined(laps)
+
+
+def clean_air_streaks_rows(laps: DataFrame) -> DataFrame:
     """Per race and driver: longest run of consecutive clean surviving lap numbers."""
     per_lap = (
         lap_survivors(laps)

@@ -44,3 +44,23 @@ def test_replay_storm_equals_row_pipeline(spark):
         want = clean_air.clean_air_features(laps, settings).toPandas()
         got = clean_air_features_combined(laps, settings).toPandas()
         assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name", ["filter_funnel", "driver_consistency", "fastest_representative_lap", "clean_air_streaks"])
+def test_reports_on_a_replay_storm_equal_row_pipeline(spark, name):
+    from pitwall.plans import lap_reports
+
+    # Made-up replay storm, as above.
+    rows = stint_rows() + gap_rows()
+    laps = frame(spark, rows + [dict(rows[3]) for _ in range(200)] + [dict(rows[12]) for _ in range(2)])
+    got = getattr(lap_reports, name)(laps).toPandas()
+    want = getattr(lap_reports, f"{name}_rows")(laps).toPandas()
+    assert_same_rows(got, want)
+
+
+def test_sweep_on_a_replay_storm_equals_row_pipeline(spark):
+    rows = stint_rows() + gap_rows()
+    laps = frame(spark, rows + [dict(rows[4]) for _ in range(50)])
+    got = clean_air.gap_threshold_sweep(laps).toPandas()
+    want = clean_air.gap_threshold_sweep(laps, settings=CleanAirSettings(combine_copies=False)).toPandas()
+    assert_same_rows(got, want)

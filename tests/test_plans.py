@@ -43,7 +43,9 @@ def test_any_traffic_and_sweep_exchanges(spark, sf01):
     laps = read_laps(spark, sf01)
     any_car = clean_air.CleanAirSettings(traffic=clean_air.ANY_CAR)
     assert _nodes(_plan(clean_air.clean_air_features(laps, any_car)), "Exchange") == 2
-    assert _nodes(_plan(clean_air.gap_threshold_sweep(laps)), "Exchange") == 1
+    assert _nodes(_plan(clean_air.gap_threshold_sweep(laps)), "Exchange") == 2
+    rows = clean_air.CleanAirSettings(combine_copies=False)
+    assert _nodes(_plan(clean_air.gap_threshold_sweep(laps, settings=rows)), "Exchange") == 1
 
 
 def test_copies_are_combined_before_the_shuffle(spark, sf01):
