@@ -54,10 +54,15 @@ READ_COLUMNS = [
 ]
 
 
-def combined_records(laps: DataFrame, race: Sequence[str] = RACE, session_type: str = "R") -> DataFrame:
+def combined_records(
+    laps: DataFrame,
+    race: Sequence[str] = RACE,
+    session_type: str = "R",
+    extra_columns: Sequence[str] = (),
+) -> DataFrame:
     """Race records that agree on every column the job reads, as one row with ``copies``."""
     df = race_laps(laps, session_type) if "session_type" in laps.columns else laps
-    cols = [*race, *READ_COLUMNS]
+    cols = [*race, *READ_COLUMNS, *extra_columns]
     return df.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
@@ -66,16 +71,20 @@ def weighted_stages(
     settings: CleanAirSettings = DEFAULTS,
     race: Sequence[str] = RACE,
     session_type: str = "R",
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Weighted lap stages: one row per part (first copy / further copies) of a record.
 
+    ``extra_columns`` are kept (and break running-order ties), for reports that
+    read more than the feature job, such as the tyre columns.
+
     Columns include ``w`` (copies in the part), ``survivor_w`` (copies that pass
     validity, trim and the outlier test), ``is_clean_air`` and ``race_rejected``.
     """
-    df = cluster_by_race(combined_records(laps, race, session_type), race)
+    df = cluster_by_race(combined_records(laps, race, session_type, extra_columns), race)
     df = with_validity(df)
     lap_ok = F.col("lap_number").isNotNull()
-    w = Window.partitionBy(*race, "lap_number").orderBy(*running_order(df))
+    w = Window.partitionBy(*race, "lap_number").orderBy(*running_order(df, extra_columns))
     df = df.withColumn("_gap_first", F.when(lap_ok, F.col("time_ms") - F.lag("time_ms").over(w)))
     df = df.withColumn("_gap_rest", F.when(lap_ok, F.col("time_ms") - F.col("time_ms")))
     df = df.withColumn("running_rank", F.row_number().over(w))
@@ -189,8 +198,13 @@ def clean_air_features_combined(
 # ------------------------------------------- reports over weighted survivors
 
 
-def _survivors(laps: DataFrame, settings: CleanAirSettings = DEFAULTS, drop_rejected: bool = False) -> DataFrame:
-    stages = weighted_stages(laps, settings)
+def _survivors(
+    laps: DataFrame,
+    settings: CleanAirSettings = DEFAULTS,
+    drop_rejected: bool = False,
+    extra_columns: Sequence[str] = (),
+) -> DataFrame:
+    stages = weighted_stages(laps, settings, extra_columns=extra_columns)
     keep = F.col("survivor_w") > 0
     if drop_rejected:
         keep = keep & ~F.col("race_rejected")
@@ -291,3 +305,38 @@ def clean_air_streaks_combined(laps: DataFrame) -> DataFrame:
         .cast("int")
         .alias("streak_start"),
     )
+
+
+TYRE_COLUMNS = ("compound", "tyre_life")
+
+
+def compound_pace_combined(laps: DataFrame) -> DataFrame:
+    """Per race and compound: surviving and clean copies and their weighted median pace."""
+    survivors = _survivors(laps, extra_columns=TYRE_COLUMNS)
+    x, wt = F.col("lap_time_s"), F.col("survivor_w")
+    clean = F.col("is_clean_air")
+    return survivors.groupBy(*RACE, "compound").agg(
+        F.sum(wt).cast("bigint").alias("laps_n"),
+        F.coalesce(F.sum(F.when(clean, wt)), F.lit(0)).cast("bigint").alias("clean_laps_n"),
+        F.percentile(x, F.lit(0.5), wt).alias("median_s"),
+        F.percentile(F.when(clean, x), F.lit(0.5), wt).alias("clean_median_s"),
+    )
+
+
+def stint_pace_summary_combined(laps: DataFrame) -> DataFrame:
+    """Per race, driver and stint: surviving copies, median and best pace, main compound."""
+    survivors = _survivors(laps, extra_columns=TYRE_COLUMNS)
+    x, wt = F.col("lap_time_s"), F.col("survivor_w")
+    per_compound = F.sum(wt).over(Window.partitionBy(*RACE, "driver", "stint", "compound"))
+    rows = survivors.withColumn("_compound_w", per_compound)
+    # Most copies first, then the alphabetically first compound.
+    ranked = F.array_sort(
+        F.collect_set(F.when(F.col("compound").isNotNull(), F.struct((-F.col("_compound_w")).alias("k"), "compound")))
+    )
+    return rows.groupBy(*RACE, "driver", "stint").agg(
+        F.sum(wt).cast("bigint").alias("laps_n"),
+        F.coalesce(F.sum(F.when(F.col("is_clean_air"), wt)), F.lit(0)).cast("bigint").alias("clean_laps_n"),
+        F.percentile(x, F.lit(0.5), wt).alias("median_s"),
+        F.min(x).alias("best_s"),
+        F.try_element_at(ranked, F.lit(1))["compound"].alias("compound"),
+    )

@@ -289,6 +289,13 @@ def positions_gained(laps: DataFrame) -> DataFrame:
 
 
 def compound_pace(laps: DataFrame) -> DataFrame:
+    """See :func:`compound_pace_rows`; repeated records are combined map-side first."""
+    from pitwall.plans.clean_air_copies import compound_pace_combined
+
+    return compound_pace_combined(laps)
+
+
+def compound_pace_rows(laps: DataFrame) -> DataFrame:
     """Per race and tyre compound: surviving and clean laps and their median pace."""
     df = lap_survivors(laps, extra_ties=TYRE_TIES)
     x = F.col("lap_time_s")
@@ -302,6 +309,13 @@ def compound_pace(laps: DataFrame) -> DataFrame:
 
 
 def stint_pace_summary(laps: DataFrame) -> DataFrame:
+    """See :func:`stint_pace_summary_rows`; repeated records are combined map-side first."""
+    from pitwall.plans.clean_air_copies import stint_pace_summary_combined
+
+    return stint_pace_summary_combined(laps)
+
+
+def stint_pace_summary_rows(laps: DataFrame) -> DataFrame:
     """Per race, driver and stint: surviving laps, median and best pace, main compound."""
     df = lap_survivors(laps, extra_ties=TYRE_TIES)
     x = F.col("lap_time_s")

@@ -46,7 +46,17 @@ def test_replay_storm_equals_row_pipeline(spark):
         assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize("name", ["filter_funnel", "driver_consistency", "fastest_representative_lap", "clean_air_streaks"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "filter_funnel",
+        "driver_consistency",
+        "fastest_representative_lap",
+        "clean_air_streaks",
+        "compound_pace",
+        "stint_pace_summary",
+    ],
+)
 def test_reports_on_a_replay_storm_equal_row_pipeline(spark, name):
     from pitwall.plans import lap_reports
 
