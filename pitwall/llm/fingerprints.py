@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # After a line break, or a sentence of at least 24 characters; shorter ones, which many
 # texts share, stay with what follows.
 PASSAGE_END = r"(?<=\n)|(?<=[.!?])(?!\n)(?<=[^\n.!?]{24}.)"
-HASHES = 4
+HASHES = 3
 # Four lanes share a number: each counts to 2^14 and has a spare bit for the carry.
 LANE_BITS, LANES = 15, 4
 ONES = sum(1 << LANE_BITS * i for i in range(LANES))
@@ -86,8 +86,8 @@ def signed_lanes(fingerprint_: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of common passages of two texts, from their :func:`signed_lanes`.
 
-    1 for equal fingerprints, near 0 for texts without a common passage; with 240
-    lanes the standard error is about 0.06.
+    1 for equal fingerprints, near 0 for texts without a common passage; with 180
+    lanes the standard error is about 0.07.
     """
     def summed(of) -> Column:
         return F.aggregate(F.zip_with(a, b, of), F.lit(0).cast("bigint"), lambda s, x: s + x)
