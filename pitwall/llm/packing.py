@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.llm.batches import sliced
 from pitwall.llm.pair_merges import PairMerges, ragged_take
 from pitwall.runtime import run_dir
 
@@ -141,9 +142,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(tokenizer)
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in sliced(batches, 1):
             flat, lengths = words.ids(batch.column(1))
             ends = np.cumsum(lengths)
             flat = np.insert(flat, ends, end_id).astype("<u4")

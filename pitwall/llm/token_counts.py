@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from pitwall.llm.batches import sliced
 from pitwall.llm.pair_merges import PairMerges
 
 SPACE = "▁"
@@ -135,7 +136,7 @@ def count_tokens(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PieceCounter(model)
-        for batch in batches:
+        for batch in sliced(batches, 1):
             texts = batch.column(1)
             size = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
             tokens = pa.array(counter.count(texts), pa.int64())
