@@ -23,7 +23,7 @@ HASHES = 3
 LANE_BITS, LANES = 15, 4
 ONES = sum(1 << LANE_BITS * i for i in range(LANES))
 FULL = ONES * ((1 << LANE_BITS - 1) - 1)
-COUNT = 1 << LANE_BITS
+COUNT = 1 << LANE_BITS - 1
 
 
 def fingerprint(text: Column) -> Column:

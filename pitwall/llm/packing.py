@@ -40,7 +40,7 @@ SYMBOLS = r"!-&(-/:;=-@\[-`{-~"
 SIMPLE_WORD = re.compile(f"[{LETTERS}0-9{SYMBOLS}]*")
 PRETOKEN = re.compile(f"[{LETTERS}]+|[0-9]|[{SYMBOLS}]+")
 LONGEST_WORD = 200
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 ROWS_PER_BLOCK = 100_000
 
 

@@ -26,7 +26,7 @@ PRETOKEN = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 # Pre-tokens above this many characters (unbroken runs such as encoded data) are
 # left to the library: they would need one merging step per symbol.
 LONGEST_PRETOKEN = 200
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 class PieceCounter:
