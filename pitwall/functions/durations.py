@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A signed whole number ("-1", "+2", "03") and a plain unsigned decimal ("27.345", "30").
-_SIGNED_INT = r"^[+-]?[0-9]+$"
-_PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+_SIGNED_INT = r"^[+-]?[0-9]+\z"
+_PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def interval_seconds(value: Column | str) -> Column:
@@ -64,4 +64,4 @@ def parse_lap_time_text(text: Column | str) -> Column:
 def plain_int(text: Column | str) -> Column:
     """Integer of a plain digit string; NULL for anything else."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.when(col.rlike(r"^[0-9]+$"), col.try_cast("int"))
+    return F.when(col.rlike(r"^[0-9]+\z"), col.try_cast("int"))

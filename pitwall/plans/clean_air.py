@@ -5,14 +5,11 @@ laps that are not representative (untimed, inaccurate, pit, non-green), trims
 the first valid lap of every stint, removes outliers with a robust MAD test,
 flags the laps run in clean air and summarises each driver's pace.
 
-Plan shape: repeated records are first combined map-side into weighted rows
-(:mod:`pitwall.plans.clean_air_copies`; one exchange of distinct records),
-then rows are clustered by race once (``repartition`` on the race key); every
-window and the final aggregate are keyed by a superset of the race key, so no
-further exchange is needed.  A race is a bounded group (its cars times its
-laps), so the exact medians inside it are safe at any archive size, and
-parallelism grows with the number of races.  Lap-level views use the row
-pipeline (:func:`lap_stages`), whose only exchange is the race clustering.
+Plan shape: rows are clustered by race once (``repartition`` on the race key); every
+window and the final aggregate are keyed by a superset of the race key, so no further
+exchange is needed.  A race is a bounded group (its cars times its laps), so the exact
+medians inside it are safe at any archive size, and parallelism grows with the number
+of races.  A check whose column is absent is skipped.
 """
 
 from __future__ import annotations
@@ -47,11 +44,6 @@ class CleanAirSettings:
     ``traffic`` chooses which gap decides clean air: ``same_lap`` compares cars
     on the same lap number (the leader is always clean); ``any_car`` counts
     every car of the race, lapped and lapping ones included.
-    ``combine_copies`` (on by default) combines repeated records map-side
-    before the race shuffle, so a replay storm of one record cannot overload
-    its race's task (see :mod:`pitwall.plans.clean_air_copies`); the features
-    are the same either way, and turning it off saves one exchange on archives
-    known to have few repeats.
     """
 
     clean_gap_s: float = DEFAULT_CLEAN_GAP_S
@@ -60,7 +52,6 @@ class CleanAirSettings:
     use_stint: bool = True
     outlier_z: float = DEFAULT_OUTLIER_Z
     traffic: str = SAME_LAP
-    combine_copies: bool = True
 
     def with_gap(self, clean_gap_s: float) -> CleanAirSettings:
         return replace(self, clean_gap_s=float(clean_gap_s))
@@ -130,7 +121,8 @@ def lap_stages(
     ``laps`` is already hash-clustered by race (for example the output of
     :func:`pitwall.operators.dedupe.latest_lap_versions`) to skip the shuffle.
     """
-    df = laps
+    # Without lap times no lap is valid, and without clocks no gap is known.
+    df = laps.withColumns({c: F.lit(None).cast("bigint") for c in ("lap_time_ms", "time_ms") if c not in laps.columns})
     if session_type is not None and "session_type" in df.columns:
         df = race_laps(df, session_type)
     if not clustered:
@@ -216,12 +208,12 @@ def driver_features(
         quantile(clean, 0.25).alias("clean_air_lap_time_p25_s"),
         best_k_median(clean, 5).alias("clean_air_best5_median_s"),
     )
-    team = F.col("team") if "team" in survivors.columns else F.lit(None).cast("string")
+    team = [F.col("team").alias("Team")] if "team" in survivors.columns else []
     return out.select(
         *[F.col(c) for c in race],
         F.lit(dataset).alias("dataset"),
         F.col("driver").alias("Driver"),
-        team.alias("Team"),
+        *team,
         "valid_laps_n",
         "clean_air_laps_n",
         "lap_time_median_s",
@@ -240,10 +232,6 @@ def clean_air_features(
     session_type: str | None = "R",
 ) -> DataFrame:
     """Clean-air driver features of every race in ``laps`` (sessions of ``session_type``)."""
-    if settings.combine_copies and not clustered:
-        from pitwall.plans.clean_air_copies import clean_air_features_combined
-
-        return clean_air_features_combined(laps, settings, dataset, session_type or "R")
     survivors = surviving_laps(laps, settings, clustered=clustered, session_type=session_type)
     return driver_features(survivors, settings, dataset)
 
@@ -278,10 +266,6 @@ def gap_threshold_sweep(
     once; each surviving row is then paired with every threshold inside its
     partition (a fixed, small fan-out) and aggregated without another shuffle.
     """
-    if settings.combine_copies:
-        from pitwall.plans.clean_air_copies import gap_threshold_sweep_combined
-
-        return gap_threshold_sweep_combined(laps, gaps_s)
     survivors = surviving_laps(laps, settings)
     thresholds = F.explode(F.array(*[F.lit(float(g)) for g in gaps_s])).alias("clean_gap_s")
     paired = survivors.select("*", thresholds)

@@ -91,7 +91,8 @@ def driver_pace_index(
     the race's driver code to exactly one, else by series and code.  The fit
     alternates (race effect = mean of median minus driver effect; driver effect
     = mean of median minus race effect; driver effects centred to mean zero)
-    until no driver effect moves by more than ``tolerance_s``.  Negative values
+    until no driver effect moves by more than ``tolerance_s``; ``converged`` is
+    false if ``max_iterations`` ended it before.  Negative values
     are faster than the average driver.
     """
     spark = features.sparkSession
@@ -111,7 +112,7 @@ def driver_pace_index(
     )
     drivers = obs.groupBy("person").agg(F.count(F.lit(1)).alias("races_n"))
     effect = drivers.select("person", F.lit(0.0).alias("d")).checkpoint()
-    iterations = 0
+    iterations, converged = 0, False
     for iterations in range(1, max_iterations + 1):
         race = obs.join(effect, "person").groupBy(*RACE).agg(F.avg(F.col("y") - F.col("d")).alias("r"))
         raw = obs.join(race, list(RACE)).groupBy("person").agg(F.avg(F.col("y") - F.col("r")).alias("d_new"))
@@ -122,13 +123,15 @@ def driver_pace_index(
             F.max(F.abs(F.col("d") - F.col("d_old"))).alias("m")
         ).first()["m"]
         effect = new
-        if moved is None or moved <= tolerance_s:
+        converged = moved is None or moved <= tolerance_s
+        if converged:
             break
     return drivers.join(effect, "person").select(
         F.col("person").alias("driver"),
         "races_n",
         F.col("d").alias("pace_index_s"),
         F.lit(iterations).alias("iterations_n"),
+        F.lit(converged).alias("converged"),
     )
 
 

@@ -7,6 +7,7 @@ and leaves all others untouched.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,7 +109,10 @@ def upsert_latest_laps(spark: SparkSession, arrivals: DataFrame, table: str) ->
     try:
         current = spark.read.schema(LAPS_SCHEMA).parquet(table).join(touched, list(RACE), "left_semi")
         merged = current.unionByName(arrivals.select(*[f.name for f in LAPS_SCHEMA.fields]))
-    except Exception:
+    except AnalysisException as error:
+        # Only a table that doesn't exist yet makes this the first write.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         merged = arrivals
     latest = latest_lap_versions(merged).checkpoint(eager=True)
     write_partitioned(latest, table, list(RACE))

@@ -269,8 +269,8 @@ def _csv_headers(spark: SparkSession, root: str) -> list[tuple[str, tuple[str, .
     """(path, header) of every CSV result file below ``root`` that holds data rows.
 
     One job reads all files and keeps, per file, only its first non-blank line
-    and whether another non-blank line follows; zero-byte, blank and
-    header-only files drop out here.  Only this per-file metadata reaches the
+    and whether another non-blank line follows; zero-byte, blank,
+    header-only and undecodable files drop out here.  Only this per-file metadata reaches the
     driver.
     """
     files = (
@@ -278,7 +278,7 @@ def _csv_headers(spark: SparkSession, root: str) -> list[tuple[str, tuple[str, .
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .where(F.col("length") > 0)
+        .where((F.col("length") > 0) & F.is_valid_utf8(F.col("content").cast("string")))
     )
     lines = F.filter(F.split(F.decode("content", "UTF-8"), r"\r?\n"), lambda line: F.trim(line) != "")
     heads = files.select("path", F.get(lines, 0).alias("header"), (F.size(lines) >= 2).alias("has_rows"))

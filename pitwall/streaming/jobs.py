@@ -102,8 +102,8 @@ def latest_laps(laps: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- starters
 
 
-def _sink(spark, root, key, schema, compute, extra=None) -> KeyedRecomputeSink:
-    return KeyedRecomputeSink(spark, key, schema, compute, f"{root}/landing", f"{root}/result", extra)
+def _sink(spark, root, schema, compute, extra=None) -> KeyedRecomputeSink:
+    return KeyedRecomputeSink(spark, schema, compute, f"{root}/landing", f"{root}/result", extra)
 
 
 def _empty(spark: SparkSession, schema) -> DataFrame:
@@ -112,25 +112,25 @@ def _empty(spark: SparkSession, schema) -> DataFrame:
 
 def start_clean_air_stream(spark, stream, root, available_now=True) -> StreamingQuery:
     """Keep clean-air driver features of every race current as lap records arrive."""
-    sink = _sink(spark, root, RACE, LAPS_SCHEMA, clean_air_features)
+    sink = _sink(spark, root, LAPS_SCHEMA, clean_air_features)
     return sink.start(stream, f"{root}/checkpoint", available_now)
 
 
 def start_latest_laps_stream(spark, stream, root, available_now=True) -> StreamingQuery:
     """Keep a current-state lap table: the latest delivery of every lap wins."""
-    sink = _sink(spark, root, RACE, LAPS_SCHEMA, latest_laps)
+    sink = _sink(spark, root, LAPS_SCHEMA, latest_laps)
     return sink.start(stream, f"{root}/checkpoint", available_now)
 
 
 def start_lap_leaders_stream(spark, stream, root, available_now=True) -> StreamingQuery:
     """Keep the leader and its interval of every race lap current."""
-    sink = _sink(spark, root, RACE, LAPS_SCHEMA, lap_leaders)
+    sink = _sink(spark, root, LAPS_SCHEMA, lap_leaders)
     return sink.start(stream, f"{root}/checkpoint", available_now)
 
 
 def start_ingest_monitor_stream(spark, stream, root, available_now=True) -> StreamingQuery:
     """Keep arrival statistics of every race session current."""
-    sink = _sink(spark, root, SESSION, LAPS_SCHEMA, ingest_monitor)
+    sink = _sink(spark, root, LAPS_SCHEMA, ingest_monitor)
     return sink.start(stream, f"{root}/checkpoint", available_now)
 
 
@@ -150,7 +150,7 @@ def start_page_flatten_stream(spark, stream, root, available_now=True) -> Stream
             .parquet(f"{root}/quarantine")
         )
 
-    sink = _sink(spark, root, RACE, LAP_PAGES_SCHEMA, P.flatten_pages, quarantine)
+    sink = _sink(spark, root, LAP_PAGES_SCHEMA, P.flatten_pages, quarantine)
     return sink.start(stream, f"{root}/checkpoint", available_now)
 
 

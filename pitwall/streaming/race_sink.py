@@ -6,14 +6,15 @@ its race's rejection, the gaps of the cars behind it.  They can, however, be
 recomputed race by race, and a race is a bounded amount of data.  So each
 micro-batch:
 
-1. appends the arriving records to a *landing* table partitioned by the
-   grouping key and by micro-batch id (rewriting a batch's own partitions, so
-   a batch replayed after a failure or restart lands exactly once);
-2. recomputes the result for the keys that received records, from all their
-   landed records (partition pruning reads only those keys);
-3. replaces those keys' partitions of the result table (dynamic partition
-   overwrite).  A key whose result became empty keeps one marker row with
-   ``present = false``, so stale rows never survive; readers filter on it.
+1. appends the arriving records to a *landing* table partitioned by slot and by
+   micro-batch id (rewriting a batch's own partitions, so a batch replayed after
+   a failure or restart lands exactly once).  A slot holds the races of one year,
+   round and share of the series, so folders don't multiply with the races;
+2. recomputes the results of the slots that received records, from all their
+   landed records (partition pruning reads only those slots);
+3. replaces those slots' partitions of the result table (dynamic partition
+   overwrite).  A marker row with ``present = false`` keeps the partition of a
+   slot whose results became empty; readers filter on it.
 
 Progress is tracked by Structured Streaming's checkpoint, so a restart neither
 loses nor double-counts records.
@@ -23,16 +24,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
 PRESENT_COLUMN = "present"
-# Above this many touched keys in one micro-batch the landed records are
-# selected with a semi-join instead of a literal partition filter.
-MAX_LITERAL_KEYS = 2000
+SLOT_COLUMN = "slot"
+# Slots per year and round; more of them spread many series over smaller rewrites.
+SERIES_SHARES = 16
+
+
+def slot() -> Column:
+    """Partition of a race: its year, round and share of the series."""
+    share = F.pmod(F.xxhash64("series"), F.lit(SERIES_SHARES))
+    return ((F.col("year") * 1000 + F.col("round")) * SERIES_SHARES + share).cast("bigint")
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
@@ -45,17 +52,16 @@ def _overwrite_partitions(df: DataFrame, path: str, partitions: Sequence[str]) -
 
 
 class KeyedRecomputeSink:
-    """``foreachBatch`` handler: land records, recompute touched keys, upsert results.
+    """``foreachBatch`` handler: land records, recompute touched slots, upsert results.
 
     ``compute`` maps landed records (the input schema) to result rows that
-    contain the ``key`` columns.  ``extra`` is called with each batch and its id
+    contain the race's ``series``, ``year`` and ``round``.  ``extra`` is called with each batch and its id
     for side outputs such as quarantine tables; it must be idempotent per id.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        key: Sequence[str],
         input_schema: T.StructType,
         compute: Callable[[DataFrame], DataFrame],
         landing_dir: str,
@@ -63,7 +69,6 @@ class KeyedRecomputeSink:
         extra: Callable[[DataFrame, int], None] | None = None,
     ) -> None:
         self.spark = spark
-        self.key = list(key)
         self.input_schema = input_schema
         self.compute = compute
         self.landing_dir = landing_dir
@@ -71,27 +76,8 @@ class KeyedRecomputeSink:
         self.extra = extra
 
     def landed(self) -> DataFrame:
-        schema = T.StructType(self.input_schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-        return self.spark.read.schema(schema).parquet(self.landing_dir)
-
-    def _landed_for(self, touched: DataFrame) -> DataFrame:
-        """Landed records of the touched keys, reading only their partitions.
-
-        The touched keys of one micro-batch are few (the races that received
-        records), so they become a literal predicate on the partition columns
-        and the file index lists only those partitions.
-        """
-        keys = touched.limit(MAX_LITERAL_KEYS + 1).collect()
-        if len(keys) > MAX_LITERAL_KEYS:
-            return self.landed().join(touched, self.key, "left_semi")
-        match = F.lit(False)
-        for row in keys:
-            one = F.lit(True)
-            for name in self.key:
-                value = row[name]
-                one = one & (F.col(name).isNull() if value is None else F.col(name) == F.lit(value))
-            match = match | one
-        return self.landed().where(match)
+        fields = [T.StructField(name, T.LongType()) for name in (SLOT_COLUMN, BATCH_COLUMN)]
+        return self.spark.read.schema(T.StructType(self.input_schema.fields + fields)).parquet(self.landing_dir)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The batch feeds several writes; keep it for the duration of the batch
@@ -102,18 +88,21 @@ class KeyedRecomputeSink:
                 return
             if self.extra is not None:
                 self.extra(batch, batch_id)
+            slotted = batch.withColumn(SLOT_COLUMN, slot())
             _overwrite_partitions(
-                batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")),
+                slotted.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")),
                 self.landing_dir,
-                [*self.key, BATCH_COLUMN],
+                [SLOT_COLUMN, BATCH_COLUMN],
+            )
+            touched = [r[0] for r in slotted.select(SLOT_COLUMN).distinct().collect()]
+            records = self.landed().where(F.col(SLOT_COLUMN).isin(touched)).drop(SLOT_COLUMN, BATCH_COLUMN)
+            result = self.compute(records).withColumns({PRESENT_COLUMN: F.lit(True), SLOT_COLUMN: slot()})
+            markers = self.spark.createDataFrame(
+                [(t, False) for t in touched], f"{SLOT_COLUMN} bigint, {PRESENT_COLUMN} boolean"
             )
-            touched = batch.select(*self.key).distinct()
-            records = self._landed_for(touched).drop(BATCH_COLUMN)
-            result = self.compute(records).withColumn(PRESENT_COLUMN, F.lit(True))
-            emptied = touched.join(result.select(*self.key).distinct(), self.key, "left_anti")
-            markers = emptied.withColumn(PRESENT_COLUMN, F.lit(False))
-            out = result.unionByName(markers, allowMissingColumns=True)
-            _overwrite_partitions(out, self.output_dir, self.key)
+            # One file per slot, however many tasks computed its races.
+            out = result.unionByName(markers, allowMissingColumns=True).repartition(SLOT_COLUMN)
+            _overwrite_partitions(out, self.output_dir, [SLOT_COLUMN])
         finally:
             batch.unpersist()
 

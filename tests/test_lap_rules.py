@@ -290,6 +290,29 @@ def test_absent_columns_skip_their_checks(spark):
     assert valid.count() == len(STINT_TIMES)
 
 
+@pytest.mark.parametrize(
+    ("absent", "laps_n", "clean_n"),
+    [
+        ((), 6, 6),
+        (("team",), 6, 6),
+        (("is_accurate", "track_status", "pit_in_time_ms", "pit_out_time_ms"), 6, 6),
+        (("stint",), 7, 7),  # nothing is trimmed
+        (("time_ms",), 6, 6),  # no gap is known
+        (("position",), 6, 6),
+    ],
+)
+def test_features_without_optional_columns(spark, absent, laps_n, clean_n):
+    rows = [lap("S", n, 1, 90000 + n, 90000 * n) for n in range(1, 8)]
+    found = clean_air.clean_air_features(frame(spark, rows).drop(*absent))
+    assert ("Team" in found.columns) == ("team" not in absent)
+    assert [(r.valid_laps_n, r.clean_air_laps_n) for r in found.collect()] == [(laps_n, clean_n)]
+
+
+def test_features_without_lap_times_are_empty(spark):
+    rows = [lap("S", n, 1, 90000, 90000 * n) for n in range(1, 8)]
+    assert clean_air.clean_air_features(frame(spark, rows).drop("lap_time_ms")).count() == 0
+
+
 # ------------------------------------------------------------- estimates
 
 

@@ -24,13 +24,8 @@ def _nodes(plan: str, name: str) -> int:
 
 def test_flagship_exchanges_and_no_python(spark, sf01):
     laps = read_laps(spark, sf01)
-    # Default: repeats combined map-side (one exchange), then the race clustering.
+    # The race clustering is the only exchange.
     plan = _plan(clean_air.clean_air_features(laps))
-    assert _nodes(plan, "Exchange") == 2
-    assert "EvalPython" not in plan
-    # Row pipeline: the race clustering is the only exchange.
-    rows = clean_air.CleanAirSettings(combine_copies=False)
-    plan = _plan(clean_air.clean_air_features(laps, rows))
     assert _nodes(plan, "Exchange") == 1
     assert "EvalPython" not in plan
     assert "PushedFilters: [IsNotNull(session_type), EqualTo(session_type,R)]" in plan
@@ -42,17 +37,8 @@ def test_flagship_exchanges_and_no_python(spark, sf01):
 def test_any_traffic_and_sweep_exchanges(spark, sf01):
     laps = read_laps(spark, sf01)
     any_car = clean_air.CleanAirSettings(traffic=clean_air.ANY_CAR)
-    assert _nodes(_plan(clean_air.clean_air_features(laps, any_car)), "Exchange") == 2
-    assert _nodes(_plan(clean_air.gap_threshold_sweep(laps)), "Exchange") == 2
-    rows = clean_air.CleanAirSettings(combine_copies=False)
-    assert _nodes(_plan(clean_air.gap_threshold_sweep(laps, settings=rows)), "Exchange") == 1
-
-
-def test_copies_are_combined_before_the_shuffle(spark, sf01):
-    plan = _plan(clean_air.clean_air_features(read_laps(spark, sf01)))
-    numbered = [line for line in plan.splitlines() if line.startswith("(")]
-    first_exchange = next(i for i, line in enumerate(numbered) if "Exchange" in line)
-    assert any("HashAggregate" in line for line in numbered[:first_exchange])
+    assert _nodes(_plan(clean_air.clean_air_features(laps, any_car)), "Exchange") == 1
+    assert _nodes(_plan(clean_air.gap_threshold_sweep(laps)), "Exchange") == 1
 
 
 def _rank_ok(values, value, q, slack=0.01):

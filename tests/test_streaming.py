@@ -8,6 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
+from pyspark.sql import functions as F
+
 from pitwall.plans.clean_air import FEATURE_COLUMNS, clean_air_features
 from pitwall.sources.tables import LAPS_SCHEMA
 from pitwall.streaming import jobs
@@ -112,3 +116,21 @@ def test_page_stream_later_fetch_replaces_earlier(spark, scratch):
     assert 6 not in set(got.page_id)
     quarantined = {r.page_id for r in spark.read.parquet(f"{root}/quarantine").collect()}
     assert quarantined == {2, 3, 4}
+
+
+def test_one_batch_may_touch_thousands_of_races(spark, scratch):
+    races = spark.range(3000).selectExpr("concat('S-', id % 60) AS series", "int(2020 + id div 60 % 5) AS year", "int(1 + id div 300) AS round")
+    laps = races.selectExpr("*", "explode(sequence(1, 4)) AS lap_number")
+    values = {"session_type": "'R'", "driver": "'AAA'", "position": "1", "lap_time_ms": "90000 + lap_number", "time_ms": "90000 * lap_number",
+              "stint": "1", "track_status": "'1'", "is_accurate": "true", "ingested_at": "timestamp'2024-01-01'"}
+    rows = laps.select(*[
+        f.name if f.name in laps.columns else F.expr(values.get(f.name, "null")).cast(f.dataType).alias(f.name) for f in LAPS_SCHEMA
+    ])
+    folder, root = os.path.join(scratch, "laps"), os.path.join(scratch, "stream")
+    rows.coalesce(1).write.parquet(folder)
+    stream = jobs.table_stream(spark, folder, "laps", LAPS_SCHEMA, file_glob="*.parquet")
+    jobs.start_clean_air_stream(spark, stream, root).awaitTermination()
+    like = clean_air_features(spark.createDataFrame([], LAPS_SCHEMA))
+    got = read_result(spark, f"{root}/result", like, FEATURE_COLUMNS)
+    assert got.count() == 3000
+    assert got.exceptAll(clean_air_features(rows).select(*FEATURE_COLUMNS)).count() == 0
