@@ -4,8 +4,7 @@ Pace features must be exact, so these use Spark's exact ``percentile`` (linear
 interpolation between closest ranks) rather than ``percentile_approx``.  The
 groups they are applied to are one driver's laps of one race, which are
 bounded by the race distance, so holding a group's values is safe.  Cross-race
-summaries over unbounded groups use the mergeable sketches in
-:mod:`pitwall.functions.sketches` instead.
+summaries over unbounded groups use the mergeable ``percentile_approx`` instead.
 """
 
 from __future__ import annotations
