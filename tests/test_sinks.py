@@ -128,3 +128,14 @@ def test_latest_lap_upsert_replaces_races_with_late_rows(spark, sf001, scratch):
     from tests.compare import assert_same_rows
 
     assert_same_rows(got, want)
+
+
+def test_rebuild_skips_an_undecodable_file(spark, scratch):
+    folder = os.path.join(scratch, "fastf1")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "2020.csv"), "w") as good:
+        good.write("year,round,Driver,valid_laps_n\n2020,1,AAA,30.0\n")
+    with open(os.path.join(folder, "2021.csv"), "wb") as bad:  # deliberately corrupted
+        bad.write(b"year,round\n\xff\xfe\x80,1\n")
+    rows = season.rebuild_comparison(spark, scratch).collect()
+    assert [(r.year, r.Driver, r.valid_laps_n, r.dataset) for r in rows] == [(2020, "AAA", 30, "fastf1")]
