@@ -1,20 +1,17 @@
 """Stored JSON responses of the text timing feed and of the race lists.
 
-Lap pages are parsed with ``from_json`` against the typed shape of the page
-(only the fields used are materialised).  Parsing is strict: single quotes and
-non-numeric numbers are rejected, and a malformed or truncated body lands in a
-corrupt-record column instead of failing the job, which makes it an
-"unparseable" page.  Race-list pages are small and read through VARIANT
+Lap pages are clustered by race first and then parsed once, with ``from_json`` against
+the typed shape of the page.  Choosing the current page of every (race, offset) and all
+later work by race reuse that clustering.  Each body is parsed inside a small wrapper
+object whose last field only appears when the body is one complete JSON value, so
+validity is judged apart from shape: ``[]`` is valid but holds no race, and text after
+the value makes a page unparseable.  Race-list pages are small and read through VARIANT
 (``try_parse_json`` / ``try_variant_get``).
-
-Choosing the current page of every (race, offset) only needs page metadata, so
-it is done on a light projection with a map-side-combined aggregate; the large
-bodies are never shuffled for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,48 +20,29 @@ from pitwall.functions.durations import parse_lap_time_text, plain_int
 PAGE_KEY = ("series", "year", "round", "page_offset")
 RACE = ("series", "year", "round")
 
-TIMINGS_TYPE = "array<struct<driverId:string,position:string,time:string>>"
-LAPS_TYPE = f"array<struct<number:string,Timings:{TIMINGS_TYPE}>>"
 SEASON_RACES_TYPE = (
     "array<struct<round:string,raceName:string,date:string,Circuit:struct<circuitId:string>>>"
 )
 
-CORRUPT = "_corrupt_record"
 _TIMING = T.StructType(
     [T.StructField(name, T.StringType()) for name in ("driverId", "position", "time")]
 )
 _LAP = T.StructType(
     [T.StructField("number", T.StringType()), T.StructField("Timings", T.ArrayType(_TIMING))]
 )
-PAGE_TYPE = T.StructType(
-    [
-        T.StructField(
-            "MRData",
-            T.StructType(
-                [
-                    T.StructField("total", T.StringType()),
-                    T.StructField(
-                        "RaceTable",
-                        T.StructType(
-                            [
-                                T.StructField(
-                                    "Races",
-                                    T.ArrayType(
-                                        T.StructType([T.StructField("Laps", T.ArrayType(_LAP))])
-                                    ),
-                                )
-                            ]
-                        ),
-                    ),
-                ]
-            ),
-        ),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
+_RACES = T.ArrayType(T.StructType([T.StructField("Laps", T.ArrayType(_LAP))]))
+PAGE_TYPE = (
+    T.StructType()
+    .add("total", T.StringType())
+    .add("RaceTable", T.StructType().add("Races", _RACES))
+)
+WRAPPED_PAGE = (
+    T.StructType()
+    .add("page", T.StructType().add("MRData", PAGE_TYPE))
+    .add("complete", T.BooleanType())
 )
 STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedControlChars": "false",
@@ -81,34 +59,6 @@ def _json(body: str = "body") -> Column:
     return F.try_parse_json(F.col(body))
 
 
-def parse_page(body: str = "body") -> Column:
-    """The typed page struct; NULL for a body that is not valid JSON."""
-    parsed = F.from_json(F.col(body), PAGE_TYPE, STRICT_JSON)
-    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull(), parsed)
-
-
-def page_laps(parsed: Column) -> Column:
-    """``Races[0].Laps`` of a parsed lap page (NULL if absent)."""
-    return F.get(parsed["MRData"]["RaceTable"]["Races"], 0)["Laps"]
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread a table that arrives in fewer splits than the cluster's parallelism.
-
-    A large archive is stored as many files and is left alone; a small one
-    stored as a single file would otherwise be parsed by one task.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    if splits < parallelism:
-        return df.repartition(parallelism, key)
-    return df
-
-
 def timings_count(laps: Column) -> Column:
     """Number of timing elements over all laps of a page."""
     return F.aggregate(
@@ -118,96 +68,59 @@ def timings_count(laps: Column) -> Column:
     )
 
 
-def page_status(pages: DataFrame) -> DataFrame:
-    """Light per-page facts: usable (HTTP 200 and parseable), race present, counts.
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """One row per stored page with its facts and its typed laps, clustered by race.
 
     Columns: page_id, series, year, round, page_offset, fetched_at, http_status,
-    parseable, has_race, timings_n, declared_total.
+    parseable (HTTP 200 and valid JSON), has_race, timings_n, declared_total, current,
+    laps.  ``current`` marks the latest fetch (ties: the largest page id) among the
+    parseable pages of a (race, offset).  Facts of pages that aren't parseable are NULL.
     """
-    ok_http = F.col("http_status") == 200
-    df = spread(pages, "page_id").select(
-        "page_id", *PAGE_KEY, "fetched_at", "http_status", F.when(ok_http, parse_page()).alias("_p")
-    )
-    races = F.col("_p.MRData.RaceTable.Races")
-    laps = page_laps(F.col("_p"))
-    parseable = F.col("_p").isNotNull()
-    return df.select(
-        "page_id",
-        *PAGE_KEY,
-        "fetched_at",
-        "http_status",
-        parseable.alias("parseable"),
-        F.coalesce(F.size(races) > 0, F.lit(False)).alias("has_race"),
-        F.when(parseable, F.coalesce(timings_count(laps), F.lit(0))).alias("timings_n"),
-        F.when(parseable, F.col("_p.MRData.total").try_cast("int")).alias("declared_total"),
+    wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"complete":true}'))
+    document = F.when(F.col("http_status") == 200, F.from_json(wrapped, WRAPPED_PAGE, STRICT_JSON))
+    facts = ["page_id", *PAGE_KEY, "fetched_at", "http_status"]
+    parseable = F.coalesce(F.col("_doc.complete"), F.lit(False))
+    data = F.when(parseable, F.col("_doc.page.MRData"))
+    races = data["RaceTable"]["Races"]
+    latest = Window.partitionBy(*PAGE_KEY).orderBy(
+        F.desc("parseable"), F.desc("fetched_at"), F.desc("page_id")
     )
-
-
-def current_pages(status: DataFrame) -> DataFrame:
-    """The current page of every (race, offset): latest fetch, then largest page id.
-
-    Only usable pages (HTTP 200, parseable) compete.  Returns ``page_key`` columns
-    plus ``current_page_id``; the aggregate combines map-side, so a key that is
-    fetched many times costs no more than one row per task.
-    """
-    usable = status.where((F.col("http_status") == 200) & F.col("parseable"))
-    latest = usable.groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "page_id")).alias("_latest"))
-    return latest.select(*PAGE_KEY, F.col("_latest.page_id").alias("current_page_id"))
-
-
-def superseded_pages(status: DataFrame) -> DataFrame:
-    """Ids of usable pages that a later fetch of the same (race, offset) replaces.
-
-    These are only the re-fetched pages, a small share of the archive, so
-    removing them from the bodies is an anti-join against a small table (which
-    the adaptive planner broadcasts when its measured size allows).
-    """
-    usable = status.where((F.col("http_status") == 200) & F.col("parseable"))
-    current = current_pages(status)
     return (
-        usable.join(current, list(PAGE_KEY))
-        .where(F.col("page_id") != F.col("current_page_id"))
-        .select("page_id")
+        pages.repartition(*RACE)
+        .select(*facts, document.alias("_doc"))
+        .select(
+            *facts,
+            parseable.alias("parseable"),
+            F.coalesce(F.size(races) > 0, F.lit(False)).alias("has_race"),
+            data["total"].try_cast("int").alias("declared_total"),
+            F.get(races, 0)["Laps"].alias("laps"),
+        )
+        .withColumn("timings_n", F.when(F.col("parseable"), F.coalesce(timings_count(F.col("laps")), F.lit(0))))
+        .withColumn("current", F.col("parseable") & (F.rank().over(latest) == 1))
     )
 
 
-def validate_lap_pages(pages: DataFrame) -> DataFrame:
-    """One verdict per stored page: refused, unparseable, no_race, superseded or ok."""
-    status = page_status(pages)
-    current = current_pages(status)
-    joined = status.join(current, list(PAGE_KEY), "left")
+def page_verdicts(parsed: DataFrame) -> DataFrame:
+    """One verdict per page: refused, unparseable, no_race, superseded or ok."""
     verdict = (
-        F.when(F.col("http_status") != 200, REFUSED)
+        F.when(~F.coalesce(F.col("http_status") == 200, F.lit(False)), REFUSED)
         .when(~F.col("parseable"), UNPARSEABLE)
         .when(~F.col("has_race"), NO_RACE)
-        .when(F.col("page_id") != F.col("current_page_id"), SUPERSEDED)
+        .when(~F.col("current"), SUPERSEDED)
         .otherwise(OK)
     )
-    return joined.select(
-        "page_id",
-        *PAGE_KEY,
-        verdict.alias("verdict"),
-        "timings_n",
-        "declared_total",
-    )
+    return parsed.select("page_id", *PAGE_KEY, verdict.alias("verdict"), "timings_n", "declared_total")
 
 
-def flatten_pages(pages: DataFrame, status: DataFrame | None = None) -> DataFrame:
-    """One typed row per driver timing of the current, usable pages.
+def page_timings(parsed: DataFrame) -> DataFrame:
+    """One typed row per driver timing of the current pages.
 
     ``lap`` is the integer of the lap number; ``position`` the integer of a plain
     digit string (NULL if missing or empty), with ``position_malformed`` set for
     any other non-empty text; ``lap_time_s`` is the parsed lap-time text.
-    Missing or empty arrays give no rows; repeats are kept.  ``status`` may be
-    a stored result of :func:`page_status` for the same pages, saving a parse.
+    Missing or empty arrays give no rows; repeats are kept.
     """
-    status = page_status(pages) if status is None else status
-    stale = superseded_pages(status)
-    usable = spread(pages, "page_id").where(F.col("http_status") == 200)
-    chosen = usable.join(stale, "page_id", "left_anti")
-    # Unparseable bodies parse to NULL and pages without a race have no laps,
-    # so both contribute no rows without a separate filter.
-    laps = chosen.select("page_id", *RACE, F.explode(page_laps(parse_page())).alias("_lap"))
+    laps = parsed.where("current").select("page_id", *RACE, F.explode("laps").alias("_lap"))
     timings = laps.select(
         "page_id",
         *RACE,
@@ -221,26 +134,37 @@ def flatten_pages(pages: DataFrame, status: DataFrame | None = None) -> DataFram
         "lap",
         F.col("_t.driverId").alias("driver_id"),
         plain_int(pos).alias("position"),
-        F.coalesce((pos != "") & ~pos.rlike(r"^[0-9]+$"), F.lit(False)).alias("position_malformed"),
+        F.coalesce((pos != "") & ~pos.rlike(r"^[0-9]+\z"), F.lit(False)).alias("position_malformed"),
         parse_lap_time_text(F.col("_t.time")).alias("lap_time_s"),
     )
 
 
-def page_quarantine(pages: DataFrame, status: DataFrame | None = None) -> DataFrame:
+def unusable_pages(parsed: DataFrame) -> DataFrame:
     """Pages that can never contribute timings, with the reason."""
-    status = page_status(pages) if status is None else status
-    reason = F.when(F.col("http_status") != 200, REFUSED).when(~F.col("parseable"), UNPARSEABLE)
-    return status.select("page_id", *RACE, "page_offset", "http_status", "fetched_at", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
+    reason = F.when(F.coalesce(F.col("http_status") == 200, F.lit(False)), UNPARSEABLE).otherwise(REFUSED)
+    return parsed.where(~F.col("parseable")).select(
+        "page_id", *RACE, "page_offset", "http_status", "fetched_at", reason.alias("reason")
     )
 
 
+def validate_lap_pages(pages: DataFrame) -> DataFrame:
+    """:func:`page_verdicts` of stored pages."""
+    return page_verdicts(parsed_pages(pages))
+
+
+def flatten_pages(pages: DataFrame) -> DataFrame:
+    """:func:`page_timings` of stored pages."""
+    return page_timings(parsed_pages(pages))
+
+
+def page_quarantine(pages: DataFrame) -> DataFrame:
+    """:func:`unusable_pages` of stored pages."""
+    return unusable_pages(parsed_pages(pages))
+
+
 def lap_time_texts(pages: DataFrame) -> DataFrame:
-    """Every present ``time`` text of every usable page (superseded ones included)."""
-    usable = spread(pages, "page_id").where(F.col("http_status") == 200).select(
-        page_laps(parse_page()).alias("_laps")
-    )
-    laps = usable.select(F.explode("_laps").alias("_lap"))
+    """Every present ``time`` text of every parseable page (superseded ones included)."""
+    laps = parsed_pages(pages).select(F.explode("laps").alias("_lap"))
     timings = laps.select(F.explode("_lap.Timings").alias("_t"))
     return timings.select(F.col("_t.time").alias("time_text")).where(F.col("time_text").isNotNull())
 

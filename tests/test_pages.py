@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from pitwall.sources import pages as P
-from pitwall.sources.tables import LAP_PAGES_SCHEMA
+from pitwall.sources.tables import LAP_PAGES_SCHEMA, read_lap_pages
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
 
@@ -66,3 +68,20 @@ def test_flatten(spark):
     ]
     reasons = {r.page_id: r.reason for r in P.page_quarantine(df).collect()}
     assert reasons == {2: "refused", 3: "unparseable", 4: "unparseable"}
+
+
+@pytest.mark.parametrize("text, verdict", [
+    ("[]", "no_race"), ("null", "no_race"), ("5", "no_race"), ('{"MRData": "x"}', "no_race"),
+    (GOOD + " garbage", "unparseable"), ("", "unparseable"), (None, "unparseable"), ("1, 2", "unparseable"),
+])
+def test_validity_is_judged_apart_from_shape(spark, text, verdict):
+    # The odd body is the later fetch: if valid, it replaces the good page.
+    df = spark.createDataFrame([page(1, GOOD), page(2, text, minutes=5)], LAP_PAGES_SCHEMA)
+    got = {r.page_id: r.verdict for r in P.validate_lap_pages(df).collect()}
+    assert got == {1: "superseded" if verdict == "no_race" else "ok", 2: verdict}
+    assert P.flatten_pages(df).count() == (0 if verdict == "no_race" else 3)
+
+
+def test_bodies_are_scanned_and_parsed_once(spark, sf001):
+    plan = P.flatten_pages(read_lap_pages(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("from_json") == 1 and plan.count("Exchange") == 1
