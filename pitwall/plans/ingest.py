@@ -7,36 +7,16 @@ and leaves all others untouched.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall import RACE
 from pitwall.operators.dedupe import latest_lap_versions
-from pitwall.runtime import ensure_checkpoint_dir, run_dir
+from pitwall.runtime import run_dir
+from pitwall.sources.stored import SLOT_COLUMN, read_table, replace_partitions, slot
 from pitwall.sources.tables import LAPS_SCHEMA, read_laps
 
-LAP_TABLE_COLUMNS = [
-    "series",
-    "year",
-    "round",
-    "session_type",
-    "driver",
-    "team",
-    "lap_number",
-    "position",
-    "lap_time_s",
-    "time_s",
-    "pit_in",
-    "pit_out",
-    "stint",
-    "tyre_life",
-    "compound",
-    "track_status",
-    "is_accurate",
-    "ingested_at",
-]
-
 # Basic timing rules, in the order they are reported: (reason, column, row passes).
 TIMING_RULES = [
     ("lap_number_below_1", "lap_number", lambda c: c.isNull() | (c >= 1)),
@@ -82,40 +62,31 @@ def quarantined_laps(laps: DataFrame) -> DataFrame:
     return laps.withColumn("reason", rejection_reason(laps)).where(F.col("reason").isNotNull())
 
 
-def write_partitioned(df: DataFrame, path: str, partitions: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+def ingest_laps(laps: DataFrame, table: str, quarantine: str) -> None:
+    """Write typed lap records by series and year; rejected records go to ``quarantine``.
 
-
-def ingest_laps(spark: SparkSession, laps: DataFrame, table: str, quarantine: str) -> None:
-    """Write typed lap records by series and year; rejected records go to ``quarantine``."""
-    write_partitioned(typed_laps(laps), table, ["series", "year"])
-    write_partitioned(quarantined_laps(laps), quarantine, ["series", "year"])
+    Both tables replace every series and year that ``laps`` holds, so a corrected
+    record leaves the quarantine and a newly rejected one leaves the lap table.
+    """
+    seasons = ["series", "year"]
+    replace_partitions(typed_laps(laps), laps, table, seasons)
+    replace_partitions(quarantined_laps(laps), laps, quarantine, seasons)
 
 
 def upsert_latest_laps(spark: SparkSession, arrivals: DataFrame, table: str) -> None:
-    """Merge arriving lap records into a latest-version table partitioned by race.
+    """Merge arriving lap records into a latest-version table partitioned by slot.
 
-    Only races that received records are read, recomputed and rewritten; the
-    merged rows are checkpointed to the shared folder first, so the rewrite
-    never reads the partitions it replaces.
+    Only slots (see :func:`pitwall.sources.stored.slot`) that received records are read
+    and rewritten; their number is bounded by the calendar.  Spark replaces partitions
+    only after all rows are written, so they can be read by the same job.
     """
-    ensure_checkpoint_dir(spark)
-    touched = arrivals.select(*RACE).distinct()
-    try:
-        current = spark.read.schema(LAPS_SCHEMA).parquet(table).join(touched, list(RACE), "left_semi")
-        merged = current.unionByName(arrivals.select(*[f.name for f in LAPS_SCHEMA.fields]))
-    except AnalysisException as error:
-        # Only a table that doesn't exist yet makes this the first write.
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        merged = arrivals
-    latest = latest_lap_versions(merged).checkpoint(eager=True)
-    write_partitioned(latest, table, list(RACE))
+    touched = arrivals.select(slot().alias(SLOT_COLUMN)).distinct()
+    slots = [row[0] for row in touched.collect()]
+    schema = T.StructType([*LAPS_SCHEMA.fields, T.StructField(SLOT_COLUMN, T.LongType())])
+    current = read_table(spark, table, schema).where(F.col(SLOT_COLUMN).isin(slots))
+    merged = current.drop(SLOT_COLUMN).unionByName(arrivals.select(*LAPS_SCHEMA.names))
+    latest = latest_lap_versions(merged).withColumn(SLOT_COLUMN, slot())
+    replace_partitions(latest, touched, table, [SLOT_COLUMN])
 
 
 # ---------------------------------------------------------------- jobs
@@ -124,14 +95,13 @@ def upsert_latest_laps(spark: SparkSession, arrivals: DataFrame, table: str) ->
 def ingest_laps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the archive's lap records into a new typed lap table and return it."""
     root = run_dir(spark, "ingest_laps")
-    ingest_laps(spark, read_laps(spark, tables_dir), f"{root}/laps", f"{root}/quarantine")
-    like = typed_laps(read_laps(spark, tables_dir))
-    return spark.read.schema(like.schema).parquet(f"{root}/laps").select(*LAP_TABLE_COLUMNS)
+    laps = read_laps(spark, tables_dir)
+    ingest_laps(laps, f"{root}/laps", f"{root}/quarantine")
+    return read_table(spark, f"{root}/laps", typed_laps(laps).schema)
 
 
 def dedupe_laps_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the latest version of every lap record, partitioned by race, and return it."""
+    """Merge the archive's lap records into a new latest-version table and return it."""
     table = f"{run_dir(spark, 'latest_laps')}/laps"
-    latest = latest_lap_versions(read_laps(spark, tables_dir))
-    write_partitioned(latest, table, list(RACE))
-    return spark.read.schema(LAPS_SCHEMA).parquet(table).select(*[f.name for f in LAPS_SCHEMA.fields])
+    upsert_latest_laps(spark, read_laps(spark, tables_dir), table)
+    return read_table(spark, table, LAPS_SCHEMA)

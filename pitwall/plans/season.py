@@ -6,9 +6,9 @@ positions) and reported as an error row, so one bad race never fails the run.
 
 Sinks:
 
-* a per-race store partitioned by feed, series, year and round, written with
-  dynamic partition overwrite, so a rerun replaces exactly the races it
-  recomputes (the per-race progress of the run);
+* a store partitioned by feed, year and round, in which a run replaces exactly
+  the races that it recomputes.  Seasons are committed one after the other, so
+  finished ones survive a crash;
 * one CSV per feed and year (with header), exported from the store and
   replaced on rerun;
 * one combined CSV across feeds and years, ordered by year, feed (rich feed
@@ -31,13 +31,14 @@ from pitwall.plans.clean_air import DEFAULTS, clean_air_features
 from pitwall.plans.text_feed import pace_features
 from pitwall.runtime import run_dir, run_id
 from pitwall.sources.pages import flatten_pages
+from pitwall.sources.stored import read_table, replace_partitions
 from pitwall.sources.tables import read_calendar_events, read_lap_pages, read_laps
 
 NO_INPUT = "no_input"
 NULL_STINT_KEY = "null_stint_key"
 MALFORMED_INPUT = "malformed_input"
 
-STORE_PARTITIONS = ["dataset", "series", "year", "round"]
+STORE_PARTITIONS = ["dataset", "year", "round"]
 
 COMBINED_SCHEMA = T.StructType(
     [
@@ -154,22 +155,26 @@ def season_rows(
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [conform(p) for p in parts])
 
 
-def upsert_race_rows(rows: DataFrame, store: str) -> None:
-    """Write rows into the per-race store, replacing only the races present in ``rows``.
+def upsert_race_rows(rows: DataFrame, races: DataFrame, feeds: Sequence[str], store: str) -> None:
+    """Replace the stored rows of ``races`` in ``feeds`` by ``rows``.
 
-    Feature and pace rows arrive hash-clustered by race, so each race folder is
-    written by one task (one file per feed) without a further shuffle.
+    A race without rows loses its old ones.  Other races of the same partitions are
+    carried over: Spark replaces partitions only after all rows are written, so they can
+    be read by the same job.
     """
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*STORE_PARTITIONS)
-        .parquet(store)
+    feed = F.explode(F.array(*[F.lit(f) for f in feeds])).alias("dataset")
+    done = races.select(*RACE).distinct().select(*RACE, feed)
+    touched = done.select(*STORE_PARTITIONS).distinct()
+    others = (
+        read_store(rows.sparkSession, store)
+        .join(touched, STORE_PARTITIONS, "left_semi")
+        .join(done, [*RACE, "dataset"], "left_anti")
     )
+    replace_partitions(others.unionByName(rows), touched, store, STORE_PARTITIONS)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(COMBINED_SCHEMA).parquet(store).select(*COMBINED_COLUMNS)
+    return read_table(spark, store, COMBINED_SCHEMA)
 
 
 def ordered(df: DataFrame) -> DataFrame:
@@ -190,7 +195,8 @@ def ordered(df: DataFrame) -> DataFrame:
 def write_yearly_csv(rows: DataFrame, folder: str) -> None:
     """One CSV result per feed and year (``dataset=<feed>/year=<year>/``), replaced on rerun."""
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", "dataset", "year")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dataset", "year")
         .option("header", True)
@@ -198,20 +204,48 @@ def write_yearly_csv(rows: DataFrame, folder: str) -> None:
     )
 
 
-def write_combined_csv(rows: DataFrame, folder: str, single_file: bool = False) -> str:
+def write_combined_csv(rows: DataFrame, folder: str) -> str:
     """Write the combined result, in combined order, with a header even when empty.
 
     Each run writes a new folder below ``folder`` (named by run, so the newest
     sorts last) and returns its path; earlier results are never removed.
     """
-    out = ordered(rows)
-    if single_file:
-        out = out.coalesce(1)
     path = f"{folder.rstrip('/')}/{run_id()}"
-    out.write.option("header", True).csv(path)
+    ordered(rows).write.option("header", True).csv(path)
     return path
 
 
+def update_store(
+    spark: SparkSession,
+    tables_dir: str,
+    root: str,
+    first_year: int = S.DEFAULT_FIRST_YEAR,
+    last_year: int = S.DEFAULT_LAST_YEAR,
+    rounds: Sequence[int] | None = None,
+    clean_gap_s: float = DEFAULTS.clean_gap_s,
+    skip_text_feed: bool = False,
+) -> DataFrame:
+    """Compute the selected races season by season into ``<root>/store``; returns all its rows.
+
+    Pages are parsed once into ``<root>/timings``, which both the pace features and the
+    error checks read.  Each season is committed before the next one starts.
+    """
+    calendar = read_calendar_events(spark, tables_dir)
+    laps = read_laps(spark, tables_dir)
+    races = S.select_races(S.merge_schedule(calendar), first_year, last_year, rounds)
+    timings, feeds = None, [RICH_FEED]
+    if not skip_text_feed:
+        pages = read_lap_pages(spark, tables_dir).where(F.col("year").between(first_year, last_year))
+        flat = flatten_pages(pages)
+        replace_partitions(flat, pages, f"{root}/timings", ["series", "year"])
+        timings = read_table(spark, f"{root}/timings", flat.schema)
+        feeds.append(TEXT_FEED)
+    for (year,) in races.select("year").distinct().orderBy("year").collect():
+        rows = season_rows(calendar, laps, timings, year, year, rounds, clean_gap_s, skip_text_feed)
+        upsert_race_rows(rows, races.where(F.col("year") == year), feeds, f"{root}/store")
+    return read_store(spark, f"{root}/store")
+
+
 def season_features(
     spark: SparkSession,
     tables_dir: str,
@@ -225,38 +259,15 @@ def season_features(
     """Full season run; returns the combined result in combined order.
 
     Results go below ``output_dir`` (a new run folder by default): ``timings``
-    (flattened text feed, by series and year), ``store`` (per race), ``yearly``
-    (CSV per feed and year) and ``combined/<run>`` (CSV).  Rerunning into the
+    (flattened text feed, by series and year), ``store`` (see :func:`update_store`),
+    ``yearly`` (CSV per feed and year) and ``combined/<run>`` (CSV).  Rerunning into the
     same folder replaces the races, feeds and years it recomputes and adds a
-    new combined result next to the earlier ones.  Pages are parsed once into
-    ``timings``, which both the pace features and the error checks read; the
-    yearly and combined files are exported from the store, so features are
-    computed once and every export reads a cut lineage.
+    new combined result next to the earlier ones.
     """
     root = output_dir or run_dir(spark, "season_features")
-    timings = None
-    if not skip_text_feed:
-        pages = read_lap_pages(spark, tables_dir).where(F.col("year").between(first_year, last_year))
-        flat = flatten_pages(pages)
-        (
-            flat.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("series", "year")
-            .parquet(f"{root}/timings")
-        )
-        timings = spark.read.schema(flat.schema).parquet(f"{root}/timings")
-    rows = season_rows(
-        read_calendar_events(spark, tables_dir),
-        read_laps(spark, tables_dir),
-        timings,
-        first_year,
-        last_year,
-        rounds,
-        clean_gap_s,
-        skip_text_feed,
+    stored = update_store(
+        spark, tables_dir, root, first_year, last_year, rounds, clean_gap_s, skip_text_feed
     )
-    upsert_race_rows(rows, f"{root}/store")
-    stored = read_store(spark, f"{root}/store")
     write_yearly_csv(stored, f"{root}/yearly")
     write_combined_csv(stored, f"{root}/combined")
     return ordered(stored)
@@ -361,15 +372,8 @@ def season_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_store_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert every selected race's rows into a new per-race store and return its contents."""
-    store = f"{run_dir(spark, 'feature_store')}/store"
-    rows = season_rows(
-        read_calendar_events(spark, tables_dir),
-        read_laps(spark, tables_dir),
-        flatten_pages(read_lap_pages(spark, tables_dir)),
-    )
-    upsert_race_rows(rows, store)
-    return read_store(spark, store)
+    """Upsert every selected race's rows into a new store and return its contents."""
+    return update_store(spark, tables_dir, run_dir(spark, "feature_store"))
 
 
 def rebuild_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,8 +20,9 @@ from pitwall.operators.validity import race_laps
 from pitwall.plans.clean_air import FEATURE_COLUMNS, clean_air_features, cluster_by_race
 from pitwall.runtime import run_dir
 from pitwall.sources import pages as P
+from pitwall.sources.stored import read_table
 from pitwall.sources.tables import LAP_PAGES_SCHEMA, LAPS_SCHEMA
-from pitwall.streaming.race_sink import KeyedRecomputeSink, read_result
+from pitwall.streaming.race_sink import KeyedRecomputeSink
 
 SESSION = [*RACE, "session_type"]
 # A record that reaches the archive more than this long after its session's
@@ -159,7 +160,7 @@ def _run(spark, tables_dir, table, schema, starter, compute, columns, name) -> D
     query = starter(spark, table_stream(spark, tables_dir, table, schema), root)
     query.awaitTermination()
     like = compute(_empty(spark, schema))
-    return read_result(spark, f"{root}/result", like, columns)
+    return read_table(spark, f"{root}/result", like.schema).select(*columns)
 
 
 # ---------------------------------------------------------------- jobs

@@ -22,33 +22,16 @@ loses nor double-counts records.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-BATCH_COLUMN = "batch_id"
-PRESENT_COLUMN = "present"
-SLOT_COLUMN = "slot"
-# Slots per year and round; more of them spread many series over smaller rewrites.
-SERIES_SHARES = 16
-
-
-def slot() -> Column:
-    """Partition of a race: its year, round and share of the series."""
-    share = F.pmod(F.xxhash64("series"), F.lit(SERIES_SHARES))
-    return ((F.col("year") * 1000 + F.col("round")) * SERIES_SHARES + share).cast("bigint")
-
+from pitwall.sources.stored import SLOT_COLUMN, overwrite_partitions, replace_partitions, slot
 
-def _overwrite_partitions(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+BATCH_COLUMN = "batch_id"
 
 
 class KeyedRecomputeSink:
@@ -89,20 +72,15 @@ class KeyedRecomputeSink:
             if self.extra is not None:
                 self.extra(batch, batch_id)
             slotted = batch.withColumn(SLOT_COLUMN, slot())
-            _overwrite_partitions(
+            overwrite_partitions(
                 slotted.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")),
                 self.landing_dir,
                 [SLOT_COLUMN, BATCH_COLUMN],
             )
             touched = [r[0] for r in slotted.select(SLOT_COLUMN).distinct().collect()]
             records = self.landed().where(F.col(SLOT_COLUMN).isin(touched)).drop(SLOT_COLUMN, BATCH_COLUMN)
-            result = self.compute(records).withColumns({PRESENT_COLUMN: F.lit(True), SLOT_COLUMN: slot()})
-            markers = self.spark.createDataFrame(
-                [(t, False) for t in touched], f"{SLOT_COLUMN} bigint, {PRESENT_COLUMN} boolean"
-            )
-            # One file per slot, however many tasks computed its races.
-            out = result.unionByName(markers, allowMissingColumns=True).repartition(SLOT_COLUMN)
-            _overwrite_partitions(out, self.output_dir, [SLOT_COLUMN])
+            result = self.compute(records).withColumn(SLOT_COLUMN, slot())
+            replace_partitions(result, slotted, self.output_dir, [SLOT_COLUMN])
         finally:
             batch.unpersist()
 
@@ -110,9 +88,3 @@ class KeyedRecomputeSink:
         writer = stream.writeStream.foreachBatch(self).option("checkpointLocation", checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()
-
-
-def read_result(spark: SparkSession, output_dir: str, like: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Current rows of a result table kept by :class:`KeyedRecomputeSink`."""
-    schema = T.StructType(like.schema.fields + [T.StructField(PRESENT_COLUMN, T.BooleanType())])
-    return spark.read.schema(schema).parquet(output_dir).where(F.col(PRESENT_COLUMN)).select(*columns)

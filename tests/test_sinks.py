@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.plans import ingest, season
-from pitwall.sources.tables import read_laps
+from pitwall.sources.stored import read_table
+from pitwall.sources.tables import LAPS_SCHEMA, read_laps
 
 
 def _rows(spark, data):
@@ -18,16 +19,44 @@ def _rows(spark, data):
 
 def test_store_upsert_replaces_only_recomputed_races(spark, scratch):
     store = os.path.join(scratch, "store")
+    feeds = ["fastf1", "ergast"]
     first = [
         dict(series="S", year=2024, round=1, dataset="fastf1", Driver="AAA", valid_laps_n=10),
         dict(series="S", year=2024, round=2, dataset="fastf1", Driver="AAA", valid_laps_n=20),
+        dict(series="S", year=2024, round=2, dataset="ergast", Driver="ann", valid_laps_n=25),
         dict(series="T", year=2024, round=2, dataset="fastf1", Driver="BBB", valid_laps_n=30),
     ]
-    season.upsert_race_rows(_rows(spark, first), store)
-    rerun = [dict(series="S", year=2024, round=2, dataset="fastf1", Driver="CCC", valid_laps_n=21)]
-    season.upsert_race_rows(_rows(spark, rerun), store)
-    got = {(r.series, r["round"], r.Driver): r.valid_laps_n for r in season.read_store(spark, store).collect()}
-    assert got == {("S", 1, "AAA"): 10, ("S", 2, "CCC"): 21, ("T", 2, "BBB"): 30}
+    season.upsert_race_rows(_rows(spark, first), _rows(spark, first), feeds, store)
+
+    def stored():
+        rows = season.read_store(spark, store).collect()
+        return {(r.series, r["round"], r.dataset, r.Driver): r.valid_laps_n for r in rows}
+
+    rerun = _rows(spark, [dict(series="S", year=2024, round=2, dataset="fastf1", Driver="CCC", valid_laps_n=21)])
+    season.upsert_race_rows(rerun, rerun, ["fastf1"], store)
+    kept = {("S", 2, "ergast", "ann"): 25, ("T", 2, "fastf1", "BBB"): 30}
+    assert stored() == {("S", 1, "fastf1", "AAA"): 10, ("S", 2, "fastf1", "CCC"): 21, **kept}
+    # Both races of S are recomputed and no longer yield rows.
+    both = _rows(spark, first[:2])
+    season.upsert_race_rows(both.limit(0), both, ["fastf1"], store)
+    assert stored() == kept
+
+
+def test_finished_seasons_survive_a_later_failure(spark, sf001, scratch, monkeypatch):
+    compute = season.season_rows
+    done = []
+
+    def fail_second(*args):
+        done.append(args[3])
+        if len(done) == 2:
+            raise RuntimeError("lost cluster")
+        return compute(*args)
+
+    monkeypatch.setattr(season, "season_rows", fail_second)
+    with pytest.raises(RuntimeError, match="lost cluster"):
+        season.season_features(spark, sf001, output_dir=scratch)
+    years = season.read_store(spark, os.path.join(scratch, "store")).select("year").distinct().collect()
+    assert [r.year for r in years] == done[:1]
 
 
 def test_season_run_writes_yearly_and_combined_files(spark, sf001, scratch):
@@ -84,24 +113,36 @@ def test_rebuild_skips_empty_files_and_aligns_headers(spark, scratch):
     assert [tuple(r) for r in got] == [("ergast", 2022, 3, "bob", 12, 80.5), ("fastf1", 2020, 1, "AAA", 30, None)]
 
 
-def test_ingest_rerun_replaces_only_its_partitions(spark, sf001, scratch):
-    laps = read_laps(spark, sf001)
-    years = sorted(r.year for r in laps.select("year").distinct().collect())
-    if len(years) < 2:
-        pytest.skip("needs two seasons")
+def test_ingest_rerun_replaces_only_its_seasons(spark, scratch):
     table, quarantine = os.path.join(scratch, "laps"), os.path.join(scratch, "quarantine")
-    ingest.ingest_laps(spark, laps, table, quarantine)
-    before = {r.year: r["count"] for r in spark.read.parquet(table).groupBy("year").count().collect()}
-    one = laps.where(F.col("year") == years[0]).limit(5)
-    ingest.ingest_laps(spark, one, table, quarantine)
-    after = {r.year: r["count"] for r in spark.read.parquet(table).groupBy("year").count().collect()}
-    assert all(after[y] == n for y, n in before.items() if y != years[0])
-    assert after[years[0]] <= 5
 
+    def laps(*rows):
+        data = [dict(series="S", year=year, round=1, driver=driver, lap_number=number) for year, driver, number in rows]
+        return spark.createDataFrame([tuple(r.get(c) for c in LAPS_SCHEMA.names) for r in data], LAPS_SCHEMA)
+
+    def stored():
+        good = read_table(spark, table, ingest.typed_laps(laps()).schema).collect()
+        bad = read_table(spark, quarantine, ingest.quarantined_laps(laps()).schema).collect()
+        return sorted((r.year, r.driver) for r in good), sorted((r.year, r.driver) for r in bad)
+
+    ingest.ingest_laps(laps((2023, "AAA", 1), (2023, "BBB", 0), (2024, "AAA", 1), (2024, "BBB", 0)), table, quarantine)
+    assert stored() == ([(2023, "AAA"), (2024, "AAA")], [(2023, "BBB"), (2024, "BBB")])
+    ingest.ingest_laps(laps((2024, "BBB", 1)), table, quarantine)
+    assert stored() == ([(2023, "AAA"), (2024, "BBB")], [(2023, "BBB")])
+    ingest.ingest_laps(laps((2024, "BBB", 0)), table, quarantine)
+    assert stored() == ([(2023, "AAA")], [(2023, "BBB"), (2024, "BBB")])
 
-def test_quarantine_reasons(spark):
-    from pitwall.sources.tables import LAPS_SCHEMA
 
+def test_unreadable_table_is_not_taken_for_a_new_one(spark, scratch):
+    with open(os.path.join(scratch, "part.parquet"), "w") as broken:  # deliberately corrupted
+        broken.write("not parquet")
+    rows = spark.createDataFrame([tuple(None for _ in LAPS_SCHEMA)], LAPS_SCHEMA)
+    with pytest.raises(Exception, match="part.parquet"):
+        ingest.upsert_latest_laps(spark, rows, scratch)
+    assert os.path.exists(os.path.join(scratch, "part.parquet"))
+
+
+def test_quarantine_reasons(spark):
     # Made-up records, each breaking one timing rule.
     base = dict(series="S", year=2024, round=1, session_type="R", driver="AAA", team="T", lap_number=3,
                 position=2, lap_time_ms=90000, time_ms=1000, pit_in_time_ms=None, pit_out_time_ms=None,
@@ -115,7 +156,6 @@ def test_quarantine_reasons(spark):
 
 def test_latest_lap_upsert_replaces_races_with_late_rows(spark, sf001, scratch):
     from pitwall.operators.dedupe import latest_lap_versions
-    from pitwall.sources.tables import LAPS_SCHEMA
 
     laps = read_laps(spark, sf001)
     cut = laps.agg(F.expr("percentile_approx(ingested_at, 0.5)")).first()[0]
@@ -123,7 +163,7 @@ def test_latest_lap_upsert_replaces_races_with_late_rows(spark, sf001, scratch):
     table = os.path.join(scratch, "latest")
     ingest.upsert_latest_laps(spark, early, table)
     ingest.upsert_latest_laps(spark, late, table)
-    got = spark.read.schema(LAPS_SCHEMA).parquet(table).select(*laps.columns).toPandas()
+    got = read_table(spark, table, LAPS_SCHEMA).toPandas()
     want = latest_lap_versions(laps).toPandas()
     from tests.compare import assert_same_rows
 

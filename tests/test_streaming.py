@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import functions as F
 
 from pitwall.plans.clean_air import FEATURE_COLUMNS, clean_air_features
+from pitwall.sources.stored import read_table
 from pitwall.sources.tables import LAPS_SCHEMA
 from pitwall.streaming import jobs
-from pitwall.streaming.race_sink import read_result
 from tests.compare import assert_same_rows
 
 
@@ -57,7 +57,7 @@ def test_stream_in_batches_with_restart_equals_batch(spark, arrivals, scratch):
     _run_stream(spark, folder, root)
 
     like = clean_air_features(spark.createDataFrame([], LAPS_SCHEMA))
-    got = read_result(spark, f"{root}/result", like, FEATURE_COLUMNS).toPandas()
+    got = read_table(spark, f"{root}/result", like.schema).select(*FEATURE_COLUMNS).toPandas()
     everything = spark.read.schema(LAPS_SCHEMA).parquet(folder)
     want = clean_air_features(everything).toPandas()
     assert_same_rows(got, want)
@@ -71,7 +71,7 @@ def test_late_record_can_remove_a_race(spark, arrivals, scratch):
     _write_arrivals(table, folder, 0, 2)
     _run_stream(spark, folder, root)
     like = clean_air_features(spark.createDataFrame([], LAPS_SCHEMA))
-    before = read_result(spark, f"{root}/result", like, FEATURE_COLUMNS).toPandas()
+    before = read_table(spark, f"{root}/result", like.schema).select(*FEATURE_COLUMNS).toPandas()
     race = before.iloc[0][["series", "year", "round"]].tolist()
 
     # A made-up late delivery: a valid lap of that race whose stint is missing.
@@ -86,7 +86,7 @@ def test_late_record_can_remove_a_race(spark, arrivals, scratch):
     pq.write_table(late, os.path.join(folder, "laps-9999.parquet"))
     _run_stream(spark, folder, root)
 
-    after = read_result(spark, f"{root}/result", like, FEATURE_COLUMNS).toPandas()
+    after = read_table(spark, f"{root}/result", like.schema).select(*FEATURE_COLUMNS).toPandas()
     key = list(zip(after["series"], after["year"], after["round"]))
     assert (race[0], int(race[1]), int(race[2])) not in key
     assert len(after) < len(before)
@@ -110,7 +110,7 @@ def test_page_stream_later_fetch_replaces_earlier(spark, scratch):
     jobs.start_page_flatten_stream(spark, stream, root).awaitTermination()
 
     like = P.flatten_pages(spark.createDataFrame([], LAP_PAGES_SCHEMA))
-    got = read_result(spark, f"{root}/result", like, like.columns).toPandas()
+    got = read_table(spark, f"{root}/result", like.schema).select(*like.columns).toPandas()
     want = P.flatten_pages(spark.createDataFrame(PAGES, LAP_PAGES_SCHEMA)).toPandas()
     assert_same_rows(got, want)
     assert 6 not in set(got.page_id)
@@ -131,6 +131,6 @@ def test_one_batch_may_touch_thousands_of_races(spark, scratch):
     stream = jobs.table_stream(spark, folder, "laps", LAPS_SCHEMA, file_glob="*.parquet")
     jobs.start_clean_air_stream(spark, stream, root).awaitTermination()
     like = clean_air_features(spark.createDataFrame([], LAPS_SCHEMA))
-    got = read_result(spark, f"{root}/result", like, FEATURE_COLUMNS)
+    got = read_table(spark, f"{root}/result", like.schema).select(*FEATURE_COLUMNS)
     assert got.count() == 3000
     assert got.exceptAll(clean_air_features(rows).select(*FEATURE_COLUMNS)).count() == 0
