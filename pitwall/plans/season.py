@@ -18,6 +18,7 @@ Sinks:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from pitwall.operators import schedule as S
 from pitwall.operators.validity import race_laps, valid_lap
 from pitwall.plans.clean_air import DEFAULTS, clean_air_features
 from pitwall.plans.text_feed import pace_features
-from pitwall.runtime import run_dir, run_id
+from pitwall.runtime import ensure_checkpoint_dir, run_dir, run_id
 from pitwall.sources.pages import flatten_pages
 from pitwall.sources.stored import read_table, replace_partitions
 from pitwall.sources.tables import read_calendar_events, read_lap_pages, read_laps
@@ -39,6 +40,8 @@ NULL_STINT_KEY = "null_stint_key"
 MALFORMED_INPUT = "malformed_input"
 
 STORE_PARTITIONS = ["dataset", "year", "round"]
+# Seasons computed side by side, so that the last tasks of one don't leave the cluster idle.
+SEASONS_AT_ONCE = 6
 
 COMBINED_SCHEMA = T.StructType(
     [
@@ -121,17 +124,15 @@ def race_error_rows(
 
 
 def season_rows(
-    calendar_events: DataFrame,
+    races: DataFrame,
     laps: DataFrame,
     timings: DataFrame | None,
-    first_year: int = S.DEFAULT_FIRST_YEAR,
-    last_year: int = S.DEFAULT_LAST_YEAR,
-    rounds: Sequence[int] | None = None,
+    year: int,
     clean_gap_s: float = DEFAULTS.clean_gap_s,
-    skip_text_feed: bool = False,
 ) -> DataFrame:
-    """Feature and error rows of every selected race, in the combined layout.
+    """Feature and error rows of the selected races of one year, in the combined layout.
 
+    ``races`` are rows of :func:`pitwall.operators.schedule.select_races`.
     ``timings`` are the flattened text-feed timings (see
     :func:`pitwall.sources.pages.flatten_pages`), or None to skip that feed.
     Lap records and timings are restricted to the selected races before any
@@ -139,24 +140,26 @@ def season_rows(
     broadcasts when small), so unselected races cost only their scan.
     """
     key = list(RACE)
-    races = S.select_races(S.merge_schedule(calendar_events), first_year, last_year, rounds)
+    in_year = F.col("year") == year
+    races = races.where(in_year)
     race_keys = races.select(*key).distinct()
-    year_range = F.col("year").between(first_year, last_year)
-    chosen_laps = laps.where(year_range).join(race_keys, key, "left_semi")
+    chosen_laps = laps.where(in_year).join(race_keys, key, "left_semi")
     settings = DEFAULTS.with_gap(clean_gap_s)
     rich = clean_air_features(chosen_laps, settings, RICH_FEED)
     parts = [rich.join(races, key).withColumnRenamed("race_name", "event")]
     chosen_timings = None
-    if not skip_text_feed and timings is not None:
-        chosen_timings = timings.where(year_range).join(race_keys, key, "left_semi")
+    if timings is not None:
+        chosen_timings = timings.where(in_year).join(race_keys, key, "left_semi")
         pace = pace_features(chosen_timings, TEXT_FEED)
         parts.append(pace.join(races, key).withColumnRenamed("race_name", "event"))
     parts.append(race_error_rows(races, chosen_laps, chosen_timings))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [conform(p) for p in parts])
 
 
-def upsert_race_rows(rows: DataFrame, races: DataFrame, feeds: Sequence[str], store: str) -> None:
-    """Replace the stored rows of ``races`` in ``feeds`` by ``rows``.
+def upsert_race_rows(
+    rows: DataFrame, races: DataFrame, feeds: Sequence[str], stored: DataFrame, store: str
+) -> None:
+    """Replace the rows of ``races`` in ``feeds`` by ``rows``, given the rows ``stored`` so far.
 
     A race without rows loses its old ones.  Other races of the same partitions are
     carried over: Spark replaces partitions only after all rows are written, so they can
@@ -165,11 +168,7 @@ def upsert_race_rows(rows: DataFrame, races: DataFrame, feeds: Sequence[str], st
     feed = F.explode(F.array(*[F.lit(f) for f in feeds])).alias("dataset")
     done = races.select(*RACE).distinct().select(*RACE, feed)
     touched = done.select(*STORE_PARTITIONS).distinct()
-    others = (
-        read_store(rows.sparkSession, store)
-        .join(touched, STORE_PARTITIONS, "left_semi")
-        .join(done, [*RACE, "dataset"], "left_anti")
-    )
+    others = stored.join(touched, STORE_PARTITIONS, "left_semi").join(done, [*RACE, "dataset"], "left_anti")
     replace_partitions(others.unionByName(rows), touched, store, STORE_PARTITIONS)
 
 
@@ -228,11 +227,13 @@ def update_store(
     """Compute the selected races season by season into ``<root>/store``; returns all its rows.
 
     Pages are parsed once into ``<root>/timings``, which both the pace features and the
-    error checks read.  Each season is committed before the next one starts.
+    error checks read.  A season is committed as soon as it is computed; a few seasons
+    run side by side, and one that fails doesn't undo the others.
     """
-    calendar = read_calendar_events(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    calendar = S.merge_schedule(read_calendar_events(spark, tables_dir))
+    races = S.select_races(calendar, first_year, last_year, rounds).checkpoint()
     laps = read_laps(spark, tables_dir)
-    races = S.select_races(S.merge_schedule(calendar), first_year, last_year, rounds)
     timings, feeds = None, [RICH_FEED]
     if not skip_text_feed:
         pages = read_lap_pages(spark, tables_dir).where(F.col("year").between(first_year, last_year))
@@ -240,9 +241,17 @@ def update_store(
         replace_partitions(flat, pages, f"{root}/timings", ["series", "year"])
         timings = read_table(spark, f"{root}/timings", flat.schema)
         feeds.append(TEXT_FEED)
-    for (year,) in races.select("year").distinct().orderBy("year").collect():
-        rows = season_rows(calendar, laps, timings, year, year, rounds, clean_gap_s, skip_text_feed)
-        upsert_race_rows(rows, races.where(F.col("year") == year), feeds, f"{root}/store")
+    # Listed before any season is replaced; each season reads only its own partitions.
+    stored = read_store(spark, f"{root}/store")
+
+    def commit(year: int) -> None:
+        in_year = F.col("year") == year
+        rows = season_rows(races, laps, timings, year, clean_gap_s)
+        upsert_race_rows(rows, races.where(in_year), feeds, stored.where(in_year), f"{root}/store")
+
+    years = [row.year for row in races.select("year").distinct().orderBy("year").collect()]
+    with ThreadPoolExecutor(SEASONS_AT_ONCE) as pool:
+        list(pool.map(commit, years))
     return read_store(spark, f"{root}/store")
 
 

@@ -86,21 +86,48 @@ def season_pace_ranking(features: DataFrame) -> DataFrame:
 def teammate_comparison(features: DataFrame) -> DataFrame:
     """Per race and team: every pair of team-mates and their clean-air median difference.
 
-    The pairs are the requested output; a group is one team's entry in one race,
-    which the entry list bounds, so this equi-join on (race, team) emits at most
-    a handful of pairs per group.
+    A group is one team's entry in one race, which the entry list bounds, so its
+    drivers are collected once and the pairs expanded from there.
     """
-    rows = features.where(
-        F.col("Team").isNotNull()
-        & F.col("Driver").isNotNull()
-        & F.col("clean_air_lap_time_median_s").isNotNull()
-    ).select(*RACE, "Team", "Driver", F.col("clean_air_lap_time_median_s").alias("m"))
-    a = rows.select(*RACE, "Team", F.col("Driver").alias("driver_a"), F.col("m").alias("m_a"))
-    b = rows.select(*RACE, "Team", F.col("Driver").alias("driver_b"), F.col("m").alias("m_b"))
-    pairs = a.join(b, [*RACE, "Team"]).where(F.col("driver_a") < F.col("driver_b"))
-    diff = F.col("m_a") - F.col("m_b")
-    faster = F.when(diff < 0, F.col("driver_a")).when(diff > 0, F.col("driver_b"))
-    return pairs.select(*RACE, "Team", "driver_a", "driver_b", diff.alias("diff_s"), faster.alias("faster"))
+    rated = features.where(
+        F.col("Team").isNotNull() & F.col("Driver").isNotNull() & F.col("clean_air_lap_time_median_s").isNotNull()
+    )
+    driver = F.struct("Driver", F.col("clean_air_lap_time_median_s").alias("m"))
+    teams = rated.groupBy(*RACE, "Team").agg(F.collect_list(driver).alias("_drivers"))
+    first = teams.select("*", F.explode("_drivers").alias("a"))
+    pairs = first.select("*", F.explode(F.filter("_drivers", lambda d: d["Driver"] > F.col("a.Driver"))).alias("b"))
+    diff = F.col("a.m") - F.col("b.m")
+    faster = F.when(diff < 0, F.col("a.Driver")).when(diff > 0, F.col("b.Driver"))
+    return pairs.select(
+        *RACE,
+        "Team",
+        F.col("a.Driver").alias("driver_a"),
+        F.col("b.Driver").alias("driver_b"),
+        diff.alias("diff_s"),
+        faster.alias("faster"),
+    )
+
+
+def driver_form_trend(features: DataFrame) -> DataFrame:
+    """Per race and driver: clean-air pace relative to the field, and its mean over five races.
+
+    The pace of a driver with several teams in a race is the mean of their medians.  The
+    running mean covers this race and up to four earlier ones of the season that the
+    driver has a pace for.
+    """
+    median_s = F.col("clean_air_lap_time_median_s")
+    pace = (
+        features.where(F.col("Driver").isNotNull() & median_s.isNotNull())
+        .groupBy(*RACE, "Driver")
+        .agg(F.avg(median_s).alias("_pace"))
+    )
+    field = median(F.col("_pace")).over(Window.partitionBy(*RACE))
+    last_five = Window.partitionBy(*SEASON, "Driver").orderBy("round").rowsBetween(-4, 0)
+    return pace.select(*RACE, "Driver", F.try_divide("_pace", field).alias("pace_ratio")).select(
+        "*",
+        F.avg("pace_ratio").over(last_five).alias("form_ratio"),
+        F.count(F.lit(1)).over(last_five).alias("form_races_n"),
+    )
 
 
 def circuit_traffic_profile(features: DataFrame, schedule: DataFrame, circuits: DataFrame) -> DataFrame:
@@ -265,6 +292,10 @@ def season_pace_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return season_pace_ranking(_features(spark, tables_dir))
 
 
+def driver_form_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return driver_form_trend(_features(spark, tables_dir))
+
+
 def teammate_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return teammate_comparison(_features(spark, tables_dir))
 

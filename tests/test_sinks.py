@@ -8,9 +8,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.operators.schedule import merge_schedule, select_races
 from pitwall.plans import ingest, season
 from pitwall.sources.stored import read_table
-from pitwall.sources.tables import LAPS_SCHEMA, read_laps
+from pitwall.sources.tables import LAPS_SCHEMA, read_calendar_events, read_laps
 
 
 def _rows(spark, data):
@@ -26,37 +27,38 @@ def test_store_upsert_replaces_only_recomputed_races(spark, scratch):
         dict(series="S", year=2024, round=2, dataset="ergast", Driver="ann", valid_laps_n=25),
         dict(series="T", year=2024, round=2, dataset="fastf1", Driver="BBB", valid_laps_n=30),
     ]
-    season.upsert_race_rows(_rows(spark, first), _rows(spark, first), feeds, store)
+    season.upsert_race_rows(_rows(spark, first), _rows(spark, first), feeds, season.read_store(spark, store), store)
 
     def stored():
         rows = season.read_store(spark, store).collect()
         return {(r.series, r["round"], r.dataset, r.Driver): r.valid_laps_n for r in rows}
 
     rerun = _rows(spark, [dict(series="S", year=2024, round=2, dataset="fastf1", Driver="CCC", valid_laps_n=21)])
-    season.upsert_race_rows(rerun, rerun, ["fastf1"], store)
+    season.upsert_race_rows(rerun, rerun, ["fastf1"], season.read_store(spark, store), store)
     kept = {("S", 2, "ergast", "ann"): 25, ("T", 2, "fastf1", "BBB"): 30}
     assert stored() == {("S", 1, "fastf1", "AAA"): 10, ("S", 2, "fastf1", "CCC"): 21, **kept}
     # Both races of S are recomputed and no longer yield rows.
     both = _rows(spark, first[:2])
-    season.upsert_race_rows(both.limit(0), both, ["fastf1"], store)
+    season.upsert_race_rows(both.limit(0), both, ["fastf1"], season.read_store(spark, store), store)
     assert stored() == kept
 
 
-def test_finished_seasons_survive_a_later_failure(spark, sf001, scratch, monkeypatch):
+def test_finished_seasons_survive_a_failing_one(spark, sf001, scratch, monkeypatch):
     compute = season.season_rows
-    done = []
 
-    def fail_second(*args):
-        done.append(args[3])
-        if len(done) == 2:
+    def fail_2021(races, laps, timings, year, clean_gap_s):
+        if year == 2021:
             raise RuntimeError("lost cluster")
-        return compute(*args)
+        return compute(races, laps, timings, year, clean_gap_s)
 
-    monkeypatch.setattr(season, "season_rows", fail_second)
+    monkeypatch.setattr(season, "season_rows", fail_2021)
+    races = select_races(merge_schedule(read_calendar_events(spark, sf001)))
+    years = {r.year for r in races.select("year").distinct().collect()}
+    assert 2021 in years
     with pytest.raises(RuntimeError, match="lost cluster"):
         season.season_features(spark, sf001, output_dir=scratch)
-    years = season.read_store(spark, os.path.join(scratch, "store")).select("year").distinct().collect()
-    assert [r.year for r in years] == done[:1]
+    stored = season.read_store(spark, os.path.join(scratch, "store")).select("year").distinct().collect()
+    assert {r.year for r in stored} == years - {2021}
 
 
 def test_season_run_writes_yearly_and_combined_files(spark, sf001, scratch):
