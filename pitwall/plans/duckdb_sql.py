@@ -648,6 +648,30 @@ SELECT series, year, "Driver", count(*) AS races_n, count(*) FILTER (WHERE rk =
 FROM ranked GROUP BY series, year, "Driver\"""",
 )
 
+DRIVER_FORM_TREND_SQL = _with(
+    " " + _FEATURE_ROWS,
+    """, pace AS (
+  SELECT series, year, round, "Driver", avg(clean_air_lap_time_median_s) AS p FROM features
+  WHERE "Driver" IS NOT NULL AND clean_air_lap_time_median_s IS NOT NULL GROUP BY ALL
+), field AS (SELECT series, year, round, median(p) AS m FROM pace GROUP BY ALL),
+ratio AS (SELECT series, year, round, "Driver", p / m AS pace_ratio FROM pace JOIN field USING (series, year, round))
+SELECT *, avg(pace_ratio) OVER w AS form_ratio, count(*) OVER w AS form_races_n FROM ratio
+WINDOW w AS (PARTITION BY series, year, "Driver" ORDER BY round ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)""",
+)
+
+ON_TRACK_PASSES_SQL = (
+    "WITH latest AS (" + _LATEST_LAPS + """), cars AS (
+  SELECT * FROM latest WHERE session_type = 'R' AND driver IS NOT NULL AND lap_number IS NOT NULL AND position IS NOT NULL
+), steps AS (
+  SELECT n.*, p.position AS was, p.time_ms AS ms FROM cars n JOIN cars p
+  ON n.series = p.series AND n.year = p.year AND n.round = p.round AND n.driver = p.driver AND p.lap_number = n.lap_number - 1
+  WHERE coalesce(n.pit_in_time_ms, n.pit_out_time_ms, p.pit_in_time_ms, p.pit_out_time_ms) IS NULL
+)
+SELECT series, year, round, lap_number, a.driver AS passer, b.driver AS passed, (a.ms - b.ms) / 1000.0 AS gap_before_s,
+  coalesce(a.track_status = '1' AND b.track_status = '1', false) AS is_green
+FROM steps a JOIN steps b USING (series, year, round, lap_number) WHERE a.was > b.was AND a.position < b.position"""
+)
+
 TEAMMATE_COMPARISON_SQL = _with(
     " " + _FEATURE_ROWS,
     """, r AS (

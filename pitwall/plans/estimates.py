@@ -15,7 +15,7 @@ stays short however many iterations the fit needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import RACE
@@ -52,18 +52,19 @@ def sampled_clean_share_estimate(
     per_race = survivors.groupBy(*RACE, "team").agg(
         F.count(F.lit(1)).alias("_v"), F.count(F.when(F.col("is_clean_air"), 1)).alias("_c")
     )
-    # One row per sampled race and team, so the per-team window is small.
-    team = Window.partitionBy("team")
-    with_totals = (
-        per_race.withColumn("races_sampled", F.count(F.lit(1)).over(team))
-        .withColumn("laps_sampled", F.sum("_v").over(team))
-        .withColumn("clean_laps_sampled", F.sum("_c").over(team))
+    # The squared residuals of c - share * v follow from sums that combine before the shuffle.
+    v, c = F.col("_v").cast("double"), F.col("_c").cast("double")
+    totals = per_race.groupBy("team").agg(
+        F.count(F.lit(1)).alias("races_sampled"),
+        F.sum("_v").alias("laps_sampled"),
+        F.sum("_c").alias("clean_laps_sampled"),
+        F.sum(v * v).alias("_vv"),
+        F.sum(c * c).alias("_cc"),
+        F.sum(v * c).alias("_vc"),
     )
     share = F.col("clean_laps_sampled") / F.col("laps_sampled")
-    resid = (F.col("_c") - share * F.col("_v")) ** 2
-    out = with_totals.groupBy("team", "races_sampled", "laps_sampled", "clean_laps_sampled").agg(
-        F.sum(resid).alias("_ss")
-    ).withColumn("clean_share", share)
+    squares = F.col("_cc") - 2 * share * F.col("_vc") + share * share * F.col("_vv")
+    out = totals.select("*", share.alias("clean_share"), F.greatest(squares, F.lit(0.0)).alias("_ss"))
     m = F.col("races_sampled")
     mean_v = F.col("laps_sampled") / m
     se = F.when(m > 1, F.sqrt(F.col("_ss") / (m * (m - 1))) / mean_v)

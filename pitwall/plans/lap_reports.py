@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall import RACE
 from pitwall.functions.stats import median, quantile
+from pitwall.operators.dedupe import latest_lap_versions
 from pitwall.operators.gaps import with_gap_to_ahead, with_gap_to_any_car, with_gap_to_leader
 from pitwall.operators.validity import race_laps, with_validity
 from pitwall.plans.clean_air import (
@@ -372,6 +373,42 @@ def clean_air_streaks(laps: DataFrame) -> DataFrame:
     )
 
 
+def on_track_passes(laps: DataFrame) -> DataFrame:
+    """Every on-track pass between two cars, with the gap on the lap before it.
+
+    A car passes another when it was behind on the previous lap and is ahead now, with
+    neither in the pits on either lap.  Laps are taken in their latest version.  The cars of
+    one race lap are collected once, and only pairs that changed places are expanded.
+    """
+    placed = F.col("driver").isNotNull() & F.col("lap_number").isNotNull() & F.col("position").isNotNull()
+    on_track = F.col("pit_in_time_ms").isNull() & F.col("pit_out_time_ms").isNull()
+    before = Window.partitionBy(*RACE, "driver").orderBy("lap_number")
+    state = F.struct("lap_number", "position", "time_ms", on_track.alias("on_track"))
+    cars = (
+        latest_lap_versions(race_laps(laps))
+        .where(placed)
+        .withColumn("_was", F.lag(state).over(before))
+        .where((F.col("_was.lap_number") == F.col("lap_number") - 1) & F.col("_was.on_track") & on_track)
+    )
+    green = F.coalesce(F.col("track_status") == "1", F.lit(False))
+    car = F.struct(
+        "driver", "position", F.col("_was.position").alias("was"), F.col("_was.time_ms").alias("ms"), green.alias("green")
+    )
+    race_lap = cars.groupBy(*RACE, "lap_number").agg(F.collect_list(car).alias("_cars"))
+    passer = race_lap.select("*", F.explode("_cars").alias("a"))
+    overtaken = F.filter(
+        "_cars", lambda b: (F.col("a.was") > b["was"]) & (F.col("a.position") < b["position"])
+    )
+    return passer.select("*", F.explode(overtaken).alias("b")).select(
+        *RACE,
+        "lap_number",
+        F.col("a.driver").alias("passer"),
+        F.col("b.driver").alias("passed"),
+        ((F.col("a.ms") - F.col("b.ms")) / 1000.0).alias("gap_before_s"),
+        (F.col("a.green") & F.col("b.green")).alias("is_green"),
+    )
+
+
 # --------------------------------------------------------------- jobs
 
 
@@ -404,3 +441,4 @@ stint_degradation_slope_job = _job(stint_degradation_slope)
 driver_consistency_job = _job(driver_consistency)
 fastest_representative_lap_job = _job(fastest_representative_lap)
 clean_air_streaks_job = _job(clean_air_streaks)
+on_track_passes_job = _job(on_track_passes)
