@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pitwall.functions.durations import parse_lap_time_text
 from pitwall.plans import clean_air, lap_reports
 from pitwall.plans.clean_air import CleanAirSettings
+from pitwall.plans.lap_reports import on_track_passes
+from pitwall.plans.season_reports import driver_form_trend
 from pitwall.sources.tables import LAPS_SCHEMA
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
@@ -383,3 +385,26 @@ def test_exact_repeat_counts_but_is_not_clean(spark):
     assert out["M"].valid_laps_n == 7
     assert out["M"].clean_air_laps_n == 6
     assert out["L"].clean_air_laps_n == 6
+
+
+def test_on_track_passes(spark):
+    # cat gains two places on lap 2; ann and bob swap on lap 3, when bob comes out of the pits.
+    rows = [
+        lap("ann", 1, 1, 90000, 100000), lap("bob", 1, 2, 90000, 101000), lap("cat", 1, 3, 90000, 101500),
+        lap("cat", 2, 1, 90000, 190000), lap("ann", 2, 2, 90000, 191000),
+        lap("bob", 2, 3, 90000, 192000, track_status="4"),
+        lap("cat", 3, 1, 90000, 280000), lap("bob", 3, 2, 90000, 281000, pit_out_time_ms=270000),
+        lap("ann", 3, 3, 90000, 282000),
+    ]
+    got = on_track_passes(frame(spark, rows + rows[:2])).collect()
+    assert sorted((r.lap_number, r.passer, r.passed, r.gap_before_s, r.is_green) for r in got) == [
+        (2, "cat", "ann", 1.5, True), (2, "cat", "bob", 0.5, False),
+    ]
+
+
+def test_driver_form_covers_five_races_of_one_season(spark):
+    # ann is 10 % slower than the field's median in round 1 only; round 3 has no row for ann.
+    rows = [("S", 2024, n, d, m) for n in (1, 2, 4, 5, 6, 7) for d, m in (("ann", 110.0 if n == 1 else 100.0), ("bob", 100.0), ("cat", 90.0))]
+    df = spark.createDataFrame(rows + [("S", 2025, 1, "ann", 80.0)], "series string, year int, round int, Driver string, clean_air_lap_time_median_s double")
+    got = {(r.year, r["round"]): (round(r.form_ratio, 6), r.form_races_n) for r in driver_form_trend(df).where("Driver = 'ann'").collect()}
+    assert got == {(2024, 1): (1.1, 1), (2024, 2): (1.05, 2), (2024, 4): (1.033333, 3), (2024, 5): (1.025, 4), (2024, 6): (1.02, 5), (2024, 7): (1.0, 5), (2025, 1): (1.0, 1)}
