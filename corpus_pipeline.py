@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents and return the packed pieces."""
+    """Apply all stages to the stored documents and return the packed pieces with their token ids."""
     folder = run_dir(spark, "corpus_pipeline")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for number, (_, stage) in enumerate(STAGES):

@@ -19,7 +19,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,7 @@ SIMPLE_WORD = re.compile(f"[{LETTERS}0-9{SYMBOLS}]*")
 PRETOKEN = re.compile(f"[{LETTERS}]+|[0-9]|[{SYMBOLS}]+")
 LONGEST_WORD = 200
 REMEMBERED = 150_000
-ROWS_PER_BLOCK = 100_000
+ROWS_PER_BLOCK = 10_000
 
 
 class WordTokenizer:
@@ -250,13 +250,15 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[tuple
     return plan + [x for held in gaps.values() for x in held]
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, length_column: str = "length") -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, length_column: str = "length", carried: Sequence[str] = ()) -> DataFrame:
     """Add ``sequence_id bigint`` and ``offset bigint`` to pieces of 1 to ``capacity`` tokens.
 
     Pieces of a sequence follow each other without gaps from offset 0.  The
     input is read three times, so pass a stored table.  Equal rows are
     interchangeable and get a place each; an empty input gives an empty result.
     All other columns are kept, so none may be called like the two new ones.
+    Those in ``carried`` are not looked at to tell rows apart, which saves sorting by
+    wide values that follow from the other columns.
     """
     spark = pieces.sparkSession
     histogram = {r[0]: r[1] for r in pieces.groupBy(length_column).count().collect()}
@@ -278,7 +280,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_column: str = "length")
     blocks = spark.createDataFrame(
         [(n, -(-c // ROWS_PER_BLOCK)) for n, c in histogram.items()], "_length bigint, _blocks bigint"
     )
-    row = F.struct(*[F.col(c) for c in pieces.columns if not pieces.schema[c].dataType.simpleString().startswith("map")])
+    told_by = [c for c in pieces.columns if c not in carried and not pieces.schema[c].dataType.simpleString().startswith("map")]
+    row = F.struct(*[F.col(c) for c in told_by])
     # At most one row per possible length, so the broadcast is bounded.
     keyed = pieces.join(F.broadcast(blocks), F.col(length_column) == F.col("_length")).withColumn(
         "_block", F.pmod(F.xxhash64(row), F.col("_blocks"))
@@ -306,11 +309,12 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_column: str = "length")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, **columns: str) -> DataFrame:
-    """Tokenise, cut and pack documents: a row per piece with its sequence and offset.
+    """Tokenise, cut and pack documents: a row per piece with its token ids, sequence and offset.
 
-    Tokenising is the costly part, so its small result is written once to the
-    session's shared folder and read back for packing.
+    The ``ids`` of a sequence's pieces, in order of ``offset``, are the sequence.
+    Tokenising is the costly part, so its result is written once to the session's
+    shared folder and read back for packing.
     """
     path = f"{run_dir(docs.sparkSession, 'packing')}/pieces"
-    token_pieces(docs, tokenizer, capacity, end_id, **columns).write.parquet(path)
-    return pack(docs.sparkSession.read.parquet(path), capacity)
+    token_pieces(docs, tokenizer, capacity, end_id, with_ids=True, **columns).write.parquet(path)
+    return pack(docs.sparkSession.read.parquet(path), capacity, carried=["ids"])

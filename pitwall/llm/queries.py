@@ -41,8 +41,9 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents, tokenised and packed into sequences of at most 2048 tokens."""
-    return packing.pack_documents(documents(spark, tables_dir), vocabulary("word_bpe_49k.json").decode(), SEQUENCE_TOKENS)
+    """Where all documents' tokens lie in sequences of at most 2048, with checksums for the ids."""
+    packed = packing.pack_documents(documents(spark, tables_dir), vocabulary("word_bpe_49k.json").decode(), SEQUENCE_TOKENS)
+    return packed.drop("ids")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,4 +76,5 @@ def test_pipeline_packs_what_its_stages_keep(spark, data_root):
         assert docs.columns == columns and docs.count() > before / 2
     packed = pipeline.STAGES[-1][1](spark, docs, f"{data_root}/sf0.001")
     assert packed.where("piece = 0").count() == docs.count()
+    assert packed.where("size(ids) = length").count() == packed.count()
     assert all(stage(spark, docs.limit(0), f"{data_root}/sf0.001").count() == 0 for _, stage in pipeline.STAGES)
