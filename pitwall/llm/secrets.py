@@ -1,7 +1,8 @@
 """Finding credentials in documents, with a random forest against false positives.
 
-Every long run of key characters with a digit in it is a candidate.  Checksums,
-order numbers, identifiers and placeholders look the same, so a random forest judges
+Every long run of key characters is a candidate, and so is every value assigned to a
+name like ``password`` or ``token``, whatever its length and characters.  Long words, paths,
+checksums, order numbers and placeholders are found as well, so a random forest judges
 each candidate by its length and characters, how often its character transitions
 occur in ordinary words, how much of it the dictionary covers, where the document
 comes from and which words stand next to it.
@@ -23,6 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# A value in quotes, or up to white space without the punctuation that ends it.
+ASSIGNED = re.compile(
+    r"(?:passw(?:or)?d|passphrase|pwd|secret|token|credential|bearer|(?:api|access|private|auth)[_-]?key)[\w-]{0,40}[\"']?"
+    r"[ \t]{0,9}(?::=|=>|=|:)[ \t]{0,9}(?:(?:bearer|basic)[ \t]+)?"
+    r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"']+?)(?=[)\]}>.,;]{0,3}(?:[\s\"']|$)))",
+    re.IGNORECASE,
+)
 WORD = re.compile(r"[^\W\d_]+")
 # What is read on either side of a candidate for its neighbouring words.
 REACH = 60
@@ -50,7 +58,7 @@ class Detector:
         counts = Counter(value)
         kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.isalpha() else "s" for c in value]
         lower = value.lower()
-        known = [self.transitions.get(lower[i : i + 2], -12.0) for i in range(n - 1)]
+        known = [self.transitions.get(lower[i : i + 2], -12.0) for i in range(n - 1)] or [-12.0]
         covered = sum(len(w) for w in WORD.findall(lower) if len(w) > 3 and (w in self.dictionary or any(w[i : i + 4] in self.dictionary for i in range(len(w) - 3))))
         near = [w.lower() for w in WORD.findall(before)[-3:]]
         weights = [self.words.get(w, 0.0) for w in near]
@@ -164,17 +172,24 @@ def made_up_findings(docs: DataFrame, documents: int = EXAMPLE_DOCUMENTS, id_col
     harmless = ("sha", "commit", "checksum", "etag", "digest", "md5", "revision", "uuid", "order", "page", "session", "file", "build", "id")
     for _, words, path in sorted(tuple(r) for r in chosen.where("text is not null").select("id", middle, "path").collect()):
         before, after = words[:REACH], words[REACH:]
-        value = pick((text(hexa, 32, 40, 64), text(hexa, 40).upper(), "7" + text(key, 20, 32, 40, 60)))
-        mark, quote = pick((" = ", "=", ": ", " ")), pick(('"', '"', "'", ""))
+        value = pick((text(hexa, 32, 40, 64), text(hexa, 40).upper(), text(key, 20, 32, 40, 60), "AKIA" + text(key[:26] + "234567", 16), text(key + "!$%&*?@#.", 6, 8, 10, 12, 14)))
+        mark, quote = pick((" = ", "=", ": ") + (" ",) * (len(value) > 15)), pick(('"', '"', "'", ""))
         name = pick(names)
         out.append(((value, f"{before} {pick((name, name.upper()))}{mark}{quote}"[-REACH:], f"{quote} {after}", path), True))
-        kind = int(draw.integers(4))
+        near_words = WORD.findall(words) or ["none"]
+        kind = int(draw.integers(7))
         if kind == 0:  # a random value that is no credential
             near, value = f"{before} {pick(harmless)}{mark}{quote}", pick((text(hexa, 32, 40, 64), text(digits, 16, 20)))
         elif kind == 1:  # a number in running text
             near, value, quote = f"{before} ", text(digits, 16, 16, 18, 22), ""
         elif kind == 2:  # words joined with a number
             near, value = f"{before} {quote}", ("-".join(WORD.findall(words)[:4]) + "-" + text(digits, 2, 4)).rjust(16, "x")
+        elif kind == 4:  # long words, or words joined to a name or path
+            near, value, quote = f"{before} ", pick("-_/").join(near_words[: int(draw.integers(1, 7))]).rjust(16, pick("-_/")), ""
+        elif kind == 5:  # an ordinary word after the name of a credential
+            near, value = f"{before} {pick((name, name.capitalize()))}{pick((': ', ' = ', '='))}{quote}", pick((pick(near_words), pick(near_words).lower(), "none", "null", "true", "required", "****", "xxxxxx", "<" + name + ">", "${" + name.upper() + "}"))
+        elif kind == 6:  # a long name that a value is assigned to
+            near, value, quote = f"{before} ", "_".join([*near_words[:2], name]).rjust(16, "_"), pick((" = ", "=", ": "))
         else:  # a placeholder where a credential would stand
             near, value = f"{before} {name}{mark}{quote}", pick(("your_" + name + "_here_123", pick("x0*a".replace("*", "1")) * int(draw.integers(16, 40)), "example-" + name + "-000", "1234567890" * 2))
         out.append(((value, near[-REACH:], f"{quote} {after}", path), False))
@@ -184,8 +199,14 @@ def made_up_findings(docs: DataFrame, documents: int = EXAMPLE_DOCUMENTS, id_col
 def candidates(text: str | None, path: str | None) -> list[tuple[int, Finding]]:
     """Start and surroundings of every candidate in a whole text."""
     text = text or ""
-    found = (m for m in CANDIDATE.finditer(text) if any(c in "0123456789" for c in m.group()))
-    return [(m.start(), (m.group(), text[max(0, m.start() - REACH) : m.start()], text[m.end() : m.end() + REACH], path or "")) for m in found]
+    spans = [m.span(m.lastindex) for m in ASSIGNED.finditer(text)] if "=" in text or ":" in text else []
+    values, at = list(spans), 0
+    for m in CANDIDATE.finditer(text):
+        while at < len(values) and values[at][1] <= m.start():
+            at += 1
+        if at == len(values) or m.end() <= values[at][0]:  # else it is part of an assigned value
+            spans.append(m.span())
+    return [(a, (text[a:b], text[max(0, a - REACH) : a], text[b : b + REACH], path or "")) for a, b in sorted(spans)]
 
 
 def scan(docs: DataFrame, detector: Detector, id_column: str = "doc_id", text_column: str = "text", path_column: str | None = None) -> DataFrame:
