@@ -6,7 +6,8 @@ every further repetition of a pattern costs more than the one before, so
 documents repeat only where a source can't be filled otherwise.  Within a pattern
 the documents that get the last copy are drawn by a seeded hash.
 
-The driver holds one row per membership pattern, none per document.
+The driver holds one row per membership pattern, and the few documents that fill what
+is left open when a selection meets one that doesn't fit.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 # Ranges of the seeded draw that are summed to find where a selection ends.
 DRAWS, DRAW_BUCKETS = 1 << 62, 1 << 16
-# Documents added per pattern to fill what the selection leaves open.
-FILLING_ROUNDS = 4
+# Documents per pattern that are looked at together to fill what the selection leaves open.
+FILLING_ROWS = 10_000
 
 
 def weighted_targets(sizes: dict[Hashable, int], weights: dict[Hashable, float], share: float, most: float) -> dict[Hashable, float]:
@@ -96,10 +97,13 @@ def source_sizes(sized: DataFrame, sources: str = "sources", size: str = "size")
 
 @dataclass(frozen=True)
 class Mix:
-    """What a mix takes: per pattern the whole copies and the last draw that gets one more."""
+    """What a mix takes: per pattern the whole copies and the last draw that gets one more.
+
+    ``added`` has the pattern and draw of later documents that get one more as well.
+    """
 
     shares: list[tuple[str, int, int]]
-    added: list
+    added: list[tuple[str, int]]
     seed: int
 
 
@@ -112,8 +116,8 @@ def plan_mix(sized: DataFrame, targets: dict[Hashable, float], copies: int = 2,
     """Decide how often a mix takes each document, at most ``copies`` times.
 
     ``sized`` is a stored table ``id, size bigint, sources array<string>``; a null
-    source is a source like any other.  Whole documents are taken, and the words taken
-    from a pattern end up within one small document of its share.
+    source is a source like any other.  Whole documents are taken, until none of those
+    left in a pattern fits into what is open of its share.
     """
     spark = sized.sparkSession
     keyed = _keyed(sized, seed, "id", F.col("sources"))
@@ -138,21 +142,40 @@ def plan_mix(sized: DataFrame, targets: dict[Hashable, float], copies: int = 2,
     edges = {r[0]: r[1] for r in ends.select("_pattern", F.coalesce("edge", "before")).collect()}
     shares = [(p, whole, edges.get(p, -1)) for p, whole, _ in plan]
 
-    # The largest document that still fits fills what is left, a few times over.
-    open_ = held.join(F.broadcast(spark.createDataFrame([(p, e) for p, _, e in shares], "_pattern string, edge bigint")), "_pattern")
-    drawn = F.col("_draw") <= F.col("edge")
-    sums = open_.groupBy("_pattern").agg(F.first("rest") - F.coalesce(F.sum(F.when(drawn, F.col("size"))), F.lit(0)))
-    gaps, added = {r[0]: r[1] for r in sums.collect()}, []
-    for _ in range(FILLING_ROUNDS):
-        wide = [(p, g) for p, g in gaps.items() if g > 0]
-        if not wide:
+    # Documents that don't fit are skipped, and the selection goes on with those after them.
+    after = F.broadcast(spark.createDataFrame([(p, e) for p, _, e in shares], "_pattern string, edge bigint"))
+    drawn = F.when(F.col("_draw") <= F.col("edge"), F.col("size"))
+    sums = held.join(after, "_pattern").groupBy("_pattern").agg(F.first("rest") - F.coalesce(F.sum(drawn), F.lit(0)))
+    gaps = {r[0]: r[1] for r in sums.collect()}
+    return Mix(shares, _fill(held, gaps, {p: e for p, _, e in shares}), seed)
+
+
+def _fill(held: DataFrame, gaps: dict[str, int], edges: dict[str, int]) -> list[tuple[str, int]]:
+    """Pattern and draw of the documents after the edges that still fit, taken in order of their draws.
+
+    A skipped document never fits later, since gaps only shrink.  So each step goes on
+    where the one before ended, over a range of draws that holds about ``FILLING_ROWS``
+    documents small enough for the gap, until no such document is left.
+    """
+    gaps, edges, added = dict(gaps), dict(edges), []
+    while wide := [(p, g, edges[p]) for p, g in gaps.items() if g > 0]:
+        table = held.sparkSession.createDataFrame(wide, "_pattern string, gap bigint, after bigint")
+        left = held.join(F.broadcast(table), "_pattern").where(F.col("_draw") > F.col("after"))
+        small = left.where((F.col("size") > 0) & (F.col("size") <= F.col("gap")))
+        counts = {r[0]: r[1] for r in small.groupBy("_pattern").count().collect()}
+        gaps = {p: g for p, g, _ in wide if p in counts}
+        if not gaps:
             break
-        fits = open_.where(~drawn & (F.col("size") > 0)).join(F.broadcast(spark.createDataFrame(wide, "_pattern string, gap bigint")), "_pattern")
-        fits = fits.where((F.col("size") <= F.col("gap")) & ~F.col("id").isin(added))
-        largest = fits.groupBy("_pattern").agg(F.max(F.struct("size", "id")).alias("top")).collect()
-        gaps = {r["_pattern"]: gaps[r["_pattern"]] - r.top.size for r in largest}
-        added += [r.top.id for r in largest]
-    return Mix(shares, added, seed)
+        ends = {p: edges[p] + -(-(DRAWS - edges[p]) * FILLING_ROWS // max(FILLING_ROWS, counts[p])) for p in gaps}
+        upto = F.broadcast(held.sparkSession.createDataFrame(list(ends.items()), "_pattern string, upto bigint"))
+        # Rows that repeat an id share its draw, so they fit together or not at all.
+        near = left.join(upto, "_pattern").where(F.col("_draw") <= F.col("upto")).groupBy("_pattern", "_draw", "gap").agg(F.sum("size").alias("size"))
+        for r in sorted(near.where((F.col("size") > 0) & (F.col("size") <= F.col("gap"))).collect(), key=lambda r: r["_draw"]):
+            if r["size"] <= gaps[r["_pattern"]]:
+                gaps[r["_pattern"]] -= r["size"]
+                added.append((r["_pattern"], r["_draw"]))
+        edges |= ends
+    return added
 
 
 def with_copies(docs: DataFrame, mix: Mix, id_column: str = "doc_id", sources: Column | None = None) -> DataFrame:
@@ -163,8 +186,9 @@ def with_copies(docs: DataFrame, mix: Mix, id_column: str = "doc_id", sources: C
     """
     shares = docs.sparkSession.createDataFrame(mix.shares, "_pattern string, _whole int, _edge bigint")
     keyed = _keyed(docs, mix.seed, id_column, F.col("sources") if sources is None else sources)
-    once_more = (F.col("_draw") <= F.col("_edge")) | F.col(id_column).isin(mix.added)
-    taken = keyed.join(F.broadcast(shares), "_pattern").withColumn("_copies", F.col("_whole") + once_more.cast("int"))
+    added = docs.sparkSession.createDataFrame(mix.added, "_pattern string, _draw bigint").withColumn("_added", F.lit(True))
+    once_more = (F.col("_draw") <= F.col("_edge")) | F.col("_added").isNotNull()
+    taken = keyed.join(F.broadcast(shares), "_pattern").join(F.broadcast(added), ["_pattern", "_draw"], "left").withColumn("_copies", F.col("_whole") + once_more.cast("int"))
     return taken.select(*docs.columns, "_copies")
 
 

@@ -53,6 +53,18 @@ def test_mix_reaches_targets_of_overlapping_sources(spark):
     assert mixing.plan_mix(sized.limit(0), {}).shares == []
 
 
+@pytest.mark.parametrize("rows_at_once", [7, 10_000])
+def test_mix_goes_on_after_a_document_that_does_not_fit(spark, monkeypatch, rows_at_once):
+    monkeypatch.setattr(mixing, "FILLING_ROWS", rows_at_once)
+    rows = [(i, 300_000 if i == 0 else 300 if i < 60 else 20_000, ["a"]) for i in range(70)]
+    sized = spark.createDataFrame(rows, "id bigint, size bigint, sources array<string>").persist()
+    for seed in range(3):
+        plan = mixing.plan_mix(sized, {"a": 217_000.0}, copies=1, seed=seed)
+        out = mixing.with_copies(sized, plan, "id", F.col("sources")).toPandas()
+        left = 217_000 - (out["size"] * out._copies).sum()
+        assert len(out) == 70 and 0 <= left < out[out._copies == 0]["size"].min()
+
+
 def test_url_rules_equal_every_rule_tried(spark):
     rules = [("net", "/", "block"), ("b.net", "/en/", "allow"), ("a.b.net", "/", "block"), ("com", "/x", "block"), ("com", "/x/y", "allow"), (None, "/", "block")]
     urls = [f"http://{h}{p}" for h in ("net", "B.net", "a.b.net", "xb.net", "q.com", "com", "") for p in ("", "/", "/en/", "/en/1?x#y", "/x", "/x/yz", "#/x")]
