@@ -856,6 +856,48 @@ SPRINT_CLEAN_AIR_FEATURES_SQL = CLEAN_AIR_FEATURES_SQL.replace(
     "SELECT * FROM laps WHERE session_type = 'R'", "SELECT * FROM laps WHERE session_type = 'S'"
 )
 
-# The per-race store and the table rebuilt from the yearly files hold the season rows.
+# The per-race store holds the season rows.
 FEATURE_STORE_UPSERT_SQL = SEASON_FEATURES_SQL
-REBUILD_COMPARISON_SQL = SEASON_FEATURES_SQL
+
+# Stored result files by their own headers; one with a line of too many fields is skipped whole.
+_STORED = "nullif(v[list_position(h, '{0}')], '')"
+_STORED_COLUMNS = ",\n  ".join(
+    [
+        "series",
+        f"CASE WHEN list_contains(h, 'year') THEN {_STORED.format('year')}::INTEGER ELSE year END AS year",
+        f"{_STORED.format('event')} AS event",
+        f"{_STORED.format('round')}::DOUBLE::INTEGER AS round",
+        f"CASE WHEN list_contains(h, 'dataset') THEN {_STORED.format('dataset')} ELSE dataset END AS dataset",
+        *[f"{_STORED.format(c)} AS \"{c}\"" for c in ("Driver", "Team")],
+        *[f"{_STORED.format(c)}::DOUBLE::BIGINT AS {c}" for c in ("valid_laps_n", "clean_air_laps_n")],
+        *[
+            f"{_STORED.format(c)}::DOUBLE AS {c}"
+            for c in (
+                "lap_time_median_s",
+                "clean_air_lap_time_median_s",
+                "clean_air_lap_time_p25_s",
+                "clean_air_best5_median_s",
+                "clean_gap_s",
+                "lap_time_p25_s",
+                "best5_median_s",
+            )
+        ],
+        f"{_STORED.format('error')} AS error",
+    ]
+)
+REBUILD_COMPARISON_SQL = f"""
+WITH lines AS (
+  SELECT series, dataset, year, [x for x in string_split_regex(body, '[\\r\\n]+') if trim(x) <> ''] AS l
+  FROM result_files
+), split AS (
+  SELECT series, dataset, year,
+    [[CASE WHEN y LIKE '"%"' THEN replace(y[2:-2], '""', '"') ELSE y END
+      for y in regexp_extract_all(',' || x, ',("(?:[^"]|"")*"|[^,]*)', 1)] for x in l] AS f
+  FROM lines
+), rows_ AS (
+  SELECT series, dataset, year, f[1] AS h, unnest(f[2:]) AS v
+  FROM split WHERE list_max([len(x) for x in f]) = len(f[1])
+)
+SELECT {_STORED_COLUMNS}
+FROM rows_
+"""

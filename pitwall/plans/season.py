@@ -33,7 +33,7 @@ from pitwall.plans.text_feed import pace_features
 from pitwall.runtime import ensure_checkpoint_dir, run_dir, run_id
 from pitwall.sources.pages import flatten_pages
 from pitwall.sources.stored import read_table, replace_partitions
-from pitwall.sources.tables import read_calendar_events, read_lap_pages, read_laps
+from pitwall.sources.tables import read_calendar_events, read_lap_pages, read_laps, read_result_files
 
 NO_INPUT = "no_input"
 NULL_STINT_KEY = "null_stint_key"
@@ -367,6 +367,46 @@ def rebuild_comparison(spark: SparkSession, results_dir: str) -> DataFrame:
     return project_existing(stacked.select(*typed, *extra), [*COMBINED_COLUMNS, *extra])
 
 
+# A line of comma-separated text, whose quoted fields may hold line breaks, and a field after its comma.
+CSV_LINE = r'(?:[^"\r\n]++|"[^"]*+")++'
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
+
+
+def _csv_fields(line: F.Column) -> F.Column:
+    """Fields of a line of comma-separated text, without their quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1))
+    bare = lambda x: F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(fields, lambda x: F.when(x.startswith('"') & x.endswith('"') & (F.length(x) > 1), bare(x)).otherwise(x))
+
+
+def stored_result_rows(files: DataFrame) -> DataFrame:
+    """Rows of stored result files, each read by its own header, in the combined layout.
+
+    ``files`` has a file's text in ``body``, and its ``series``, ``dataset`` and ``year``,
+    which stand in for columns that its header lacks.  Files without rows are skipped.  So
+    are unreadable ones: those with an open quote, or with a line of more fields than the
+    header, whose values can't be told apart.  Missing last fields are NULL.
+    """
+    lines = F.filter(F.regexp_extract_all("body", F.lit(CSV_LINE), F.lit(0)), lambda x: F.trim(x) != "")
+    whole = files.where(F.regexp_count("body", F.lit('"')) % 2 == 0)
+    parsed = whole.select("series", "dataset", "year", F.transform(lines, _csv_fields).alias("lines"))
+    parsed = parsed.withColumn("header", F.transform(F.get("lines", F.lit(0)), F.trim))
+    readable = parsed.where(~F.exists("lines", lambda x: F.size(x) > F.size("header")))
+    rows = readable.select("*", F.explode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("fields"))
+
+    def column(field: T.StructField) -> F.Column:
+        at = F.array_position("header", field.name)
+        value = F.nullif(F.get("fields", (at - 1).cast("int")), F.lit(""))
+        if isinstance(field.dataType, (T.LongType, T.IntegerType)):
+            value = value.try_cast("double")  # counts may be stored as 30.0
+        value = value.try_cast(field.dataType)
+        if field.name in files.columns:
+            value = F.when(at > 0, value).otherwise(F.col(field.name))
+        return value.alias(field.name)
+
+    return rows.select(*[column(f) for f in COMBINED_SCHEMA.fields])
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -386,7 +426,5 @@ def feature_store_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rebuild_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the season job, then rebuild the combined table from its yearly CSV files."""
-    root = run_dir(spark, "rebuild_comparison")
-    season_features(spark, tables_dir, output_dir=root)
-    return ordered(rebuild_comparison(spark, f"{root}/yearly"))
+    """The combined table from the archive's stored result files, without recomputing."""
+    return ordered(stored_result_rows(read_result_files(spark, tables_dir)))

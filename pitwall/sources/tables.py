@@ -104,6 +104,17 @@ CIRCUITS_SCHEMA = T.StructType(
     ]
 )
 
+RESULT_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("series", T.StringType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("written_at", T.TimestampType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "laps": LAPS_SCHEMA,
     "lap_pages": LAP_PAGES_SCHEMA,
@@ -111,6 +122,7 @@ SCHEMAS = {
     "season_pages": SEASON_PAGES_SCHEMA,
     "entries": ENTRIES_SCHEMA,
     "circuits": CIRCUITS_SCHEMA,
+    "result_files": RESULT_FILES_SCHEMA,
 }
 
 
@@ -183,5 +195,9 @@ def read_entries(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "entries")
 
 
+def read_result_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "result_files")
+
+
 def read_circuits(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "circuits")

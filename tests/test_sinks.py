@@ -181,3 +181,24 @@ def test_rebuild_skips_an_undecodable_file(spark, scratch):
         bad.write(b"year,round\n\xff\xfe\x80,1\n")
     rows = season.rebuild_comparison(spark, scratch).collect()
     assert [(r.year, r.Driver, r.valid_laps_n, r.dataset) for r in rows] == [(2020, "AAA", 30, "fastf1")]
+
+
+def test_stored_result_files_are_read_by_their_own_headers(spark):
+    # Made-up files; some are deliberately broken.
+    bodies = [
+        'round,Driver,Team,valid_laps_n\r\n1,AAA,"Fox, ""The"" Team",30.0\r\n\r\n2,BBB\r\n',
+        "dataset,year,error,round\nergast,2019,timed out,3\n",
+        "round,Driver\n1,CCC\n2,DDD3,EEE\n",
+        'round,Driver\n1,"FFF\n',
+        "round,Driver\n", "\r\n", "", None,
+    ]
+    schema = "series string, dataset string, year int, body string"
+    files = spark.createDataFrame([("S", "fastf1", 2020, b) for b in bodies], schema)
+    out = season.stored_result_rows(files)
+    assert out.columns == season.COMBINED_COLUMNS
+    got = out.select("dataset", "year", "round", "Driver", "Team", "valid_laps_n", "error").collect()
+    assert sorted(map(tuple, got), key=lambda r: r[2]) == [
+        ("fastf1", 2020, 1, "AAA", 'Fox, "The" Team', 30, None),
+        ("fastf1", 2020, 2, "BBB", None, None, None),
+        ("ergast", 2019, 3, None, None, None, "timed out"),
+    ]
