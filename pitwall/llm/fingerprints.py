@@ -1,6 +1,7 @@
 """Document fingerprints that don't depend on the order of a text's passages.
 
-A text is cut after line breaks and longer sentences.  Every passage is hashed to a
+A text is cut after line breaks and longer sentences, and where these are rare, at places
+that the letters around them choose.  Every passage is hashed to a
 wide vector of bits, and the fingerprint is the sum of these vectors, each lane
 modulo a power of two.  So equal texts have equal fingerprints in any order of
 their passages, fingerprints of parts add up to that of the whole, and removing a
@@ -15,9 +16,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# After a line break, or a sentence of at least 24 characters; shorter ones, which many
-# texts share, stay with what follows.
-PASSAGE_END = r"(?<=\n)|(?<=[.!?])(?!\n)(?<=[^\n.!?]{24}.)"
+PASSAGE_ENDS = [
+    # After a line break, or a sentence of at least 24 characters; shorter ones, which many
+    # texts share, mostly stay with what follows: only some last letters end a passage.
+    r"(?<=\n)|(?<=[.!?])(?!\n)(?<=[^\n.!?]{24}.)|(?<=[a-eh-nA-EH-N][.!?])(?!\n)",
+    # Between some words, after 50 characters without a sentence mark.
+    r"(?<=[nt] )(?=[a-dA-D])(?<=[^\n.!?]{50}..)|(?<=[яςةה] )(?<=[^\n.!?]{50}..)",
+    # After the marks of scripts that are written without spaces.
+    r"(?<=[、。，！？])(?!\n)",
+    # Before a word that comes three times in a row, since no letters tell such places apart.
+    r"(?<= )(?=(\S{1,20}+ )\1\1)",
+]
+# One look at the last character rules out most places.
+PASSAGE_END = rf"(?<=[\n .!?、。，！？])(?:{'|'.join(PASSAGE_ENDS)})"
 HASHES = 3
 # Four lanes share a number: each counts to 2^14 and has a spare bit for the carry.
 LANE_BITS, LANES = 15, 4
