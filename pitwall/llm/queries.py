@@ -12,7 +12,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import mixing, packing, quality, secrets, sharding, simhash, token_counts, vector_search
+from pitwall.llm import (
+    jaccard_join,
+    mixing,
+    packing,
+    periodic_runs,
+    quality,
+    secrets,
+    sharding,
+    simhash,
+    token_alignment,
+    token_counts,
+    vector_search,
+)
 from pitwall.runtime import run_dir, table_path
 
 SEQUENCE_TOKENS = 2048
@@ -142,3 +154,35 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_detector(docs: DataFrame) -> secrets.Detector:
     """Learn from made-up findings between the corpus' own words."""
     return secrets.learn(secrets.made_up_findings(docs, path_column="source"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most periods, and checksums."""
+    found = periodic_runs.collapse_runs(docs)
+    zero = F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>")
+    # Runs come by start and period, so the first of equals stays.
+    more = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    best = F.aggregate("runs", zero, lambda best, run: F.when(more(best, run), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def aligned_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its links are."""
+    files = vocabulary("byte_bpe_50k.json").decode(), vocabulary("piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(documents(spark, tables_dir), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    rows = aligned.select(*[c for c in aligned.columns if c != "groups"], digest)
+    return token_alignment.with_link_counts(stored(rows, "aligned_vocabularies"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents grouped by links of at least 85% common 4-word shingles."""
+    return jaccard_join.similar_groups(documents(spark, tables_dir), shingle_words=4, percent=85)
