@@ -42,9 +42,13 @@ def fingerprint(text: Column) -> Column:
 
     A null or empty text has no passages and an all-zero fingerprint.
     """
+    def summed(passages: Column) -> Column:
+        lanes = [_lanes(passages, seed) for seed in range(HASHES)]
+        return F.concat(F.array(F.size(passages).cast("bigint") % COUNT), *lanes)
+
+    # A one-element array binds the passages to a name, so that the text is split once.
     passages = F.filter(F.split(F.coalesce(text, F.lit("")), PASSAGE_END), lambda p: p != "")
-    lanes = [_lanes(passages, seed) for seed in range(HASHES)]
-    return F.concat(F.array(F.size(passages).cast("bigint") % COUNT), *lanes)
+    return F.get(F.transform(F.array(passages), summed), F.lit(0))
 
 
 def _lanes(passages: Column, seed: int) -> Column:

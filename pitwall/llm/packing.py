@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.llm.batches import sliced
+from pitwall.llm.batches import TEXT_BYTES, sliced
 from pitwall.llm.pair_merges import PairMerges, ragged_take
 from pitwall.runtime import run_dir
 
@@ -142,7 +142,8 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(tokenizer)
-        for batch in sliced(batches, 1):
+        # Larger batches repeat more words; token lists take the room for them.
+        for batch in sliced(batches, 1, TEXT_BYTES if with_ids else 4 * TEXT_BYTES):
             flat, lengths = words.ids(batch.column(1))
             ends = np.cumsum(lengths)
             flat = np.insert(flat, ends, end_id).astype("<u4")
@@ -308,13 +309,16 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_column: str = "length",
     return ranked.mapInArrow(place, T.StructType([*pieces.schema, *added]))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, **columns: str) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = True, **columns: str
+) -> DataFrame:
     """Tokenise, cut and pack documents: a row per piece with its token ids, sequence and offset.
 
-    The ``ids`` of a sequence's pieces, in order of ``offset``, are the sequence.
+    The ``ids`` of a sequence's pieces, in order of ``offset``, are the sequence.  A plan of
+    the sequences with checksums needs no ids (``with_ids=False``), which shuffles far less.
     Tokenising is the costly part, so its result is written once to the session's
     shared folder and read back for packing.
     """
     path = f"{run_dir(docs.sparkSession, 'packing')}/pieces"
-    token_pieces(docs, tokenizer, capacity, end_id, with_ids=True, **columns).write.parquet(path)
+    token_pieces(docs, tokenizer, capacity, end_id, with_ids, **columns).write.parquet(path)
     return pack(docs.sparkSession.read.parquet(path), capacity, carried=["ids"])

@@ -54,8 +54,8 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where all documents' tokens lie in sequences of at most 2048, with checksums for the ids."""
-    packed = packing.pack_documents(documents(spark, tables_dir), vocabulary("word_bpe_49k.json").decode(), SEQUENCE_TOKENS)
-    return packed.drop("ids")
+    tokenizer = vocabulary("word_bpe_49k.json").decode()
+    return packing.pack_documents(documents(spark, tables_dir), tokenizer, SEQUENCE_TOKENS, with_ids=False)
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
