@@ -5,8 +5,10 @@ grows with their sizes.  So sets are joined within bands of similar size.  In a
 shingle is hashed to one of several segments.  A segment weighs 1 if sets must agree on it
 to meet there, and 2 if one shingle may differ: then its subset is indexed together with
 all subsets that lack one shingle.  If the weights add up to more than the differences
-that a link allows, linked sets meet in some segment.  How many segments weigh 2 is chosen
-per band from the number of its sets: it costs more keys, and fewer chance meetings.
+that a link allows, linked sets meet in some segment.  With some segments to spare, each
+set can leave out as many of its smallest subsets, where unrelated sets would meet.  How
+many segments weigh 2 or are spare is chosen per band from the number of its sets: both
+cost keys, and save chance meetings.
 
 Sets that meet under a key are gathered around the smallest id among them and compared in
 full there.  A set already reached by a link isn't compared again, and large gatherings
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
-from math import exp
+from math import ceil, exp, factorial
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,9 @@ SEED = np.uint64(0x9E3779B97F4A7C15)
 REMEMBERED = 1_000_000
 # Costs in the time that one key takes through the shuffle: handling a shingle of a set
 # that is looked at in full, and comparing one with another set.
-SHINGLE_COST, COMPARE_COST = 0.2, 0.001
+SHINGLE_COST, COMPARE_COST = 0.4, 0.001
+# Share of a text's shingles that is taken to occur in many texts.
+COMMON = 0.1
 # Shingles that one task compares with each other at a time.
 BLOCK_SHINGLES = 2_000_000
 
@@ -85,37 +89,55 @@ def most_differences(size_sum: int, percent: int) -> int:
     return (100 - percent) * size_sum // (100 + percent)
 
 
-def allocate(low: int, high: int, sets: int, percent: int) -> tuple[int, int] | None:
-    """Number of segments for sizes ``low`` to ``high - 1``, and how many of them weigh 2.
+def allocate(low: int, high: int, sets: int, percent: int) -> tuple[int, int, int] | None:
+    """Segments for sizes ``low`` to ``high - 1``: their number, how many weigh 2, how many are spare.
 
-    None if linked sets of such sizes are equal.  A segment without a shingle of its own
-    is where unrelated sets meet; shingles fall evenly, so their share follows from the
-    mean number per segment.
+    None if linked sets of such sizes are equal.  Unrelated sets meet where a segment holds
+    common shingles only, or none.  Shingles fall evenly, so the share of such segments
+    follows from the mean number per segment.
     """
     weight = most_differences(2 * (high - 1), percent) + 1
     if weight == 1:
         return None
-    size, best = (low + high - 1) / 2, (float("inf"), 1, 0)
-    for double in sorted({round(weight / 2 * share / 16) for share in range(17)} & set(range(weight // 2 + 1))):
-        count = weight - double
-        mean = size / count
-        cost = sets * (count + double * mean)
-        for segments, meets in ((count - double, exp(-mean)), (double, exp(-mean) * (1 + mean))):
-            met = sets * meets
-            cost += segments * met * (1 - exp(-met)) * size * (SHINGLE_COST + COMPARE_COST * met / 2)
-        best = min(best, (cost, count, double))
+
+    def share(mean: float, sizes: range, of_size) -> float:
+        return exp(-mean) * sum(mean**k / factorial(k) * of_size(k) for k in sizes)
+
+    size, best = (low + high - 1) / 2, (float("inf"), 1, 0, 0)
+    for double in sorted({round(weight / 2 * part / 16) for part in range(17)} & set(range(weight // 2 + 1))):
+        single = weight - 2 * double
+        for left_out in range(4 if single else 1):
+            # Enough to spare for the subsets of fewer than ``left_out`` shingles.
+            spare = ceil(single * 1.2 * share(size / (single + double), range(left_out), lambda k: 1))
+            count = single + double + spare
+            mean = size / count
+            exact = share(mean, range(left_out, 30), lambda k: COMMON**k)
+            near = share(mean, range(30), lambda k: COMMON**k + k * COMMON ** max(k - 1, 0) * (1 - COMMON))
+            cost = sets * (single + double * (1 + mean))
+            for segments, meets in ((single + spare, exact), (double, near)):
+                met = sets * meets
+                cost += segments * met * (1 - exp(-met)) * size * (SHINGLE_COST + COMPARE_COST * met / 2)
+            best = min(best, (cost, count, double, spare))
     return best[1:]
 
 
-def segment_keys(shingles: np.ndarray, band: int, count: int, double: int) -> np.ndarray:
-    """Keys of a set's segments in a band; the first ``double`` segments weigh 2."""
+def segment_keys(shingles: np.ndarray, band: int, count: int, double: int, spare: int) -> np.ndarray:
+    """Keys of a set in a band of ``count`` segments, of which the first ``double`` weigh 2.
+
+    Of the others, the ``spare`` ones with the fewest shingles are left out.  Two sets that
+    agree on more of these than are spare still share a key: both keep the largest subset
+    they agree on.
+    """
     seed = np.arange(band + 1, band + 2, dtype=np.uint64) * SEED
     segment = (mixed(shingles ^ seed) % np.uint64(count)).astype(np.int64)
     # A segment's subset is known by the sum of its hashes, so one less is a subtraction.
     sums = mixed(np.arange(count, dtype=np.uint64) + seed)
     np.add.at(sums, segment, shingles)
     near = segment < double
-    return np.concatenate([sums, sums[segment[near]] - shingles[near]]) if double else sums
+    single = sums[double:]
+    if spare:
+        single = single[np.lexsort((single, np.bincount(segment, minlength=count)[double:]))[spare:]]
+    return np.concatenate([sums[:double], single, sums[segment[near]] - shingles[near]])
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -158,7 +180,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(digests, f"id {kind}, n_shingles bigint, band int, digest binary")
 
 
-def _keys(docs: DataFrame, words: int, percent: int, plans: dict[int, tuple[int, int]]) -> DataFrame:
+def _keys(docs: DataFrame, words: int, percent: int, plans: dict[int, tuple[int, int, int]]) -> DataFrame:
     """``id, band, key``: where every set meets others; of equal sets in a partition one does."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -62,20 +62,21 @@ def test_empty_table(spark):
     assert jaccard_join.similar_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
-def test_segments_of_weight_two_are_chosen_for_many_sets():
+def test_more_sets_take_more_selective_keys():
     few, many = (jaccard_join.allocate(256, 384, n, 85) for n in (100, 10**10))
-    assert few[1] < many[1]
-    for count, double in (few, many):
-        assert count + double == jaccard_join.most_differences(2 * 383, 85) + 1
+    assert sum(few[1:]) < sum(many[1:])
+    for count, double, spare in (few, many):
+        assert count + double - spare == jaccard_join.most_differences(2 * 383, 85) + 1
 
 
 def test_sets_within_the_differences_share_a_key():
     random.seed(3)
-    for _ in range(200):
-        whole = np.array(random.sample(range(1 << 40), 120), np.uint64)
-        count = random.randint(5, 9)
-        double = 10 - count
-        # 9 differences are one less than the weights' sum.
+    for _ in range(400):
+        whole = np.array(random.sample(range(1 << 40), random.choice([20, 120])), np.uint64)
+        double = random.randint(0, 5)
+        spare = random.randint(0, 4) if double < 5 else 0
+        # 9 differences are one less than the weights of all but the spare segments.
+        count = 10 - double + spare
         a, b = whole[:-4], np.delete(whole, range(5))
         assert len(np.setxor1d(a, b)) == 9
-        assert len(np.intersect1d(*[jaccard_join.segment_keys(x, 3, count, double) for x in (a, b)]))
+        assert len(np.intersect1d(*[jaccard_join.segment_keys(x, 3, count, double, spare) for x in (a, b)]))
