@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.batches import sliced
+from pitwall.llm.batches import TEXT_BYTES, sliced
 from pitwall.llm.pair_merges import ragged_take
 from pitwall.runtime import run_dir
 
@@ -33,8 +33,10 @@ SPACE = "▁"
 # How byte-level vocabularies of this family cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 200_000
-# A pair of ids is stored as the A id times this, plus the B id.
-PAIR = 1 << 24
+# A pair of ids is stored as the A id times this, plus the B id; no vocabulary is larger.
+PAIR = 1 << 20
+# Texts aligned at a time take about a hundred times their bytes.
+SLICE_BYTES = 1 << 20
 
 
 def byte_level_tokens(definition: str) -> dict[bytes, int]:
@@ -80,6 +82,8 @@ class Aligner:
             spelled[i] = token
         self.a = Vocabulary(spelled)
         pieces = [(i, sp.id_to_piece(i)) for i in range(sp.vocab_size())]
+        if max(len(spelled), sp.vocab_size()) > PAIR:
+            raise ValueError(f"vocabularies of more than {PAIR} tokens are not supported")
         self.b = Vocabulary([bytes([int(p[3:-1], 16)]) if sp.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in pieces])
         self._forget()
 
@@ -102,27 +106,32 @@ class Aligner:
                 if end_b < end_a:
                     end_b += sizes_b[b[j]]
                     j += 1
+            if i - first_a == j - first_b == 1:
+                notes.append(f"{a[first_a]}|{b[first_b]}")
+                self.pairs.append(a[first_a] * PAIR + b[first_b])
+                self.times.append(1)
+                continue
             own_a, own_b = a[first_a:i], b[first_b:j]
             notes.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            if len(own_a) == len(own_b) == 1:
-                self.pairs.append(own_a[0] * PAIR + own_b[0])
-                self.times.append(1)
+            if len(own_a) * len(own_b) < 100:
+                self.pairs.extend([x * PAIR + y for x in own_a for y in own_b])
+                self.times.extend([1] * (len(own_a) * len(own_b)))
                 continue
             counts = Counter(own_b)
             for x, n in Counter(own_a).items():
-                self.pairs.extend(x * PAIR + y for y in counts)
-                self.times.extend(n * m for m in counts.values())
+                self.pairs.extend([x * PAIR + y for y in counts])
+                self.times.extend([n * m for m in counts.values()])
         self.notation.append(";".join(notes))
         self.groups.append(len(notes))
         self.links.append(len(self.pairs) - before)
         return len(self.groups) - 1
 
-    def spelled_right(self, whole: list[bytes], ids: list[list[int]], side: Vocabulary) -> list[bool]:
-        """Whether each text's tokens, put together, are the text."""
+    def flat(self, whole: list[bytes], ids: list[list[int]], side: Vocabulary) -> tuple[np.ndarray, list[bool]]:
+        """All tokens one after the other, and whether each text's tokens, put together, are the text."""
         flat = np.fromiter(chain.from_iterable(ids), np.int64)
         spelled = ragged_take(side.bytes, side.sizes, flat).tobytes()
         ends = np.append(0, np.cumsum(side.sizes[flat]))[np.cumsum([0, *map(len, ids)])].tolist()
-        return [spelled[p:q] == text for p, q, text in zip(ends, ends[1:], whole)]
+        return flat, [spelled[p:q] == text for p, q, text in zip(ends, ends[1:], whole)]
 
     def align(self, texts: list[str]) -> tuple[list[int], list[np.ndarray], list[str], tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Align the texts that both sides spell right.
@@ -134,14 +143,15 @@ class Aligner:
         whole = [b" " + texts[i].encode("utf-8", "surrogatepass") for i in rows]
         a = [self.byte_bpe.encode_ordinary(" " + texts[i]) for i in rows]
         b = self.piece_bpe.encode([texts[i] for i in rows], num_threads=1)
-        right = [x and y for x, y in zip(self.spelled_right(whole, a, self.a), self.spelled_right(whole, b, self.b))]
-        rows, a, b = ([x for x, ok in zip(side, right) if ok] for side in (rows, a, b))
+        flat, right = zip(self.flat(whole, a, self.a), self.flat(whole, b, self.b))
+        if not all(map(all, right)):
+            rows, a, b = ([x for x, *ok in zip(side, *right) if all(ok)] for side in (rows, a, b))
+            flat = [np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b)]
         none = np.empty(0, np.int64)
         if not rows:
             return [], [none] * 4, [], (none, none, none)
         if len(self.known) > REMEMBERED:
             self._forget()
-        flat = [np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b)]
         starts = [np.cumsum(of.sizes[ids]) - of.sizes[ids] for of, ids in zip((self.a, self.b), flat)]
         anchor = np.ones(int(starts[0][-1]) + self.a.size[flat[0][-1]], np.int8)
         for of, ids, start in zip((self.a, self.b), flat, starts):
@@ -164,10 +174,11 @@ class Aligner:
         groups, links, pairs, times = (np.array(x, np.int64) for x in (self.groups, self.links, self.pairs, self.times))
         pairs, times = ragged_take(pairs, links, numbers), ragged_take(times, links, numbers)
         text = np.repeat(np.repeat(np.arange(len(rows)), np.diff(first)), links[numbers])
-        order = np.lexsort((pairs, text))
-        text, pairs, times = text[order], pairs[order], times[order]
-        new = np.flatnonzero(np.append(True, (np.diff(pairs) != 0) | (np.diff(text) != 0)))
-        text, pairs, times = text[new], pairs[new], np.add.reduceat(times, new)
+        both = text * PAIR**2 + pairs
+        order = np.argsort(both)
+        both = both[order]
+        new = np.flatnonzero(np.append(True, np.diff(both) != 0))
+        text, pairs, times = both[new] // PAIR**2, both[new] % PAIR**2, np.add.reduceat(times[order], new)
         counts = [np.array([len(x) for x in side]) for side in (a, b)]
         counts += [np.add.reduceat(groups[numbers], first[:-1]), np.bincount(text, times, len(rows)).astype(np.int64)]
         written = list(map(self.notation.__getitem__, numbers.tolist()))
@@ -193,8 +204,8 @@ def align_tokens(
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(byte_bpe, piece_bpe)
-        chunk = TaskContext.get().partitionId() << 32
-        for batch in sliced(batches, 1):
+        chunk, held = TaskContext.get().partitionId() << 32, 0
+        for batch in sliced(batches, 1, SLICE_BYTES):
             at, found, notes, (text, pairs, times) = aligner.align(batch.column(1).to_pylist())
             columns = np.zeros((4, len(batch)), np.int64)
             columns[:, at] = found
@@ -205,7 +216,8 @@ def align_tokens(
             numbered = pa.array(np.full(len(batch), chunk))
             columns = [batch.column(0), *map(pa.array, columns), pa.array(written, pa.string()), *links, numbered]
             yield pa.RecordBatch.from_arrays(columns, ["id", *counts, "groups", "pairs", "times", "chunk"])
-            chunk += 1
+            held += 1
+            chunk += held % (TEXT_BYTES // SLICE_BYTES) == 0
 
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, {', '.join(f'{c} bigint' for c in counts)}, groups string, pairs array<bigint>, times array<bigint>, chunk bigint"
