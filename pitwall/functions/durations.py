@@ -51,7 +51,8 @@ def parse_lap_time_text(text: Column | str) -> Column:
     p0, p1, p2 = (F.get(parts, i) for i in range(3))
 
     def whole(p: Column) -> Column:
-        return F.when(p.rlike(_SIGNED_INT), p.try_cast("bigint"))
+        # As a double, since the product of a very long number doesn't fit an integer.
+        return F.when(p.rlike(_SIGNED_INT), p.try_cast("bigint")).cast("double")
 
     def decimal(p: Column) -> Column:
         return F.when(p.rlike(_PLAIN_DECIMAL), p.try_cast("double"))

@@ -1,14 +1,14 @@
 """The season run: choose races, compute both feeds, report failing races, write results.
 
-One plan covers every selected race of every season.  A race that cannot be
-computed is detected as data (no input, undefined stint grouping, malformed
-positions) and reported as an error row, so one bad race never fails the run.
+A race that cannot be computed is detected as data (no input, undefined stint
+grouping, malformed positions) and reported as an error row, so one bad race never
+fails the run.  :func:`refresh_season_results` computes only what stored results lack.
 
 Sinks:
 
 * a store partitioned by feed, year and round, in which a run replaces exactly
-  the races that it recomputes.  Seasons are committed one after the other, so
-  finished ones survive a crash;
+  the races that it recomputes.  Races are committed a few rounds at a time, in order of
+  the calendar, so finished ones survive a crash;
 * one CSV per feed and year (with header), exported from the store and
   replaced on rerun;
 * one combined CSV across feeds and years, ordered by year, feed (rich feed
@@ -31,8 +31,8 @@ from pitwall.operators.validity import race_laps, valid_lap
 from pitwall.plans.clean_air import DEFAULTS, clean_air_features
 from pitwall.plans.text_feed import pace_features
 from pitwall.runtime import ensure_checkpoint_dir, run_dir, run_id
+from pitwall.sources import committed
 from pitwall.sources.pages import flatten_pages
-from pitwall.sources.stored import read_table, replace_partitions
 from pitwall.sources.tables import read_calendar_events, read_lap_pages, read_laps, read_result_files
 
 NO_INPUT = "no_input"
@@ -40,8 +40,10 @@ NULL_STINT_KEY = "null_stint_key"
 MALFORMED_INPUT = "malformed_input"
 
 STORE_PARTITIONS = ["dataset", "year", "round"]
-# Seasons computed side by side, so that the last tasks of one don't leave the cluster idle.
-SEASONS_AT_ONCE = 6
+RESULT_KEY = [*RACE, "dataset"]
+# A run saves its races in so many steps, of which a few are computed side by side, so that
+# the last tasks of one don't leave the cluster idle.
+COMMITS, COMMITS_AT_ONCE = 8, 4
 
 COMBINED_SCHEMA = T.StructType(
     [
@@ -81,99 +83,98 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def race_error_rows(
-    races: DataFrame, laps: DataFrame, timings: DataFrame | None
-) -> DataFrame:
-    """One error row per selected race and feed that cannot be computed.
+def _error_rows(races: DataFrame, status: DataFrame, feed: str, error: str) -> DataFrame:
+    """``status`` has one row per race with input: whether it is ``bad``."""
+    found = F.when(F.col("bad").isNull(), NO_INPUT).when(F.col("bad"), error)
+    rows = races.join(status, list(RACE), "left").withColumn("error", found).where("error IS NOT NULL")
+    return rows.select("series", "year", F.col("race_name").alias("event"), "round", F.lit(feed).alias("dataset"), "error")
 
-    Rich feed: ``no_input`` without race laps, else ``null_stint_key`` when a
-    valid lap has a NULL stint, driver or lap number.  Text feed (when
-    ``timings`` is given): ``no_input`` without timings, else ``malformed_input``
-    when a position is malformed.  Each feed is reduced to one status row per
-    race before it meets the race list.
-    """
-    key = list(RACE)
+
+def rich_error_rows(races: DataFrame, laps: DataFrame) -> DataFrame:
+    """``no_input`` without race laps, else ``null_stint_key`` when a valid lap has a NULL stint, driver or number."""
     rl = race_laps(laps)
     null_key = F.col("stint").isNull() | F.col("driver").isNull() | F.col("lap_number").isNull()
-    rich = rl.groupBy(*key).agg(F.bool_or(valid_lap(rl) & null_key).alias("_bad"))
-    rich_err = (
-        races.join(rich, key, "left")
-        .select(
-            *key,
-            F.col("race_name").alias("event"),
-            F.lit(RICH_FEED).alias("dataset"),
-            F.when(F.col("_bad").isNull(), NO_INPUT).when(F.col("_bad"), NULL_STINT_KEY).alias("error"),
-        )
-        .where(F.col("error").isNotNull())
-    )
-    out = rich_err
-    if timings is not None:
-        text = timings.groupBy(*key).agg(F.bool_or("position_malformed").alias("_bad"))
-        text_err = (
-            races.join(text, key, "left")
-            .select(
-                *key,
-                F.col("race_name").alias("event"),
-                F.lit(TEXT_FEED).alias("dataset"),
-                F.when(F.col("_bad").isNull(), NO_INPUT).when(F.col("_bad"), MALFORMED_INPUT).alias("error"),
-            )
-            .where(F.col("error").isNotNull())
-        )
-        out = out.unionByName(text_err)
-    return out.select("series", "year", "event", "round", "dataset", "error")
-
-
-def season_rows(
-    races: DataFrame,
-    laps: DataFrame,
-    timings: DataFrame | None,
-    year: int,
-    clean_gap_s: float = DEFAULTS.clean_gap_s,
-) -> DataFrame:
-    """Feature and error rows of the selected races of one year, in the combined layout.
-
-    ``races`` are rows of :func:`pitwall.operators.schedule.select_races`.
-    ``timings`` are the flattened text-feed timings (see
-    :func:`pitwall.sources.pages.flatten_pages`), or None to skip that feed.
-    Lap records and timings are restricted to the selected races before any
-    window runs (a semi-join against the race list, which the adaptive planner
-    broadcasts when small), so unselected races cost only their scan.
+    status = rl.groupBy(*RACE).agg(F.bool_or(valid_lap(rl) & null_key).alias("bad"))
+    return _error_rows(races, status, RICH_FEED, NULL_STINT_KEY)
+
+
+def text_error_rows(races: DataFrame, timings: DataFrame) -> DataFrame:
+    """``no_input`` without timings, else ``malformed_input`` when a position is malformed."""
+    status = timings.groupBy(*RACE).agg(F.bool_or("position_malformed").alias("bad"))
+    return _error_rows(races, status, TEXT_FEED, MALFORMED_INPUT)
+
+
+def race_error_rows(races: DataFrame, laps: DataFrame, timings: DataFrame) -> DataFrame:
+    """One error row per selected race and feed that cannot be computed.
+
+    Each feed is reduced to one status row per race before it meets the race list.
     """
-    key = list(RACE)
-    in_year = F.col("year") == year
-    races = races.where(in_year)
-    race_keys = races.select(*key).distinct()
-    chosen_laps = laps.where(in_year).join(race_keys, key, "left_semi")
-    settings = DEFAULTS.with_gap(clean_gap_s)
-    rich = clean_air_features(chosen_laps, settings, RICH_FEED)
-    parts = [rich.join(races, key).withColumnRenamed("race_name", "event")]
-    chosen_timings = None
-    if timings is not None:
-        chosen_timings = timings.where(in_year).join(race_keys, key, "left_semi")
-        pace = pace_features(chosen_timings, TEXT_FEED)
-        parts.append(pace.join(races, key).withColumnRenamed("race_name", "event"))
-    parts.append(race_error_rows(races, chosen_laps, chosen_timings))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [conform(p) for p in parts])
-
-
-def upsert_race_rows(
-    rows: DataFrame, races: DataFrame, feeds: Sequence[str], stored: DataFrame, store: str
-) -> None:
-    """Replace the rows of ``races`` in ``feeds`` by ``rows``, given the rows ``stored`` so far.
-
-    A race without rows loses its old ones.  Other races of the same partitions are
-    carried over: Spark replaces partitions only after all rows are written, so they can
-    be read by the same job.
+    return rich_error_rows(races, laps).unionByName(text_error_rows(races, timings))
+
+
+def result_rows(due: DataFrame, laps: DataFrame, timings: DataFrame, clean_gap_s: float = DEFAULTS.clean_gap_s) -> DataFrame:
+    """Feature and error rows of the races and feeds in ``due``, in the combined layout.
+
+    ``due`` holds rows of :func:`pitwall.operators.schedule.select_races`, each with a
+    ``dataset``.  ``laps`` and ``timings`` (see :func:`pitwall.sources.pages.flatten_pages`)
+    are those of the races due in that feed.
     """
-    feed = F.explode(F.array(*[F.lit(f) for f in feeds])).alias("dataset")
-    done = races.select(*RACE).distinct().select(*RACE, feed)
-    touched = done.select(*STORE_PARTITIONS).distinct()
-    others = stored.join(touched, STORE_PARTITIONS, "left_semi").join(done, [*RACE, "dataset"], "left_anti")
-    replace_partitions(others.unionByName(rows), touched, store, STORE_PARTITIONS)
+    rich, text = (due.where(F.col("dataset") == feed).drop("dataset") for feed in (RICH_FEED, TEXT_FEED))
+    features = clean_air_features(laps, DEFAULTS.with_gap(clean_gap_s), RICH_FEED)
+    parts = [
+        features.join(rich, list(RACE)).withColumnRenamed("race_name", "event"),
+        rich_error_rows(rich, laps),
+        pace_features(timings, TEXT_FEED).join(text, list(RACE)).withColumnRenamed("race_name", "event"),
+        text_error_rows(text, timings),
+    ]
+    return reduce(DataFrame.unionByName, [conform(p) for p in parts])
+
+
+def upsert_race_rows(rows: DataFrame, done: DataFrame, store: str) -> None:
+    """Make ``rows`` the only stored ones of the races and feeds in ``done``; all others stay."""
+    committed.commit(rows, done, store, RESULT_KEY, STORE_PARTITIONS)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    return read_table(spark, store, COMBINED_SCHEMA)
+    return committed.read_committed(spark, store, COMBINED_SCHEMA, RESULT_KEY)
+
+
+def commit_results(spark: SparkSession, tables_dir: str, due: DataFrame, store: str, clean_gap_s: float) -> None:
+    """Compute the races and feeds in ``due`` and save them in ``store``, a few rounds at a time.
+
+    Their laps and timings are sorted by commit first, so each commit reads its own input
+    only.  A commit that fails doesn't undo the others.
+    """
+    ensure_checkpoint_dir(spark)
+    # Rounds are bounded by the calendar, however many series run.
+    rounds = due.groupBy("year", "round").count().orderBy("year", "round").collect()
+    total, before, numbers = sum(r[2] for r in rounds), 0, []
+    for year, round_, n in rounds:
+        numbers.append((year, round_, before * COMMITS // total))
+        before += n
+    if not numbers:
+        return
+    numbered = spark.createDataFrame(numbers, "year int, round int, step int")
+    due = due.join(F.broadcast(numbered), ["year", "round"]).checkpoint()
+    work, in_years = run_dir(spark, "season_input"), F.col("year").between(numbers[0][0], numbers[-1][0])
+
+    def sort_in(rows: DataFrame, feed: str, name: str) -> DataFrame:
+        races = due.where(F.col("dataset") == feed).select(*RACE, "step").distinct()
+        rows.join(races, list(RACE)).hint("rebalance", "step").write.partitionBy("step").parquet(f"{work}/{name}")
+        schema = T.StructType([*rows.schema.fields, T.StructField("step", T.IntegerType())])
+        return spark.read.schema(schema).parquet(f"{work}/{name}")
+
+    laps = sort_in(race_laps(read_laps(spark, tables_dir)).where(in_years), RICH_FEED, "laps")
+    texts = due.where(F.col("dataset") == TEXT_FEED).select(*RACE).distinct()
+    pages = read_lap_pages(spark, tables_dir).where(in_years).join(texts, list(RACE), "left_semi")
+    timings = sort_in(flatten_pages(pages), TEXT_FEED, "timings")
+
+    def save(step: int) -> None:
+        own = [table.where(F.col("step") == step).drop("step") for table in (due, laps, timings)]
+        upsert_race_rows(result_rows(*own, clean_gap_s), own[0], store)
+
+    with ThreadPoolExecutor(COMMITS_AT_ONCE) as pool:
+        list(pool.map(save, sorted({n[2] for n in numbers})))
 
 
 def ordered(df: DataFrame) -> DataFrame:
@@ -214,44 +215,28 @@ def write_combined_csv(rows: DataFrame, folder: str) -> str:
     return path
 
 
-def update_store(
+def selected_results(
     spark: SparkSession,
     tables_dir: str,
-    root: str,
     first_year: int = S.DEFAULT_FIRST_YEAR,
     last_year: int = S.DEFAULT_LAST_YEAR,
     rounds: Sequence[int] | None = None,
-    clean_gap_s: float = DEFAULTS.clean_gap_s,
     skip_text_feed: bool = False,
 ) -> DataFrame:
-    """Compute the selected races season by season into ``<root>/store``; returns all its rows.
+    """The selected races, once for every feed that is to be computed (``dataset``)."""
+    races = S.select_races(S.merge_schedule(read_calendar_events(spark, tables_dir)), first_year, last_year, rounds)
+    feeds = [RICH_FEED] if skip_text_feed else [RICH_FEED, TEXT_FEED]
+    return races.select("*", F.explode(F.array(*map(F.lit, feeds))).alias("dataset"))
+
+
+def update_store(
+    spark: SparkSession, tables_dir: str, root: str, clean_gap_s: float = DEFAULTS.clean_gap_s, **selection
+) -> DataFrame:
+    """Compute the selected races into ``<root>/store``; returns all its rows.
 
-    Pages are parsed once into ``<root>/timings``, which both the pace features and the
-    error checks read.  A season is committed as soon as it is computed; a few seasons
-    run side by side, and one that fails doesn't undo the others.
+    ``selection`` are the options of :func:`selected_results`.
     """
-    ensure_checkpoint_dir(spark)
-    calendar = S.merge_schedule(read_calendar_events(spark, tables_dir))
-    races = S.select_races(calendar, first_year, last_year, rounds).checkpoint()
-    laps = read_laps(spark, tables_dir)
-    timings, feeds = None, [RICH_FEED]
-    if not skip_text_feed:
-        pages = read_lap_pages(spark, tables_dir).where(F.col("year").between(first_year, last_year))
-        flat = flatten_pages(pages)
-        replace_partitions(flat, pages, f"{root}/timings", ["series", "year"])
-        timings = read_table(spark, f"{root}/timings", flat.schema)
-        feeds.append(TEXT_FEED)
-    # Listed before any season is replaced; each season reads only its own partitions.
-    stored = read_store(spark, f"{root}/store")
-
-    def commit(year: int) -> None:
-        in_year = F.col("year") == year
-        rows = season_rows(races, laps, timings, year, clean_gap_s)
-        upsert_race_rows(rows, races.where(in_year), feeds, stored.where(in_year), f"{root}/store")
-
-    years = [row.year for row in races.select("year").distinct().orderBy("year").collect()]
-    with ThreadPoolExecutor(SEASONS_AT_ONCE) as pool:
-        list(pool.map(commit, years))
+    commit_results(spark, tables_dir, selected_results(spark, tables_dir, **selection), f"{root}/store", clean_gap_s)
     return read_store(spark, f"{root}/store")
 
 
@@ -267,16 +252,14 @@ def season_features(
 ) -> DataFrame:
     """Full season run; returns the combined result in combined order.
 
-    Results go below ``output_dir`` (a new run folder by default): ``timings``
-    (flattened text feed, by series and year), ``store`` (see :func:`update_store`),
-    ``yearly`` (CSV per feed and year) and ``combined/<run>`` (CSV).  Rerunning into the
-    same folder replaces the races, feeds and years it recomputes and adds a
-    new combined result next to the earlier ones.
+    Results go below ``output_dir`` (a new run folder by default): ``store`` (see
+    :func:`update_store`), ``yearly`` (CSV per feed and year) and ``combined/<run>`` (CSV).
+    Rerunning into the same folder replaces the races, feeds and years it recomputes and
+    adds a new combined result next to the earlier ones.
     """
     root = output_dir or run_dir(spark, "season_features")
-    stored = update_store(
-        spark, tables_dir, root, first_year, last_year, rounds, clean_gap_s, skip_text_feed
-    )
+    selection = {"first_year": first_year, "last_year": last_year, "rounds": rounds, "skip_text_feed": skip_text_feed}
+    stored = update_store(spark, tables_dir, root, clean_gap_s, **selection)
     write_yearly_csv(stored, f"{root}/yearly")
     write_combined_csv(stored, f"{root}/combined")
     return ordered(stored)
@@ -285,29 +268,6 @@ def season_features(
 # ------------------------------------------------------ rebuild from files
 
 
-def _csv_headers(spark: SparkSession, root: str) -> list[tuple[str, tuple[str, ...]]]:
-    """(path, header) of every CSV result file below ``root`` that holds data rows.
-
-    One job reads all files and keeps, per file, only its first non-blank line
-    and whether another non-blank line follows; zero-byte, blank,
-    header-only and undecodable files drop out here.  Only this per-file metadata reaches the
-    driver.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .where((F.col("length") > 0) & F.is_valid_utf8(F.col("content").cast("string")))
-    )
-    lines = F.filter(F.split(F.decode("content", "UTF-8"), r"\r?\n"), lambda line: F.trim(line) != "")
-    heads = files.select("path", F.get(lines, 0).alias("header"), (F.size(lines) >= 2).alias("has_rows"))
-    out = []
-    for row in heads.where("has_rows").select("path", "header").collect():
-        out.append((row.path, tuple(c.strip() for c in row.header.split(","))))
-    return sorted(out)
-
-
 def _feed_from_path(path: F.Column) -> F.Column:
     """Feed of a result file: a ``dataset=<feed>`` folder, else the file's parent folder."""
     partition = F.regexp_extract(path, r"/dataset=([^/]+)/", 1)
@@ -322,49 +282,21 @@ def _year_from_path(path: F.Column) -> F.Column:
     return F.when(partition != "", partition).when(stem != "", stem)
 
 
-def rebuild_comparison(spark: SparkSession, results_dir: str) -> DataFrame:
-    """Stack stored result CSVs of both feeds into the combined table without recomputing.
-
-    Files are grouped by header and each group is read once; the groups are
-    stacked by column name.  Zero-byte, blank and header-only files are skipped
-    (they add no columns); rows that do not fit their header are read
-    permissively (missing fields become NULL).  ``dataset``
-    is filled from the folder name when a file lacks the column, and ``year`` from
-    a ``year=`` folder.  Counts stored as ``30.0`` are read back as integers.
+def result_files_below(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files below a folder as ``body``, with the feed and year that their paths name.
+
+    Files that aren't valid UTF-8 are left out.  One result file holds a season, so its text fits a row.
     """
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for path, header in _csv_headers(spark, results_dir):
-        groups.setdefault(header, []).append(path)
-    frames = []
-    for header, paths in groups.items():
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        df = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .csv(paths)
-            .withColumn("_file", F.col("_metadata.file_path"))
-        )
-        if "dataset" not in header:
-            df = df.withColumn("dataset", _feed_from_path(F.col("_file")))
-        if "year" not in header:
-            df = df.withColumn("year", _year_from_path(F.col("_file")))
-        frames.append(df.drop("_file"))
-    if not frames:
-        return spark.createDataFrame([], COMBINED_SCHEMA)
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    typed = []
-    for field in COMBINED_SCHEMA.fields:
-        if field.name not in stacked.columns:
-            continue
-        col = F.col(field.name)
-        if isinstance(field.dataType, (T.LongType, T.IntegerType)):
-            col = col.try_cast("double").cast(field.dataType)
-        elif not isinstance(field.dataType, T.StringType):
-            col = col.try_cast(field.dataType)
-        typed.append(col.alias(field.name))
-    extra = [c for c in stacked.columns if c not in COMBINED_COLUMNS]
-    return project_existing(stacked.select(*typed, *extra), [*COMBINED_COLUMNS, *extra])
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true").load(folder)
+    body, path = F.col("content").cast("string"), F.col("path")
+    year = _year_from_path(path).cast("int").alias("year")
+    known = [F.lit(None).cast("string").alias("series"), _feed_from_path(path).alias("dataset"), year]
+    return files.where(F.is_valid_utf8(body)).select(*known, body.alias("body"))
+
+
+def rebuild_comparison(spark: SparkSession, results_dir: str) -> DataFrame:
+    """Stack the result CSVs below a folder into the combined table without recomputing."""
+    return stored_result_rows(result_files_below(spark, results_dir))
 
 
 # A line of comma-separated text, whose quoted fields may hold line breaks, and a field after its comma.
@@ -379,17 +311,19 @@ def _csv_fields(line: F.Column) -> F.Column:
     return F.transform(fields, lambda x: F.when(x.startswith('"') & x.endswith('"') & (F.length(x) > 1), bare(x)).otherwise(x))
 
 
-def stored_result_rows(files: DataFrame) -> DataFrame:
+def stored_result_rows(files: DataFrame, carried: Sequence[str] = (), others: str | None = None) -> DataFrame:
     """Rows of stored result files, each read by its own header, in the combined layout.
 
     ``files`` has a file's text in ``body``, and its ``series``, ``dataset`` and ``year``,
     which stand in for columns that its header lacks.  Files without rows are skipped.  So
     are unreadable ones: those with an open quote, or with a line of more fields than the
-    header, whose values can't be told apart.  Missing last fields are NULL.
+    header, whose values can't be told apart.  Missing last fields are NULL.  ``carried``
+    names columns of ``files`` to keep.  ``others`` names a map column to add, which holds the
+    values of columns that the combined layout doesn't know, by header name.
     """
     lines = F.filter(F.regexp_extract_all("body", F.lit(CSV_LINE), F.lit(0)), lambda x: F.trim(x) != "")
     whole = files.where(F.regexp_count("body", F.lit('"')) % 2 == 0)
-    parsed = whole.select("series", "dataset", "year", F.transform(lines, _csv_fields).alias("lines"))
+    parsed = whole.select("series", "dataset", "year", *carried, F.transform(lines, _csv_fields).alias("lines"))
     parsed = parsed.withColumn("header", F.transform(F.get("lines", F.lit(0)), F.trim))
     readable = parsed.where(~F.exists("lines", lambda x: F.size(x) > F.size("header")))
     rows = readable.select("*", F.explode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("fields"))
@@ -404,7 +338,47 @@ def stored_result_rows(files: DataFrame) -> DataFrame:
             value = F.when(at > 0, value).otherwise(F.col(field.name))
         return value.alias(field.name)
 
-    return rows.select(*[column(f) for f in COMBINED_SCHEMA.fields])
+    added = list(carried)
+    if others:
+        named = F.arrays_zip(F.array_distinct("header").alias("name"), F.col("fields").alias("value"))
+        unknown = F.filter(named, lambda x: x["name"].isNotNull() & ~x["name"].isin(COMBINED_COLUMNS))
+        distinct = F.size(F.array_distinct("header")) == F.size("header")
+        added.append(F.when(distinct, F.map_from_entries(unknown)).alias(others))
+    return rows.select(*[column(f) for f in COMBINED_SCHEMA.fields], *added)
+
+
+# ---------------------------------------------------------------- refresh
+
+
+def refresh_season_results(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Stored results with the missing, failed and outdated races computed anew.
+
+    A race's stored rows of a feed are current if there are any, none is an error, and no
+    timing data is newer than the newest file that holds them.  All others of the selected
+    races are computed and saved in ``store`` a few rounds at a time; a run given the
+    store of one that broke off computes only what that lacks.  ``recomputed`` tells new
+    rows from stored ones, which stay as they are.
+    """
+    store = store or f"{run_dir(spark, 'refresh_season_results')}/store"
+    ensure_checkpoint_dir(spark)
+    stored = stored_result_rows(read_result_files(spark, tables_dir), ["written_at"])
+    states = stored.groupBy(*RESULT_KEY).agg(F.bool_or(F.col("error").isNotNull()).alias("failed"), F.max("written_at").alias("written_at"))
+    laps, pages = race_laps(read_laps(spark, tables_dir)), read_lap_pages(spark, tables_dir)
+    newest = [
+        table.groupBy(*RACE).agg(F.max(arrived).alias("newest")).withColumn("dataset", F.lit(feed))
+        for table, arrived, feed in ((laps, "ingested_at", RICH_FEED), (pages, "fetched_at", TEXT_FEED))
+    ]
+    selected = selected_results(spark, tables_dir).join(newest[0].unionByName(newest[1]), RESULT_KEY, "left")
+    outdated = F.col("written_at").isNull() | F.col("failed") | F.coalesce(F.col("newest") > F.col("written_at"), F.lit(False))
+    due = selected.join(states, RESULT_KEY, "left").where(outdated).drop("failed", "written_at").checkpoint()
+    saved = committed.committed_races(spark, store, COMBINED_SCHEMA, RESULT_KEY)
+    saved_at = F.timestamp_micros(F.expr(f"{committed.COMMIT_COLUMN} div 1000"))
+    left = due.join(saved, RESULT_KEY, "left").where(saved_at.isNull() | (F.col("newest") > saved_at))
+    commit_results(spark, tables_dir, left.drop("newest", committed.COMMIT_COLUMN), store, DEFAULTS.clean_gap_s)
+    kept = stored.drop("written_at").join(due, RESULT_KEY, "left_anti").withColumn("recomputed", F.lit(False))
+    new = read_store(spark, store).join(due, RESULT_KEY, "left_semi").withColumn("recomputed", F.lit(True))
+    columns = [*COMBINED_COLUMNS, "recomputed"]
+    return kept.select(columns).unionByName(new.select(columns))
 
 
 # ---------------------------------------------------------------- jobs
@@ -428,3 +402,7 @@ def feature_store_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The combined table from the archive's stored result files, without recomputing."""
     return ordered(stored_result_rows(read_result_files(spark, tables_dir)))
+
+
+def refresh_season_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh_season_results(spark, tables_dir)

@@ -77,7 +77,9 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     parseable pages of a (race, offset).  Facts of pages that aren't parseable are NULL.
     """
     wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"complete":true}'))
-    document = F.when(F.col("http_status") == 200, F.from_json(wrapped, WRAPPED_PAGE, STRICT_JSON))
+    # A body such as ``{...}, "x": 1`` isn't JSON, but would be more than one value here.
+    alone = F.json_object_keys(wrapped) == F.array(F.lit("page"), F.lit("complete"))
+    document = F.when((F.col("http_status") == 200) & alone, F.from_json(wrapped, WRAPPED_PAGE, STRICT_JSON))
     facts = ["page_id", *PAGE_KEY, "fetched_at", "http_status"]
     parseable = F.coalesce(F.col("_doc.complete"), F.lit(False))
     data = F.when(parseable, F.col("_doc.page.MRData"))

@@ -20,7 +20,7 @@ from pitwall.operators.validity import race_laps
 from pitwall.plans.clean_air import FEATURE_COLUMNS, clean_air_features, cluster_by_race
 from pitwall.runtime import run_dir
 from pitwall.sources import pages as P
-from pitwall.sources.stored import read_table
+from pitwall.sources.committed import read_committed
 from pitwall.sources.tables import LAP_PAGES_SCHEMA, LAPS_SCHEMA
 from pitwall.streaming.race_sink import KeyedRecomputeSink
 
@@ -40,13 +40,14 @@ def table_stream(
 ):
     """Stream the parquet files of ``table`` found in ``folder``, oldest first.
 
-    By default the files are those named ``<table>*.parquet``; ``file_glob``
-    selects others (``*.parquet`` for a folder holding only that table).
+    By default these are the files named ``<table>*.parquet`` and all files in folders of
+    such names, as Spark stores tables; ``file_glob`` selects others (``*.parquet`` for a
+    folder holding only that table).
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob or f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob or f'{table}*.parquet'}")
 
 
 # ------------------------------------------------------------ computations
@@ -160,7 +161,7 @@ def _run(spark, tables_dir, table, schema, starter, compute, columns, name) -> D
     query = starter(spark, table_stream(spark, tables_dir, table, schema), root)
     query.awaitTermination()
     like = compute(_empty(spark, schema))
-    return read_table(spark, f"{root}/result", like.schema).select(*columns)
+    return read_committed(spark, f"{root}/result", like.schema, RACE).select(*columns)
 
 
 # ---------------------------------------------------------------- jobs

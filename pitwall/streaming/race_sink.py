@@ -10,11 +10,10 @@ micro-batch:
    micro-batch id (rewriting a batch's own partitions, so a batch replayed after
    a failure or restart lands exactly once).  A slot holds the races of one year,
    round and share of the series, so folders don't multiply with the races;
-2. recomputes the results of the slots that received records, from all their
-   landed records (partition pruning reads only those slots);
-3. replaces those slots' partitions of the result table (dynamic partition
-   overwrite).  A marker row with ``present = false`` keeps the partition of a
-   slot whose results became empty; readers filter on it.
+2. recomputes the results of the races that received records, from all their landed
+   records (partition pruning reads only their slots);
+3. commits them to the result table, where they replace those of the same races.  A
+   race whose results became empty loses its rows.
 
 Progress is tracked by Structured Streaming's checkpoint, so a restart neither
 loses nor double-counts records.
@@ -29,13 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.sources.stored import SLOT_COLUMN, overwrite_partitions, replace_partitions, slot
+from pitwall import RACE
+from pitwall.sources.committed import commit
+from pitwall.sources.stored import SLOT_COLUMN, overwrite_partitions, slot
 
 BATCH_COLUMN = "batch_id"
 
 
 class KeyedRecomputeSink:
-    """``foreachBatch`` handler: land records, recompute touched slots, upsert results.
+    """``foreachBatch`` handler: land records, recompute touched races, commit their results.
 
     ``compute`` maps landed records (the input schema) to result rows that
     contain the race's ``series``, ``year`` and ``round``.  ``extra`` is called with each batch and its id
@@ -78,9 +79,9 @@ class KeyedRecomputeSink:
                 [SLOT_COLUMN, BATCH_COLUMN],
             )
             touched = [r[0] for r in slotted.select(SLOT_COLUMN).distinct().collect()]
+            races = batch.select(*RACE).distinct()
             records = self.landed().where(F.col(SLOT_COLUMN).isin(touched)).drop(SLOT_COLUMN, BATCH_COLUMN)
-            result = self.compute(records).withColumn(SLOT_COLUMN, slot())
-            replace_partitions(result, slotted, self.output_dir, [SLOT_COLUMN])
+            commit(self.compute(records.join(races, list(RACE), "left_semi")), races, self.output_dir, RACE)
         finally:
             batch.unpersist()
 

@@ -233,6 +233,8 @@ TEXT_CASES = [
     ("1:27.345", 87.345),
     ("1:02:03.500", 3723.5),
     ("1:75.0", 135.0),
+    ("999999999999999999:00", 60 * 999999999999999999.0),
+    ("999999999999999999:00:01", 3600 * 999999999999999999.0),
     ("-1:30", -30.0),
     ("59.123", None),
     ("1:2:3:4", None),

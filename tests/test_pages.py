@@ -85,3 +85,10 @@ def test_validity_is_judged_apart_from_shape(spark, text, verdict):
 def test_bodies_are_scanned_and_parsed_once(spark, sf001):
     plan = P.flatten_pages(read_lap_pages(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and plan.count("from_json") == 1 and plan.count("Exchange") == 1
+
+
+def test_bodies_of_more_than_one_value_are_unparseable(spark):
+    # Made-up bodies that only look like JSON once they stand inside an object.
+    bodies = ['{"MRData": {}}, "x": 1', '{}, "complete": true', '{}, "page": {}', "{}} {", "", "{} {}"]
+    pages = spark.createDataFrame([page(i, b, offset=i) for i, b in enumerate(["{}", *bodies])], LAP_PAGES_SCHEMA)
+    assert {r.page_id for r in P.parsed_pages(pages).where("parseable").collect()} == {0}

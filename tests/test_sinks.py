@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pitwall.operators.schedule import merge_schedule, select_races
 from pitwall.plans import ingest, season
+from pitwall.sources import committed
 from pitwall.sources.stored import read_table
-from pitwall.sources.tables import LAPS_SCHEMA, read_calendar_events, read_laps
+from pitwall.sources.tables import LAPS_SCHEMA, RESULT_FILES_SCHEMA, read_laps
+from tests.compare import assert_same_rows
 
 
 def _rows(spark, data):
@@ -20,45 +23,97 @@ def _rows(spark, data):
 
 def test_store_upsert_replaces_only_recomputed_races(spark, scratch):
     store = os.path.join(scratch, "store")
-    feeds = ["fastf1", "ergast"]
     first = [
         dict(series="S", year=2024, round=1, dataset="fastf1", Driver="AAA", valid_laps_n=10),
         dict(series="S", year=2024, round=2, dataset="fastf1", Driver="AAA", valid_laps_n=20),
         dict(series="S", year=2024, round=2, dataset="ergast", Driver="ann", valid_laps_n=25),
         dict(series="T", year=2024, round=2, dataset="fastf1", Driver="BBB", valid_laps_n=30),
     ]
-    season.upsert_race_rows(_rows(spark, first), _rows(spark, first), feeds, season.read_store(spark, store), store)
+    season.upsert_race_rows(_rows(spark, first), _rows(spark, first), store)
 
     def stored():
         rows = season.read_store(spark, store).collect()
         return {(r.series, r["round"], r.dataset, r.Driver): r.valid_laps_n for r in rows}
 
     rerun = _rows(spark, [dict(series="S", year=2024, round=2, dataset="fastf1", Driver="CCC", valid_laps_n=21)])
-    season.upsert_race_rows(rerun, rerun, ["fastf1"], season.read_store(spark, store), store)
+    season.upsert_race_rows(rerun, rerun, store)
     kept = {("S", 2, "ergast", "ann"): 25, ("T", 2, "fastf1", "BBB"): 30}
     assert stored() == {("S", 1, "fastf1", "AAA"): 10, ("S", 2, "fastf1", "CCC"): 21, **kept}
     # Both races of S are recomputed and no longer yield rows.
     both = _rows(spark, first[:2])
-    season.upsert_race_rows(both.limit(0), both, ["fastf1"], season.read_store(spark, store), store)
+    season.upsert_race_rows(both.limit(0), both, store)
     assert stored() == kept
 
 
-def test_finished_seasons_survive_a_failing_one(spark, sf001, scratch, monkeypatch):
-    compute = season.season_rows
+def test_races_saved_before_a_crash_are_readable(spark, sf001, scratch, monkeypatch):
+    due = season.selected_results(spark, sf001)
+    rounds = [r[:2] for r in due.select("year", "round").distinct().orderBy("year", "round").collect()]
+    compute = season.result_rows
 
-    def fail_2021(races, laps, timings, year, clean_gap_s):
-        if year == 2021:
+    def fail_after_first_step(due, *rest):
+        if (due.agg(F.min("year")).first()[0], due.agg(F.min("round")).first()[0]) != rounds[0]:
             raise RuntimeError("lost cluster")
-        return compute(races, laps, timings, year, clean_gap_s)
+        return compute(due, *rest)
 
-    monkeypatch.setattr(season, "season_rows", fail_2021)
-    races = select_races(merge_schedule(read_calendar_events(spark, sf001)))
-    years = {r.year for r in races.select("year").distinct().collect()}
-    assert 2021 in years
+    monkeypatch.setattr(season, "result_rows", fail_after_first_step)
     with pytest.raises(RuntimeError, match="lost cluster"):
         season.season_features(spark, sf001, output_dir=scratch)
-    stored = season.read_store(spark, os.path.join(scratch, "store")).select("year").distinct().collect()
-    assert {r.year for r in stored} == years - {2021}
+    stored = season.read_store(spark, os.path.join(scratch, "store")).select("year", "round").distinct().collect()
+    saved = sorted(map(tuple, stored))
+    assert saved and saved == [tuple(r) for r in rounds[: len(saved)]] and len(saved) < len(rounds)
+
+
+def test_a_commit_counts_only_when_it_is_listed(spark, scratch):
+    schema = T.StructType().add("race", "integer").add("value", "integer")
+    table, rows = os.path.join(scratch, "table"), lambda *data: spark.createDataFrame(data, schema)
+    assert committed.read_committed(spark, table, schema, ["race"]).count() == 0
+    committed.commit(rows((1, 10), (1, 10), (2, 20)), rows((1, 0), (2, 0), (3, 0)), table, ["race"])
+    # What a broken-off commit leaves behind: rows of a number that no list has.
+    rows((1, 99)).write.parquet(f"{table}/rows/commit={1 << 62}")
+    read = lambda: sorted(map(tuple, committed.read_committed(spark, table, schema, ["race"]).collect()))
+    assert read() == [(1, 10), (1, 10), (2, 20)]
+    committed.commit(rows((3, 30)), rows((1, 0), (3, 0)), table, ["race"])
+    assert read() == [(2, 20), (3, 30)]
+
+
+def test_refresh_computes_only_what_stored_results_lack(spark, sf01, scratch, monkeypatch):
+    """Made-up result files for races of the archive, one for each state."""
+    key = ["series", "year", "round"]
+    fresh = season.season_features(spark, sf01).toPandas()
+    rich = fresh[(fresh.dataset == "fastf1") & fresh.error.isna()]
+    current, failed, outdated, missing = [tuple(r) for r in rich[key].drop_duplicates().head(4).itertuples(index=False)]
+    late, early = datetime(2090, 1, 1), datetime(2000, 1, 1)
+    other = ("elsewhere", 1999, 1)
+    files = [(current, late, "", ""), (failed, late, "", "timed out"), (outdated, early, "", ""), (other, early, "", ""), (other, early, "", "")]
+    made = [
+        (i, race[0], "fastf1", race[1], at, f"event,round,Driver,valid_laps_n,error\nStored GP,{race[2]},ZZZ,7.0,{error}\n")
+        for i, (race, at, _, error) in enumerate(files)
+    ]
+    made.append((9, current[0], "fastf1", current[1], late, "round,Driver\n1,AAA,too many\n"))
+    monkeypatch.setattr(season, "read_result_files", lambda *_: spark.createDataFrame(made, RESULT_FILES_SCHEMA))
+    computed = []
+    monkeypatch.setattr(season, "commit_results", lambda s, d, due, *rest, run=season.commit_results: (computed.append({tuple(r) for r in due.select(*key, "dataset").collect()}), run(s, d, due, *rest)))
+
+    store = os.path.join(scratch, "store")
+    got = season.refresh_season_results(spark, sf01, store).toPandas()
+    assert (*current, "fastf1") not in computed[0]
+    assert {(*race, "fastf1") for race in (failed, outdated, missing)} <= computed[0]
+    stored = got[~got.recomputed]
+    assert sorted(map(tuple, stored[[*key, "event", "Driver", "valid_laps_n"]].values.tolist())) == sorted(
+        [(*race, "Stored GP", "ZZZ", 7) for race in (current, other, other)]
+    )
+    of_current = (fresh[key].apply(tuple, axis=1) == current) & (fresh.dataset == "fastf1")
+    assert_same_rows(got[got.recomputed].drop(columns="recomputed"), fresh[~of_current])
+    # A second run with the same store finds everything done.
+    again = season.refresh_season_results(spark, sf01, store).toPandas()
+    assert computed[1] == set()
+    assert_same_rows(again, got)
+
+
+def test_unknown_columns_of_stored_files_are_kept(spark):
+    files = spark.createDataFrame([("S", "fastf1", 2020, "round,Driver,tyres\n1,AAA,soft\n2,BBB\n")], "series string, dataset string, year int, body string")
+    rows = season.stored_result_rows(files, others="others").collect()
+    assert {r.Driver: r.others for r in rows} == {"AAA": {"tyres": "soft"}, "BBB": {"tyres": None}}
 
 
 def test_season_run_writes_yearly_and_combined_files(spark, sf001, scratch):
@@ -167,8 +222,6 @@ def test_latest_lap_upsert_replaces_races_with_late_rows(spark, sf001, scratch):
     ingest.upsert_latest_laps(spark, late, table)
     got = read_table(spark, table, LAPS_SCHEMA).toPandas()
     want = latest_lap_versions(laps).toPandas()
-    from tests.compare import assert_same_rows
-
     assert_same_rows(got, want)
 
 

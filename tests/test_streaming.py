@@ -10,12 +10,12 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from pyspark.sql import functions as F
-
+from pitwall import RACE
 from pitwall.plans.clean_air import FEATURE_COLUMNS, clean_air_features
-from pitwall.sources.stored import read_table
+from pitwall.sources.committed import read_committed
 from pitwall.sources.tables import LAPS_SCHEMA
 from pitwall.streaming import jobs
+from pitwall.streaming.race_sink import KeyedRecomputeSink
 from tests.compare import assert_same_rows
 
 
@@ -57,7 +57,7 @@ def test_stream_in_batches_with_restart_equals_batch(spark, arrivals, scratch):
     _run_stream(spark, folder, root)
 
     like = clean_air_features(spark.createDataFrame([], LAPS_SCHEMA))
-    got = read_table(spark, f"{root}/result", like.schema).select(*FEATURE_COLUMNS).toPandas()
+    got = read_committed(spark, f"{root}/result", like.schema, RACE).select(*FEATURE_COLUMNS).toPandas()
     everything = spark.read.schema(LAPS_SCHEMA).parquet(folder)
     want = clean_air_features(everything).toPandas()
     assert_same_rows(got, want)
@@ -65,13 +65,44 @@ def test_stream_in_batches_with_restart_equals_batch(spark, arrivals, scratch):
     assert landed == table.num_rows
 
 
+@pytest.mark.parametrize("folder", [False, True])
+def test_tables_stored_as_files_and_as_folders(spark, sf001, scratch, folder):
+    tables = sf001
+    if folder:
+        tables = os.path.join(scratch, "tables")
+        for name in ("laps", "lap_pages"):
+            spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    leaders = jobs.lap_leaders_stream_job(spark, tables).toPandas()
+    assert_same_rows(leaders, jobs.lap_leaders(spark.read.schema(LAPS_SCHEMA).parquet(f"{sf001}/laps.parquet")).toPandas()[leaders.columns])
+    assert jobs.lap_pages_stream_flatten_job(spark, tables).count() > 0
+
+
+def test_late_lap_recomputes_its_race_only(spark, arrivals, scratch):
+    table, folder = arrivals
+    root, seen = os.path.join(scratch, "stream"), []
+
+    def leaders(laps):
+        seen.append(laps.select(*RACE).distinct().count())
+        return jobs.lap_leaders(laps)
+
+    def run():
+        sink = KeyedRecomputeSink(spark, LAPS_SCHEMA, leaders, f"{root}/landing", f"{root}/result")
+        sink.start(jobs.table_stream(spark, folder, "laps", LAPS_SCHEMA), f"{root}/checkpoint").awaitTermination()
+
+    pq.write_table(table, os.path.join(folder, "laps-1.parquet"))
+    run()
+    pq.write_table(table.slice(0, 1), os.path.join(folder, "laps-2.parquet"))
+    run()
+    assert seen[0] > 1 and seen[1] == 1
+
+
 def test_late_record_can_remove_a_race(spark, arrivals, scratch):
     table, folder = arrivals
     root = os.path.join(scratch, "stream")
     _write_arrivals(table, folder, 0, 2)
     _run_stream(spark, folder, root)
     like = clean_air_features(spark.createDataFrame([], LAPS_SCHEMA))
-    before = read_table(spark, f"{root}/result", like.schema).select(*FEATURE_COLUMNS).toPandas()
+    before = read_committed(spark, f"{root}/result", like.schema, RACE).select(*FEATURE_COLUMNS).toPandas()
     race = before.iloc[0][["series", "year", "round"]].tolist()
 
     # A made-up late delivery: a valid lap of that race whose stint is missing.
@@ -86,7 +117,7 @@ def test_late_record_can_remove_a_race(spark, arrivals, scratch):
     pq.write_table(late, os.path.join(folder, "laps-9999.parquet"))
     _run_stream(spark, folder, root)
 
-    after = read_table(spark, f"{root}/result", like.schema).select(*FEATURE_COLUMNS).toPandas()
+    after = read_committed(spark, f"{root}/result", like.schema, RACE).select(*FEATURE_COLUMNS).toPandas()
     key = list(zip(after["series"], after["year"], after["round"]))
     assert (race[0], int(race[1]), int(race[2])) not in key
     assert len(after) < len(before)
@@ -110,7 +141,7 @@ def test_page_stream_later_fetch_replaces_earlier(spark, scratch):
     jobs.start_page_flatten_stream(spark, stream, root).awaitTermination()
 
     like = P.flatten_pages(spark.createDataFrame([], LAP_PAGES_SCHEMA))
-    got = read_table(spark, f"{root}/result", like.schema).select(*like.columns).toPandas()
+    got = read_committed(spark, f"{root}/result", like.schema, RACE).select(*like.columns).toPandas()
     want = P.flatten_pages(spark.createDataFrame(PAGES, LAP_PAGES_SCHEMA)).toPandas()
     assert_same_rows(got, want)
     assert 6 not in set(got.page_id)
@@ -131,6 +162,6 @@ def test_one_batch_may_touch_thousands_of_races(spark, scratch):
     stream = jobs.table_stream(spark, folder, "laps", LAPS_SCHEMA, file_glob="*.parquet")
     jobs.start_clean_air_stream(spark, stream, root).awaitTermination()
     like = clean_air_features(spark.createDataFrame([], LAPS_SCHEMA))
-    got = read_table(spark, f"{root}/result", like.schema).select(*FEATURE_COLUMNS)
+    got = read_committed(spark, f"{root}/result", like.schema, RACE).select(*FEATURE_COLUMNS)
     assert got.count() == 3000
     assert got.exceptAll(clean_air_features(rows).select(*FEATURE_COLUMNS)).count() == 0
