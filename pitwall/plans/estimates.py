@@ -80,6 +80,18 @@ def sampled_clean_share_estimate(
     )
 
 
+def connected_drivers(obs: DataFrame) -> DataFrame:
+    """``person, pace_group``: the smallest person that each is connected with through shared races."""
+    group = obs.select("person", F.col("person").alias("pace_group")).distinct()
+    while True:
+        race = obs.join(group, "person").groupBy(*RACE).agg(F.min("pace_group").alias("pace_group"))
+        lower = obs.join(race, list(RACE)).groupBy("person").agg(F.min("pace_group").alias("pace_group")).checkpoint()
+        moved = lower.join(group.withColumnRenamed("pace_group", "old"), "person").where("pace_group <> old")
+        if moved.isEmpty():
+            return lower
+        group = lower
+
+
 def driver_pace_index(
     features: DataFrame,
     entries: DataFrame | None = None,
@@ -94,7 +106,8 @@ def driver_pace_index(
     = mean of median minus race effect; driver effects centred to mean zero)
     until no driver effect moves by more than ``tolerance_s``; ``converged`` is
     false if ``max_iterations`` ended it before.  Negative values
-    are faster than the average driver.
+    are faster than the average driver of the same ``pace_group``.  Drivers who are not
+    connected through shared races are in different groups and can't be compared.
     """
     spark = features.sparkSession
     ensure_checkpoint_dir(spark)
@@ -111,15 +124,16 @@ def driver_pace_index(
         .agg(F.avg("y").alias("y"))
         .checkpoint()
     )
-    drivers = obs.groupBy("person").agg(F.count(F.lit(1)).alias("races_n"))
+    groups = connected_drivers(obs)
+    drivers = obs.groupBy("person").agg(F.count(F.lit(1)).alias("races_n")).join(groups, "person")
     effect = drivers.select("person", F.lit(0.0).alias("d")).checkpoint()
     iterations, converged = 0, False
     for iterations in range(1, max_iterations + 1):
         race = obs.join(effect, "person").groupBy(*RACE).agg(F.avg(F.col("y") - F.col("d")).alias("r"))
         raw = obs.join(race, list(RACE)).groupBy("person").agg(F.avg(F.col("y") - F.col("r")).alias("d_new"))
-        raw = raw.checkpoint()
-        centre = raw.agg(F.avg("d_new")).first()[0] or 0.0
-        new = raw.select("person", (F.col("d_new") - F.lit(centre)).alias("d")).checkpoint()
+        raw = raw.join(groups, "person").checkpoint()
+        centre = raw.groupBy("pace_group").agg(F.avg("d_new").alias("centre"))
+        new = raw.join(centre, "pace_group").select("person", (F.col("d_new") - F.col("centre")).alias("d")).checkpoint()
         moved = new.join(effect.withColumnRenamed("d", "d_old"), "person").agg(
             F.max(F.abs(F.col("d") - F.col("d_old"))).alias("m")
         ).first()["m"]
@@ -129,6 +143,7 @@ def driver_pace_index(
             break
     return drivers.join(effect, "person").select(
         F.col("person").alias("driver"),
+        "pace_group",
         "races_n",
         F.col("d").alias("pace_index_s"),
         F.lit(iterations).alias("iterations_n"),
