@@ -2,13 +2,12 @@
 
 Two sets linked by their Jaccard similarity differ in a bounded number of shingles, which
 grows with their sizes.  So sets are joined within bands of similar size.  In a band, every
-shingle is hashed to one of several segments.  A segment weighs 1 if sets must agree on it
-to meet there, and 2 if one shingle may differ: then its subset is indexed together with
-all subsets that lack one shingle.  If the weights add up to more than the differences
-that a link allows, linked sets meet in some segment.  With some segments to spare, each
-set can leave out as many of its smallest subsets, where unrelated sets would meet.  How
-many segments weigh 2 or are spare is chosen per band from the number of its sets: both
-cost keys, and save chance meetings.
+shingle is hashed to one of several segments: more than linked sets can differ in, so they
+agree somewhere.  With half as many, larger segments, they differ in at most one shingle
+somewhere; there, a segment's subset is indexed together with all subsets that lack one
+shingle.  This costs more keys and leaves fewer chance meetings, so each band takes what is
+cheaper for the number of its sets.  A few segments to spare let each set leave out its
+smallest subsets, where unrelated sets would meet.
 
 Sets that meet under a key are gathered around the smallest id among them and compared in
 full there.  A set already reached by a link isn't compared again, and large gatherings
@@ -90,54 +89,53 @@ def most_differences(size_sum: int, percent: int) -> int:
 
 
 def allocate(low: int, high: int, sets: int, percent: int) -> tuple[int, int, int] | None:
-    """Segments for sizes ``low`` to ``high - 1``: their number, how many weigh 2, how many are spare.
+    """How sets of ``low`` to ``high - 1`` shingles meet: (segments, weight, spare).
 
-    None if linked sets of such sizes are equal.  Unrelated sets meet where a segment holds
-    common shingles only, or none.  Shingles fall evenly, so the share of such segments
-    follows from the mean number per segment.
+    Linked sets are equal in some segment at weight 1, and differ in at most one shingle
+    there at weight 2, even if each leaves out its ``spare`` smallest subsets.  None if
+    linked sets of such sizes are equal.  Unrelated sets meet where a segment holds common
+    shingles only.  Shingles fall evenly, so the share of such segments follows from the
+    mean number per segment.
     """
-    weight = most_differences(2 * (high - 1), percent) + 1
-    if weight == 1:
+    differences = most_differences(2 * (high - 1), percent)
+    if not differences:
         return None
 
     def share(mean: float, sizes: range, of_size) -> float:
         return exp(-mean) * sum(mean**k / factorial(k) * of_size(k) for k in sizes)
 
-    size, best = (low + high - 1) / 2, (float("inf"), 1, 0, 0)
-    for double in sorted({round(weight / 2 * part / 16) for part in range(17)} & set(range(weight // 2 + 1))):
-        single = weight - 2 * double
-        for left_out in range(4 if single else 1):
+    size, best = (low + high - 1) / 2, (float("inf"), 1, 1, 0)
+    for weight in (1, 2):
+        used = differences // weight + 1
+        for left_out in range(4 * weight):
             # Enough to spare for the subsets of fewer than ``left_out`` shingles.
-            spare = ceil(single * 1.2 * share(size / (single + double), range(left_out), lambda k: 1))
-            count = single + double + spare
+            spare = ceil(1.2 * used * share(size / used, range(left_out), lambda k: 1))
+            count = used + weight * spare
             mean = size / count
-            exact = share(mean, range(left_out, 30), lambda k: COMMON**k)
-            near = share(mean, range(30), lambda k: COMMON**k + k * COMMON ** max(k - 1, 0) * (1 - COMMON))
-            cost = sets * (single + double * (1 + mean))
-            for segments, meets in ((single + spare, exact), (double, near)):
-                met = sets * meets
-                cost += segments * met * (1 - exp(-met)) * size * (SHINGLE_COST + COMPARE_COST * met / 2)
-            best = min(best, (cost, count, double, spare))
+            meets = share(mean, range(left_out, 60), lambda k: COMMON**k + (weight - 1) * k * COMMON ** max(k - 1, 0) * (1 - COMMON))
+            met, keys = sets * meets, (count - spare) * (1 if weight == 1 else 1 + mean)
+            cost = sets * keys + count * met * (1 - exp(-met)) * size * (SHINGLE_COST + COMPARE_COST * met / 2)
+            best = min(best, (cost, count, weight, spare))
     return best[1:]
 
 
-def segment_keys(shingles: np.ndarray, band: int, count: int, double: int, spare: int) -> np.ndarray:
-    """Keys of a set in a band of ``count`` segments, of which the first ``double`` weigh 2.
+def segment_keys(shingles: np.ndarray, band: int, count: int, weight: int, spare: int) -> np.ndarray:
+    """Keys of a set in a band, given the plan of :func:`allocate`.
 
-    Of the others, the ``spare`` ones with the fewest shingles are left out.  Two sets that
-    agree on more of these than are spare still share a key: both keep the largest subset
-    they agree on.
+    At weight 1, two sets agree on more segments than are spare, and both keep the largest
+    subset they agree on.  At weight 2, they nearly agree on more than twice as many, so some
+    such segment is kept by both.
     """
     seed = np.arange(band + 1, band + 2, dtype=np.uint64) * SEED
     segment = (mixed(shingles ^ seed) % np.uint64(count)).astype(np.int64)
     # A segment's subset is known by the sum of its hashes, so one less is a subtraction.
     sums = mixed(np.arange(count, dtype=np.uint64) + seed)
     np.add.at(sums, segment, shingles)
-    near = segment < double
-    single = sums[double:]
-    if spare:
-        single = single[np.lexsort((single, np.bincount(segment, minlength=count)[double:]))[spare:]]
-    return np.concatenate([sums[:double], single, sums[segment[near]] - shingles[near]])
+    kept = np.lexsort((sums, np.bincount(segment, minlength=count)))[spare:]
+    if weight == 1:
+        return sums[kept]
+    near = np.isin(segment, kept)
+    return np.concatenate([sums[kept], sums[segment[near]] - shingles[near]])
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:

@@ -63,20 +63,25 @@ def test_empty_table(spark):
 
 
 def test_more_sets_take_more_selective_keys():
-    few, many = (jaccard_join.allocate(256, 384, n, 85) for n in (100, 10**10))
-    assert sum(few[1:]) < sum(many[1:])
-    for count, double, spare in (few, many):
-        assert count + double - spare == jaccard_join.most_differences(2 * 383, 85) + 1
+    assert [jaccard_join.allocate(256, 384, n, 85)[1] for n in (100, 10**10)] == [1, 2]
+    assert jaccard_join.allocate(1, 2, 100, 85) is None
 
 
-def test_sets_within_the_differences_share_a_key():
+@pytest.mark.parametrize("weight", [1, 2])
+def test_sets_within_the_differences_share_a_key(weight):
     random.seed(3)
     for _ in range(400):
         whole = np.array(random.sample(range(1 << 40), random.choice([20, 120])), np.uint64)
-        double = random.randint(0, 5)
-        spare = random.randint(0, 4) if double < 5 else 0
-        # 9 differences are one less than the weights of all but the spare segments.
-        count = 10 - double + spare
         a, b = whole[:-4], np.delete(whole, range(5))
         assert len(np.setxor1d(a, b)) == 9
-        assert len(np.intersect1d(*[jaccard_join.segment_keys(x, 3, count, double, spare) for x in (a, b)]))
+        spare = random.randint(0, 4)
+        plan = 9 // weight + 1 + weight * spare, weight, spare
+        assert len(np.intersect1d(*[jaccard_join.segment_keys(x, 3, *plan) for x in (a, b)]))
+
+
+def test_groups_with_neighbouring_subsets(spark, monkeypatch, texts):
+    monkeypatch.setattr(jaccard_join, "COMPARE_COST", 1e9)  # as if there were very many sets
+    assert jaccard_join.allocate(256, 384, 100, 85)[1] == 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = jaccard_join.similar_groups(docs, 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == compared(texts, 4, 85)
