@@ -89,7 +89,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes], "of string, source_size bigint, target double")
     taken = (F.col("size") * F.col("_copies")).alias("taken")
     return mixed.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("of"))).select(
-        F.col("id").alias("doc_id"), "source", "size", "source_size", "target", taken
+        F.col("id").alias("doc_id"), "size", "source_size", "target", taken, "source"
     )
 
 

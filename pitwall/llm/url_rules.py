@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 # Follows every character that a key can hold.
 LAST = "\U0010ffff"
 SAMPLE_KEYS = 20_000
+# Keeps a rule without a path from fitting longer labels; no host holds it.
+HOST_END = "/"
 
 
 def host_of(url: Column) -> Column:
@@ -72,9 +74,9 @@ def judge(urls: DataFrame, rules: DataFrame, default: str = "allow", url_column:
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.reverse(F.slice(labels, -n, n)), "."))
     addresses = judged.where("host != ''").select("host", "path").distinct()
-    keys = addresses.select("host", "path", F.explode(parents).alias("key")).withColumn("key", F.concat("key", "path"))
+    keys = addresses.select("host", "path", F.explode(parents).alias("key")).withColumn("key", F.concat_ws(HOST_END, "key", "path"))
     known = rules.where("host != '' and path is not null").groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
-    known = known.select(F.concat(_reversed_host(F.lower("host")), "path").alias("key"), F.concat("host", "path").alias("rule"), "verdict")
+    known = known.select(F.concat_ws(HOST_END, _reversed_host(F.lower("host")), "path").alias("key"), F.concat("host", "path").alias("rule"), "verdict")
 
     # Range bounds only balance the tasks; a sample of a fixed size is enough.
     parts = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))

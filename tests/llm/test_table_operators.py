@@ -67,7 +67,8 @@ def test_mix_goes_on_after_a_document_that_does_not_fit(spark, monkeypatch, rows
 
 def test_url_rules_equal_every_rule_tried(spark):
     rules = [("net", "/", "block"), ("b.net", "/en/", "allow"), ("a.b.net", "/", "block"), ("com", "/x", "block"), ("com", "/x/y", "allow"), (None, "/", "block")]
-    urls = [f"http://{h}{p}" for h in ("net", "B.net", "a.b.net", "xb.net", "q.com", "com", "") for p in ("", "/", "/en/", "/en/1?x#y", "/x", "/x/yz", "#/x")]
+    rules += [("b.net", "", "block"), ("co", "", "block"), ("q.com", "", "allow")]
+    urls = [f"http://{h}{p}" for h in ("net", "B.net", "a.b.net", "xb.net", "bad.net", "q.com", "com", "") for p in ("", "/", "/en/", "/en/1?x#y", "/x", "/x/yz", "#/x")]
     urls += [None, "no scheme", "http://", "://b.net/en/?", urls[9], urls[9]]
     table = spark.createDataFrame([(i, u, "kept") for i, u in enumerate(urls)], "id int, url string, key string")
     got = url_rules.judge(table, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
