@@ -153,7 +153,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secret_detector(docs: DataFrame) -> secrets.Detector:
     """Learn from made-up findings between the corpus' own words."""
-    return secrets.learn(secrets.made_up_findings(docs, path_column="source"))
+    return secrets.learn(secrets.made_up_findings(docs, path_column="source"), secrets.word_statistics(docs))
 
 
 def run_digests(docs: DataFrame) -> DataFrame:
