@@ -25,9 +25,9 @@ def interval_seconds(value: Column | str) -> Column:
 
 
 def interval_ms(value: Column | str) -> Column:
-    """A day-time interval as whole milliseconds (rounded half up)."""
+    """A day-time interval as milliseconds, exact to the microsecond."""
     col = F.col(value) if isinstance(value, str) else value
-    return F.round(col.cast("decimal(18,6)") * 1000).cast("bigint")
+    return (col.cast("decimal(18,6)") * 1000).cast("decimal(18,3)")
 
 
 def ms_to_seconds(ms: Column | str) -> Column:

@@ -30,7 +30,7 @@ from pitwall.operators.stints import (
     with_stint_lap_index,
 )
 from pitwall.operators.validity import race_laps, with_validity
-from pitwall.sources.tables import read_laps
+from pitwall.sources.tables import normalize_rich_laps, read_laps
 
 DEFAULT_CLEAN_GAP_S = 2.0
 SAME_LAP = "same_lap"
@@ -236,6 +236,15 @@ def clean_air_features(
     return driver_features(survivors, settings, dataset)
 
 
+def clean_air_features_from_durations(records: DataFrame, settings: CleanAirSettings = DEFAULTS) -> DataFrame:
+    """Clean-air driver features of race session records as the rich timing source delivers them.
+
+    ``records`` has series, year and round, and the source's own columns (``Driver``,
+    ``LapTime``, ...), with durations as day-time intervals, which count to the microsecond.
+    """
+    return clean_air_features(normalize_rich_laps(records), settings)
+
+
 def write_features(df: DataFrame, path: str) -> None:
     """Write feature rows partitioned by feed and year, replacing only those partitions."""
     (

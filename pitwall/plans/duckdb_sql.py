@@ -901,3 +901,85 @@ WITH lines AS (
 SELECT {_STORED_COLUMNS}
 FROM rows_
 """
+
+PACE_VERSUS_RESULT_SQL = f"""
+WITH latest AS ({DEDUPE_LAPS_LATEST_SQL}),
+pace AS (
+    SELECT series, year, round, "Driver" AS driver, avg(clean_air_lap_time_median_s) AS pace_s
+    FROM ({CLEAN_AIR_FEATURES_SQL}) GROUP BY ALL
+),
+finish AS (
+    SELECT series, year, round, driver, lap_number AS laps_n, time_ms
+    FROM latest WHERE session_type = 'R' AND driver IS NOT NULL AND lap_number IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY series, year, round, driver ORDER BY lap_number DESC) = 1
+),
+ranked AS (
+    SELECT a.*, p.pace_s, 1 + (
+        SELECT count(*) FROM finish b
+        WHERE (b.series, b.year, b.round) IS NOT DISTINCT FROM (a.series, a.year, a.round)
+          AND (b.laps_n > a.laps_n OR b.laps_n = a.laps_n AND coalesce(b.time_ms, 1e18) < coalesce(a.time_ms, 1e18))
+    ) AS finish_rank
+    FROM finish a
+    LEFT JOIN pace p ON (a.series, a.year, a.round, a.driver) IS NOT DISTINCT FROM (p.series, p.year, p.round, p.driver)
+),
+winner AS (SELECT series, year, round, any_value(laps_n) AS most, min(time_ms) AS won FROM ranked WHERE finish_rank = 1 GROUP BY ALL),
+placed AS (
+    SELECT a.*, most, won, CASE WHEN pace_s IS NOT NULL THEN 1 + (
+        SELECT count(*) FROM ranked b WHERE (b.series, b.year, b.round) IS NOT DISTINCT FROM (a.series, a.year, a.round) AND b.pace_s < a.pace_s
+    ) END AS pace_rank
+    FROM ranked a JOIN winner w ON (a.series, a.year, a.round) IS NOT DISTINCT FROM (w.series, w.year, w.round)
+)
+SELECT series, year, round, driver, laps_n, finish_rank, most - laps_n AS laps_behind,
+       CASE WHEN most = laps_n THEN (time_ms - won) / 1000.0 END AS behind_s,
+       pace_s, pace_rank, finish_rank - pace_rank AS places_lost
+FROM placed
+"""
+
+TRAFFIC_QUEUES_SQL = f"""
+WITH cars AS (
+    SELECT * FROM ({DEDUPE_LAPS_LATEST_SQL})
+    WHERE session_type = 'R' AND driver IS NOT NULL AND lap_number IS NOT NULL AND position IS NOT NULL AND time_ms IS NOT NULL
+),
+placed AS (
+    SELECT *, row_number() OVER w AS place, coalesce(time_ms - lag(time_ms) OVER w <= 2000, false) AS follows
+    FROM cars WINDOW w AS (PARTITION BY series, year, round, lap_number ORDER BY position, time_ms, driver)
+),
+heads AS (
+    SELECT series, year, round, lap_number, driver, track_status, place,
+           coalesce(lead(place) OVER (PARTITION BY series, year, round, lap_number ORDER BY place), 1000000) AS next_head
+    FROM placed WHERE NOT follows
+),
+queues AS (
+    SELECT h.series, h.year, h.round, h.lap_number, h.driver AS head, count(*) AS held_up
+    FROM heads h JOIN placed p
+      ON (h.series, h.year, h.round, h.lap_number) IS NOT DISTINCT FROM (p.series, p.year, p.round, p.lap_number)
+     AND p.place > h.place AND p.place < h.next_head
+    WHERE h.track_status = '1' GROUP BY ALL
+),
+stretches AS (
+    SELECT *, lap_number - dense_rank() OVER (PARTITION BY series, year, round, head ORDER BY lap_number) AS stretch FROM queues
+)
+SELECT series, year, round, head, min(lap_number) AS first_lap, max(lap_number) AS last_lap,
+       max(held_up) AS most_held_up, sum(held_up)::BIGINT AS held_up_laps_n
+FROM stretches GROUP BY series, year, round, head, stretch
+"""
+
+# Every single timing that no page holds, put together to ranges.
+MISSING_TIMINGS_SQL = f"""
+WITH ok AS (SELECT * FROM ({VALIDATE_LAP_PAGES_SQL}) WHERE verdict = 'ok'),
+races AS (SELECT DISTINCT series, year, round FROM ({SELECT_RACES_SQL})),
+totals AS (
+    SELECT r.series, r.year, r.round, max(declared_total) AS total
+    FROM races r LEFT JOIN ok ON (ok.series, ok.year, ok.round) = (r.series, r.year, r.round) GROUP BY ALL
+),
+numbers AS (SELECT series, year, round, unnest(range(total::BIGINT)) AS i FROM totals WHERE total IS NOT NULL),
+missing AS (
+    SELECT *, i - row_number() OVER (PARTITION BY series, year, round ORDER BY i) AS stretch FROM numbers n
+    WHERE NOT EXISTS (
+        SELECT 1 FROM ok WHERE (ok.series, ok.year, ok.round) = (n.series, n.year, n.round)
+        AND n.i >= page_offset AND n.i < page_offset + timings_n
+    )
+)
+SELECT series, year, round, min(i) AS first_missing, count(*) AS missing_n FROM missing GROUP BY series, year, round, stretch
+UNION ALL SELECT series, year, round, 0, NULL FROM totals WHERE total IS NULL
+"""

@@ -150,7 +150,7 @@ RICH_LAP_INTERVALS = {
 def normalize_rich_laps(df: DataFrame) -> DataFrame:
     """Map a rich-feed lap table with interval columns onto the ``laps`` layout.
 
-    Intervals become integer milliseconds; a lap-time column of any other type
+    Intervals become exact milliseconds with three decimals; a lap-time column of any other type
     is rejected, because silently treating it as missing would invalidate every
     lap.  Columns that are absent stay absent, so the checks that depend on them
     are skipped downstream (an absent column and a NULL value differ).
