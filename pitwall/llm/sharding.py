@@ -23,7 +23,8 @@ MEMBER_BITS = 24
 KEY_END = 1 << 62
 # Candidate boundaries of one round, over all shards.
 PROBES = 1 << 14
-BLOCK_BYTES = 64 << 20
+# Bytes that one task numbers, and how far they may be off as a share of that.
+BLOCK_BYTES, BLOCK_TOLERANCE = 64 << 20, 0.25
 
 
 def grouped_key(group: Column, member: Column) -> Column:
@@ -56,6 +57,8 @@ def find_boundaries(rows: DataFrame, parts: int, tolerance: float = TOLERANCE) -
     A boundary falls between two groups of equal high key bits whenever that
     meets the tolerance (a share of a part's bytes), else inside a group.
     """
+    if parts == 1:
+        return np.empty(0, np.int64)
     total = int(bytes_below(rows, np.empty(0, np.int64))[-1])
     wanted = np.array([total * i // parts for i in range(1, parts)], np.int64)
     low, high = np.zeros(len(wanted), np.int64), np.full(len(wanted), KEY_END)
@@ -75,41 +78,43 @@ def find_boundaries(rows: DataFrame, parts: int, tolerance: float = TOLERANCE) -
         probes = np.unique(probes[(probes > low[open_, None]) & (probes < high[open_, None])])
         probes = np.unique(np.concatenate([probes, (low[open_] + high[open_]) // 2]))
         below = bytes_below(rows, probes)[:-1]
-        for i in open_:
-            inside = (probes > low[i]) & (probes < high[i])
-            under = np.flatnonzero(inside & (below <= wanted[i]))
-            over = np.flatnonzero(inside & (below > wanted[i]))
-            if len(under):
-                low[i], below_low[i] = probes[under[-1]], below[under[-1]]
-            if len(over):
-                high[i], below_high[i] = probes[over[0]], below[over[0]]
+        # The last probe with no more bytes below it than wanted, and the one after it.
+        over = np.searchsorted(below, wanted[open_], "right")
+        for probe, bound, below_bound, closer in ((over - 1, low, below_low, np.greater), (over, high, below_high, np.less)):
+            exists = (probe >= 0) & (probe < len(probes))
+            at, probe = open_[exists], probe[exists]
+            better = closer(probes[probe], bound[at])
+            bound[at[better]], below_bound[at[better]] = probes[probe[better]], below[probe[better]]
     return np.maximum.accumulate(np.where(wanted - below_low <= below_high - wanted, low, high))
 
 
-def shard_by_bytes(rows: DataFrame, shards: int, size: Column, key: Column, tolerance: float = TOLERANCE) -> DataFrame:
+def shard_by_bytes(rows: DataFrame, shards: int, size: Column, key: Column, tolerance: float = TOLERANCE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``shard int`` (from 0) and ``slot bigint``, each shard's rows numbered from 0.
 
     ``size`` gives a row's bytes and ``key`` its place in the order (see
     :func:`grouped_key`).  Shards are key ranges whose bytes differ by the
     tolerance and at most one row; slots follow the key.  All columns are kept, so
     none may be called like the two new ones.  ``rows`` is read once a round, so
-    pass a stored table.  An empty table gives an empty result.
+    pass a stored table.  An empty table gives an empty result.  A task numbers about
+    ``block_bytes`` of rows, which doesn't change their shard or slot.
     """
     keyed = rows.withColumns({"_size": size.cast("bigint"), "_key": key})
     total = keyed.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
-    # Each shard is cut further, so that a task's rows don't grow with the corpus.
-    blocks = -(-max(total, 1) // (shards * BLOCK_BYTES))
-    cuts = find_boundaries(keyed, shards * blocks, tolerance)
+    cuts = find_boundaries(keyed, shards, tolerance)
+    # Shards are cut further into blocks, so that a task's rows don't grow with the corpus.
+    blocks = np.union1d(cuts, find_boundaries(keyed, -(-max(total, 1) // block_bytes), BLOCK_TOLERANCE))
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = np.searchsorted(cuts, batch.column("_key").to_numpy(), "right")
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(block)], [*batch.schema.names, "_block"])
+            keys = batch.column("_key").to_numpy()
+            places = [pa.array(np.searchsorted(cuts, keys, "right").astype(np.int32)), pa.array(np.searchsorted(blocks, keys, "right"))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *places], [*batch.schema.names, "shard", "_block"])
 
-    placed = keyed.mapInArrow(dealt, T.StructType([*keyed.schema, T.StructField("_block", T.LongType())]))
-    counts = placed.groupBy("_block").agg(F.count("*").alias("_n")).withColumn("shard", F.expr(f"int(_block div {blocks})"))
+    added = [T.StructField("shard", T.IntegerType()), T.StructField("_block", T.LongType())]
+    placed = keyed.mapInArrow(dealt, T.StructType([*keyed.schema, *added]))
+    counts = placed.groupBy("shard", "_block").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    first = counts.select("_block", "shard", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    first = counts.select("_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
     others = [c for c in rows.columns if rows.schema[c].dataType.simpleString() in ("bigint", "int", "string")]
     within = Window.partitionBy("_block").orderBy("_key", *others)
     ranked = placed.withColumn("_rank", F.row_number().over(within) - 1)
