@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall import RACE
+from pitwall.operators.clusters import cluster
 
 SESSION = (*RACE, "session_type")
 NATURAL_KEY = (*SESSION, "driver", "lap_number")
@@ -32,7 +33,7 @@ def latest_lap_versions(laps: DataFrame) -> DataFrame:
     content = F.when(~keyed, F.struct(*[F.col(c) for c in rest]))
     group = Window.partitionBy(*NATURAL_KEY, content).orderBy(F.col("ingested_at").desc_nulls_last())
     return (
-        laps.repartition(*RACE)
+        cluster(laps)
         .withColumn("_version", F.row_number().over(group))
         .where(F.col("_version") == 1)
         .drop("_version")

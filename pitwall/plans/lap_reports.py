@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall import RACE
 from pitwall.functions.stats import median, quantile
+from pitwall.operators.clusters import cluster
 from pitwall.operators.dedupe import latest_lap_versions
 from pitwall.operators.gaps import with_gap_to_ahead, with_gap_to_any_car, with_gap_to_leader
 from pitwall.operators.validity import race_laps, with_validity
@@ -193,8 +194,7 @@ def laps_quality_report(laps: DataFrame) -> DataFrame:
     data clustered by session, so the report costs one shuffle.
     """
     session = [*RACE, "session_type"]
-    clustered = laps.repartition(*session)
-    rows = clustered.groupBy(*laps.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = cluster(laps, session).groupBy(*laps.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
     def n_rows(cond):
         return F.sum(F.when(cond, F.col("_copies")).otherwise(F.lit(0))).cast("bigint")

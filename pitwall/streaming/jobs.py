@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall import RACE
+from pitwall.operators.clusters import cluster
 from pitwall.operators.dedupe import latest_lap_versions
 from pitwall.operators.gaps import running_order
 from pitwall.operators.validity import race_laps
@@ -72,7 +73,7 @@ def lap_leaders(laps: DataFrame) -> DataFrame:
 def ingest_monitor(laps: DataFrame) -> DataFrame:
     """Per race session: records, drivers, last lap, first and last arrival, late records."""
     first = F.min("ingested_at").over(Window.partitionBy(*SESSION))
-    rows = laps.repartition(*SESSION).withColumn("_first", first)
+    rows = cluster(laps, SESSION).withColumn("_first", first)
     late = F.col("ingested_at") > F.col("_first") + F.expr(LATE_AFTER)
     return rows.groupBy(*SESSION).agg(
         F.count(F.lit(1)).alias("rows_n"),
