@@ -23,6 +23,7 @@ def of_features(report):
 REPORTS = {
     "any traffic": lambda laps: clean_air.clean_air_features(laps, ANY_CAR),
     "streaks": lap_reports.clean_air_streaks,
+    "both ends trimmed": lambda laps: clean_air.clean_air_features(laps, TRIM_BOTH),
 }
 
 
