@@ -24,6 +24,7 @@ REPORTS = {
     "any traffic": lambda laps: clean_air.clean_air_features(laps, ANY_CAR),
     "streaks": lap_reports.clean_air_streaks,
     "both ends trimmed": lambda laps: clean_air.clean_air_features(laps, TRIM_BOTH),
+    "dirty-air penalty": of_features(season_reports.dirty_air_penalty),
 }
 
 
