@@ -25,6 +25,7 @@ REPORTS = {
     "streaks": lap_reports.clean_air_streaks,
     "both ends trimmed": lambda laps: clean_air.clean_air_features(laps, TRIM_BOTH),
     "dirty-air penalty": of_features(season_reports.dirty_air_penalty),
+    "threshold sweep": clean_air.gap_threshold_sweep,
 }
 
 
