@@ -26,6 +26,7 @@ REPORTS = {
     "both ends trimmed": lambda laps: clean_air.clean_air_features(laps, TRIM_BOTH),
     "dirty-air penalty": of_features(season_reports.dirty_air_penalty),
     "threshold sweep": clean_air.gap_threshold_sweep,
+    "team-mates": of_features(season_reports.teammate_comparison),
 }
 
 
