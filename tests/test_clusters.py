@@ -27,6 +27,7 @@ REPORTS = {
     "dirty-air penalty": of_features(season_reports.dirty_air_penalty),
     "threshold sweep": clean_air.gap_threshold_sweep,
     "team-mates": of_features(season_reports.teammate_comparison),
+    "season pace": of_features(season_reports.season_driver_pace),
 }
 
 
