@@ -28,6 +28,7 @@ REPORTS = {
     "threshold sweep": clean_air.gap_threshold_sweep,
     "team-mates": of_features(season_reports.teammate_comparison),
     "season pace": of_features(season_reports.season_driver_pace),
+    "latest laps": jobs.latest_laps,
 }
 
 
