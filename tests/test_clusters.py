@@ -29,6 +29,7 @@ REPORTS = {
     "team-mates": of_features(season_reports.teammate_comparison),
     "season pace": of_features(season_reports.season_driver_pace),
     "latest laps": jobs.latest_laps,
+    "season ranking": of_features(season_reports.season_pace_ranking),
 }
 
 
