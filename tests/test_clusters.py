@@ -30,6 +30,7 @@ REPORTS = {
     "season pace": of_features(season_reports.season_driver_pace),
     "latest laps": jobs.latest_laps,
     "season ranking": of_features(season_reports.season_pace_ranking),
+    "lap flags": lap_reports.clean_air_lap_flags,
 }
 
 
