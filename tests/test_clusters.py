@@ -31,6 +31,7 @@ REPORTS = {
     "latest laps": jobs.latest_laps,
     "season ranking": of_features(season_reports.season_pace_ranking),
     "lap flags": lap_reports.clean_air_lap_flags,
+    "features": clean_air.clean_air_features,
 }
 
 
