@@ -32,6 +32,7 @@ REPORTS = {
     "season ranking": of_features(season_reports.season_pace_ranking),
     "lap flags": lap_reports.clean_air_lap_flags,
     "features": clean_air.clean_air_features,
+    "arrival monitor": jobs.ingest_monitor,
 }
 
 
