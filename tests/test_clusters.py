@@ -33,6 +33,7 @@ REPORTS = {
     "lap flags": lap_reports.clean_air_lap_flags,
     "features": clean_air.clean_air_features,
     "arrival monitor": jobs.ingest_monitor,
+    "consistency": lap_reports.driver_consistency,
 }
 
 
