@@ -34,6 +34,7 @@ REPORTS = {
     "features": clean_air.clean_air_features,
     "arrival monitor": jobs.ingest_monitor,
     "consistency": lap_reports.driver_consistency,
+    "outlier flags": lap_reports.stint_outlier_flags,
 }
 
 
