@@ -35,6 +35,7 @@ REPORTS = {
     "arrival monitor": jobs.ingest_monitor,
     "consistency": lap_reports.driver_consistency,
     "outlier flags": lap_reports.stint_outlier_flags,
+    "filter funnel": lap_reports.filter_funnel,
 }
 
 
