@@ -36,6 +36,7 @@ REPORTS = {
     "consistency": lap_reports.driver_consistency,
     "outlier flags": lap_reports.stint_outlier_flags,
     "filter funnel": lap_reports.filter_funnel,
+    "pace and result": race_reports.pace_versus_result,
 }
 
 
