@@ -37,6 +37,7 @@ REPORTS = {
     "outlier flags": lap_reports.stint_outlier_flags,
     "filter funnel": lap_reports.filter_funnel,
     "pace and result": race_reports.pace_versus_result,
+    "features of durations": clean_air.clean_air_features_from_durations,
 }
 
 
