@@ -38,6 +38,7 @@ REPORTS = {
     "filter funnel": lap_reports.filter_funnel,
     "pace and result": race_reports.pace_versus_result,
     "features of durations": clean_air.clean_air_features_from_durations,
+    "form trend": of_features(season_reports.driver_form_trend),
 }
 
 
