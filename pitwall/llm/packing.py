@@ -22,11 +22,11 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pitwall.llm.batches import TEXT_BYTES, sliced
 from pitwall.llm.pair_merges import PairMerges, ragged_take
@@ -143,7 +143,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(tokenizer)
         # Larger batches repeat more words; token lists take the room for them.
-        for batch in sliced(batches, 1, TEXT_BYTES if with_ids else 4 * TEXT_BYTES):
+        for batch in sliced(batches, 1, TEXT_BYTES // 4 if with_ids else 4 * TEXT_BYTES):
             flat, lengths = words.ids(batch.column(1))
             ends = np.cumsum(lengths)
             flat = np.insert(flat, ends, end_id).astype("<u4")
@@ -297,16 +297,15 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_column: str = "length",
         .select(*pieces.columns, ((F.col("_length") * (1 << 48)) + F.col("_before") + F.col("_rank")).alias("_key"))
     )
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key = batch.column(batch.num_columns - 1).to_numpy()
-            slot = np.searchsorted(slot_key, key, "right") - 1
-            sequence = slot_sequence[slot] + (key & ((1 << 48) - 1))
-            columns = [*batch.columns[:-1], pa.array(sequence), pa.array(slot_offset[slot])]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "sequence_id", "offset"])
+    @F.pandas_udf("sequence_id bigint, offset bigint")
+    def place(key: pd.Series) -> pd.DataFrame:
+        slot = np.searchsorted(slot_key, key, "right") - 1
+        sequence = slot_sequence[slot] + (key.to_numpy() & ((1 << 48) - 1))
+        return pd.DataFrame({"sequence_id": sequence, "offset": slot_offset[slot]})
 
-    added = [T.StructField(name, T.LongType()) for name in ("sequence_id", "offset")]
-    return ranked.mapInArrow(place, T.StructType([*pieces.schema, *added]))
+    # Python gets the keys alone; token ids stay in Spark's rows.
+    placed = ranked.withColumn("_place", place("_key"))
+    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
 def pack_documents(
