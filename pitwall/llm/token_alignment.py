@@ -1,10 +1,9 @@
 """Which tokens of two vocabularies stand for the same stretch of text.
 
-Every text is tokenised whole under a byte-level BPE vocabulary (A) and a SentencePiece
-model (B).  Where both have a token that starts with a space at the same byte, the
-tokens before it end together; these anchors cut a text into short windows, mostly single
-words.  A window's alignment depends on its token ids alone, so it is worked out once per
-tuple of ids and remembered.
+Texts are tokenised under a byte-level BPE vocabulary (A) and a SentencePiece model (B).
+No token of either reaches from the end of a word into the white space after it, so a text's
+tokens are those of its words, each with the white space before it, one after the other.
+A word's tokens and their alignment are worked out once and remembered.
 
 Corpus-wide counts of linked ids need a second pass.  Texts stay in chunks of a few MB
 for it: ids are counted per chunk first, and a chunk gets back only the counts of its own
@@ -14,10 +13,10 @@ ids, so a pair that occurs in every document travels once per chunk.
 from __future__ import annotations
 
 import json
+import re
 from array import array
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,10 @@ from pitwall.runtime import run_dir
 SPACE = "▁"
 # How byte-level vocabularies of this family cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as that pattern has it.
+BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# White space that starts with a space or a line feed, and what follows up to the next such place.
+WORD = f"[ \n][{BLANK}]*[^{BLANK}]*(?:(?![ \n])[{BLANK}]+[^{BLANK}]*)*"
 REMEMBERED = 200_000
 # A pair of ids is stored as the A id times this, plus the B id; no vocabulary is larger.
 PAIR = 1 << 20
@@ -63,8 +66,6 @@ class Vocabulary:
     def __init__(self, tokens: list[bytes]) -> None:
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.sizes = np.array([len(t) for t in tokens], np.int64)
-        self.size = self.sizes.tolist()
-        self.spaced = np.array([t[:1] == b" " for t in tokens])
 
 
 class Aligner:
@@ -81,57 +82,76 @@ class Aligner:
         for token, i in tokens.items():
             spelled[i] = token
         self.a = Vocabulary(spelled)
-        pieces = [(i, sp.id_to_piece(i)) for i in range(sp.vocab_size())]
+        pieces = [sp.id_to_piece(i) for i in range(sp.vocab_size())]
         if max(len(spelled), sp.vocab_size()) > PAIR:
             raise ValueError(f"vocabularies of more than {PAIR} tokens are not supported")
-        self.b = Vocabulary([bytes([int(p[3:-1], 16)]) if sp.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in pieces])
+        self.b = Vocabulary([bytes([int(p[3:-1], 16)]) if sp.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)])
+        # With pieces that do reach over the end of a word, a text counts as one word.
+        joined = any(re.search(f"[^{SPACE}{BLANK}][{SPACE}\n]", p) for p in pieces)
+        self.words = re.compile(".+" if joined else WORD, re.DOTALL).findall
+        # The model puts a space before what it gets: before the text's own start, or before a full stop.
+        self.lead, self.skipped = ("", 1) if joined else (".", 0)
+        self.lead_tokens = len(sp.encode(self.lead))
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known: dict[str, int] = {}
         self.notation: list[str] = []
-        # Per window: groups and links; then its links with how often each occurs.
-        self.groups, self.links, self.pairs, self.times = (array("q") for _ in range(4))
+        # Per word: tokens of both sides, groups and links; then its links with how often each occurs.
+        self.counts, self.pairs, self.times = (array("q") for _ in range(3))
 
-    def window(self, a: list[int], b: list[int]) -> int:
-        """Align the tokens of one window and give it a number."""
-        notes, sizes_a, sizes_b, before = [], self.a.size, self.b.size, len(self.pairs)
-        i = j = end_a = end_b = 0
-        while i < len(a):
-            first_a, first_b = i, j
-            while i == first_a or end_a != end_b:
-                if end_a <= end_b:
-                    end_a += sizes_a[a[i]]
-                    i += 1
-                if end_b < end_a:
-                    end_b += sizes_b[b[j]]
-                    j += 1
-            if i - first_a == j - first_b == 1:
-                notes.append(f"{a[first_a]}|{b[first_b]}")
-                self.pairs.append(a[first_a] * PAIR + b[first_b])
-                self.times.append(1)
-                continue
-            own_a, own_b = a[first_a:i], b[first_b:j]
-            notes.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            if len(own_a) * len(own_b) < 100:
-                self.pairs.extend([x * PAIR + y for x in own_a for y in own_b])
-                self.times.extend([1] * (len(own_a) * len(own_b)))
-                continue
-            counts = Counter(own_b)
-            for x, n in Counter(own_a).items():
-                self.pairs.extend([x * PAIR + y for y in counts])
-                self.times.extend([n * m for m in counts.values()])
-        self.notation.append(";".join(notes))
-        self.groups.append(len(notes))
-        self.links.append(len(self.pairs) - before)
-        return len(self.groups) - 1
+    def learn(self, words: list[str]) -> None:
+        """Tokenise and align new words; one that either side doesn't spell right gets -1."""
+        whole = [w.encode("utf-8", "surrogatepass") for w in words]
+        a = [self.byte_bpe.encode_ordinary(w) for w in words]
+        b = self.piece_bpe.encode([self.lead + w[self.skipped :] for w in words], num_threads=1)
+        b = [ids[self.lead_tokens :] for ids in b]
+        right = [x and y for x, y in zip(self.spelled(whole, a, self.a), self.spelled(whole, b, self.b))]
+        self.known.update((w, -1) for w, ok in zip(words, right) if not ok)
+        words, a, b = (list(compress(x, right)) for x in (words, a, b))
+        if not words:
+            return
+        lengths = [np.array([len(x) for x in side]) for side in (a, b)]
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
+        # A group ends where tokens of both sides do; the last one of a word ends with it.
+        ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
+        at = np.searchsorted(ends_b, ends_a)
+        last = np.flatnonzero(ends_b[at] == ends_a)
+        (first_a, size_a), (first_b, size_b) = ((np.append(0, x[:-1] + 1), np.diff(x, prepend=-1)) for x in (last, at[last]))
+        groups = np.diff(np.searchsorted(last, np.append(0, np.cumsum(lengths[0]))))
+        notes = [f"{x}|{y}" for x, y in zip(a[first_a].tolist(), b[first_b].tolist())]
+        links, repeated = size_a * size_b, {}
+        listed_a, listed_b = a.tolist(), b.tolist()
+        several = np.flatnonzero(links > 1)
+        spans = (x[several].tolist() for x in (first_a, first_a + size_a, first_b, first_b + size_b))
+        for g, p, q, r, s in zip(several.tolist(), *spans):
+            own_a, own_b = listed_a[p:q], listed_b[r:s]
+            notes[g] = f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}"
+            if len(own_a) * len(own_b) >= 100:
+                # Long groups mostly repeat a few tokens, whose links are counted together.
+                repeated[g] = [np.unique(x, return_counts=True) for x in (own_a, own_b)]
+                links[g] = len(repeated[g][0][0]) * len(repeated[g][1][0])
+        start = np.cumsum(links) - links
+        group = np.repeat(np.arange(len(links)), links)
+        place_a, place_b = np.divmod(np.arange(len(group)) - start[group], size_b[group])
+        pairs = a[first_a[group] + place_a] * PAIR + b[first_b[group] + place_b]
+        times = np.ones(len(pairs), np.int64)
+        for g, ((own_a, n), (own_b, m)) in repeated.items():
+            own = slice(start[g], start[g] + links[g])
+            pairs[own], times[own] = np.add.outer(own_a * PAIR, own_b).ravel(), np.outer(n, m).ravel()
+        self.known.update(zip(words, range(len(self.notation), len(self.notation) + len(words))))
+        end = np.cumsum(groups)
+        self.notation.extend([";".join(notes[p:q]) for p, q in zip((end - groups).tolist(), end.tolist())])
+        counts = np.stack([*lengths, groups, np.add.reduceat(links, end - groups)], 1)
+        for kept, new in ((self.counts, counts), (self.pairs, pairs), (self.times, times)):
+            kept.frombytes(new.astype(np.int64).tobytes())
 
-    def flat(self, whole: list[bytes], ids: list[list[int]], side: Vocabulary) -> tuple[np.ndarray, list[bool]]:
-        """All tokens one after the other, and whether each text's tokens, put together, are the text."""
+    def spelled(self, whole: list[bytes], ids: list[list[int]], side: Vocabulary) -> list[bool]:
+        """Whether the tokens of each word, put together, are the word."""
         flat = np.fromiter(chain.from_iterable(ids), np.int64)
         spelled = ragged_take(side.bytes, side.sizes, flat).tobytes()
         ends = np.append(0, np.cumsum(side.sizes[flat]))[np.cumsum([0, *map(len, ids)])].tolist()
-        return flat, [spelled[p:q] == text for p, q, text in zip(ends, ends[1:], whole)]
+        return [spelled[p:q] == word for p, q, word in zip(ends, ends[1:], whole)]
 
     def align(self, texts: list[str]) -> tuple[list[int], list[np.ndarray], list[str], tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Align the texts that both sides spell right.
@@ -140,50 +160,36 @@ class Aligner:
         writing; and the distinct links: text (counted among those returned), pair, times.
         """
         rows = [i for i, t in enumerate(texts) if t]
-        whole = [b" " + texts[i].encode("utf-8", "surrogatepass") for i in rows]
-        a = [self.byte_bpe.encode_ordinary(" " + texts[i]) for i in rows]
-        b = self.piece_bpe.encode([texts[i] for i in rows], num_threads=1)
-        flat, right = zip(self.flat(whole, a, self.a), self.flat(whole, b, self.b))
-        if not all(map(all, right)):
-            rows, a, b = ([x for x, *ok in zip(side, *right) if all(ok)] for side in (rows, a, b))
-            flat = [np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b)]
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        words = [self.words(" " + texts[i]) for i in rows]
+        flat = list(chain.from_iterable(words))
+        self.learn([w for w in dict.fromkeys(flat) if w not in self.known])
+        numbers = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
+        sizes = np.array([len(w) for w in words], np.int64)
+        if (numbers < 0).any():
+            right = np.minimum.reduceat(numbers, np.cumsum(sizes) - sizes) >= 0
+            numbers = numbers[np.repeat(right, sizes)]
+            rows, sizes = [i for i, ok in zip(rows, right) if ok], sizes[right]
         none = np.empty(0, np.int64)
         if not rows:
             return [], [none] * 4, [], (none, none, none)
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        starts = [np.cumsum(of.sizes[ids]) - of.sizes[ids] for of, ids in zip((self.a, self.b), flat)]
-        anchor = np.ones(int(starts[0][-1]) + self.a.size[flat[0][-1]], np.int8)
-        for of, ids, start in zip((self.a, self.b), flat, starts):
-            anchor[start[of.spaced[ids]]] *= 2
-        # Every text starts at an anchor, so no window reaches from one text into another.
-        cuts = [np.flatnonzero(anchor[start] == 4) for start in starts]
-        first = np.searchsorted(cuts[0], np.cumsum([0, *map(len, a)]))
-        # The ids' own bytes stand for the tuple of ids; the top bit shows where side B begins.
-        marked = flat[1].astype("<u4")
-        marked[cuts[1]] |= 1 << 31
-        bytes_a, bytes_b = flat[0].astype("<u4").tobytes(), marked.tobytes()
-        ends = [(4 * np.append(cut, len(ids))).tolist() for cut, ids in zip(cuts, flat)]
-        keys = [bytes_a[p:q] + bytes_b[r:s] for p, q, r, s in zip(ends[0], ends[0][1:], ends[1], ends[1][1:])]
-        known = self.known
-        for n, key in enumerate(keys):
-            if key not in known:
-                (p, q), (r, s) = (((e[n] // 4), e[n + 1] // 4) for e in ends)
-                known[key] = self.window(flat[0][p:q].tolist(), flat[1][r:s].tolist())
-        numbers = np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))
-        groups, links, pairs, times = (np.array(x, np.int64) for x in (self.groups, self.links, self.pairs, self.times))
+        first = np.append(0, np.cumsum(sizes))
+        counts, pairs, times = (np.array(x, np.int64) for x in (self.counts, self.pairs, self.times))
+        counts = counts.reshape(-1, 4)
+        links = counts[:, 3]
         pairs, times = ragged_take(pairs, links, numbers), ragged_take(times, links, numbers)
-        text = np.repeat(np.repeat(np.arange(len(rows)), np.diff(first)), links[numbers])
+        text = np.repeat(np.repeat(np.arange(len(rows)), sizes), links[numbers])
         both = text * PAIR**2 + pairs
         order = np.argsort(both)
         both = both[order]
         new = np.flatnonzero(np.append(True, np.diff(both) != 0))
         text, pairs, times = both[new] // PAIR**2, both[new] % PAIR**2, np.add.reduceat(times[order], new)
-        counts = [np.array([len(x) for x in side]) for side in (a, b)]
-        counts += [np.add.reduceat(groups[numbers], first[:-1]), np.bincount(text, times, len(rows)).astype(np.int64)]
+        totals = [np.add.reduceat(c[numbers], first[:-1]) for c in counts.T[:3]]
+        totals.append(np.bincount(text, times, len(rows)).astype(np.int64))
         written = list(map(self.notation.__getitem__, numbers.tolist()))
         notes = [";".join(written[p:q]) for p, q in zip(first.tolist(), first[1:].tolist())]
-        return rows, counts, notes, (text, pairs, times)
+        return rows, totals, notes, (text, pairs, times)
 
 
 def align_tokens(

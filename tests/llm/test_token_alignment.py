@@ -85,3 +85,11 @@ def test_empty_table(spark, scratch):
 def test_other_vocabularies_are_refused():
     with pytest.raises(ValueError):
         token_alignment.byte_level_tokens(file("word_bpe_49k.json").decode())
+
+
+def test_a_known_word_is_not_tokenised_again():
+    aligner = token_alignment.Aligner(file("byte_bpe_50k.json").decode(), file("piece_bpe_32k.model"))
+    once = aligner.align(["one two, three"])
+    aligner.byte_bpe = None
+    again = aligner.align(["three one two,", "one two, three"])
+    assert again[0] == [0, 1] and again[2][1] == once[2][0]
