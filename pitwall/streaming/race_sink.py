@@ -73,8 +73,10 @@ class KeyedRecomputeSink:
             if self.extra is not None:
                 self.extra(batch, batch_id)
             slotted = batch.withColumn(SLOT_COLUMN, slot())
+            # Gathered by slot, so that a task neither sorts a whole share of the batch nor
+            # writes a file to every slot.
             overwrite_partitions(
-                slotted.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")),
+                slotted.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).hint("rebalance", SLOT_COLUMN),
                 self.landing_dir,
                 [SLOT_COLUMN, BATCH_COLUMN],
             )

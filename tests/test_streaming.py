@@ -165,3 +165,18 @@ def test_one_batch_may_touch_thousands_of_races(spark, scratch):
     got = read_committed(spark, f"{root}/result", like.schema, RACE).select(*FEATURE_COLUMNS)
     assert got.count() == 3000
     assert got.exceptAll(clean_air_features(rows).select(*FEATURE_COLUMNS)).count() == 0
+
+
+def test_a_batch_is_gathered_by_slot_before_it_lands(spark, scratch):
+    empty = dict.fromkeys(LAPS_SCHEMA.names)
+    rows = [
+        tuple((empty | {"series": "a", "year": 2001, "round": r, "session_type": "R", "driver": "X", "lap_number": n}).values())
+        for r in (1, 2)
+        for n in range(40)
+    ]
+    sink = KeyedRecomputeSink(spark, LAPS_SCHEMA, jobs.latest_laps, f"{scratch}/landing", f"{scratch}/result")
+    sink(spark.createDataFrame(rows, LAPS_SCHEMA).repartition(8), 0)
+    files = [os.path.dirname(f) for f in spark.read.parquet(f"{scratch}/landing").inputFiles()]
+    # Every task that holds rows of a slot writes a file to it.
+    assert len(files) == len(set(files)) == 2
+    assert spark.read.parquet(f"{scratch}/landing").count() == len(rows)
