@@ -7,6 +7,7 @@ import json
 
 import pytest
 
+from pitwall.plans.text_feed import pace_features
 from pitwall.sources import pages as P
 from pitwall.sources.tables import LAP_PAGES_SCHEMA, read_lap_pages
 
@@ -92,3 +93,16 @@ def test_bodies_of_more_than_one_value_are_unparseable(spark):
     bodies = ['{"MRData": {}}, "x": 1', '{}, "complete": true', '{}, "page": {}', "{}} {", "", "{} {}"]
     pages = spark.createDataFrame([page(i, b, offset=i) for i, b in enumerate(["{}", *bodies])], LAP_PAGES_SCHEMA)
     assert {r.page_id for r in P.parsed_pages(pages).where("parseable").collect()} == {0}
+
+
+@pytest.mark.parametrize("races", [4, 12])
+def test_partitions_follow_the_pages(spark, monkeypatch, races):
+    monkeypatch.setattr(P, "PAGES_PER_PARTITION", 4)
+    pages = spark.createDataFrame([page(2 * r + o, GOOD, offset=o, rnd=r) for r in range(races) for o in (0, 1)], LAP_PAGES_SCHEMA)
+    plan = P.flatten_pages(pages)._jdf.queryExecution().executedPlan().toString()
+    assert f", {races // 2}), REPARTITION_BY_NUM" in plan
+
+
+def test_pace_features_reuse_the_clustering_of_the_pages(spark, sf001):
+    plan = pace_features(P.flatten_pages(read_lap_pages(spark, sf001)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
