@@ -58,3 +58,16 @@ def test_partitions_follow_the_rows(spark, monkeypatch, report, races):
         REPORTS[report](laps).explain()
     clustered = [x for x in plan.getvalue().splitlines() if "Exchange" in x and "REPARTITION_BY" in x]
     assert clustered and all(f", {races // 2}), REPARTITION_BY_NUM" in x for x in clustered)
+
+
+def test_many_partitions_are_dealt_from_bounded_portions(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "MOST_DEALT_AT_ONCE", 5)
+    laps = spark.createDataFrame([("a", 2001, r) for r in range(60)], "series string, year int, round int")
+    for partitions, gathered in ((5, 0), (6, 1)):
+        dealt = clusters.cluster(laps, rows=60 // partitions)
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            dealt.explain()
+        assert plan.getvalue().count("REBALANCE_PARTITIONS_BY_COL") == gathered
+        assert dealt.rdd.getNumPartitions() == partitions
+        assert sorted(dealt.collect()) == sorted(laps.collect())
