@@ -81,9 +81,10 @@ class KeyedRecomputeSink:
                 [SLOT_COLUMN, BATCH_COLUMN],
             )
             touched = [r[0] for r in slotted.select(SLOT_COLUMN).distinct().collect()]
+            # Races are few and can be hashed; a merge join would sort all records.
             races = batch.select(*RACE).distinct()
             records = self.landed().where(F.col(SLOT_COLUMN).isin(touched)).drop(SLOT_COLUMN, BATCH_COLUMN)
-            commit(self.compute(records.join(races, list(RACE), "left_semi")), races, self.output_dir, RACE)
+            commit(self.compute(records.join(races.hint("shuffle_hash"), list(RACE), "left_semi")), races, self.output_dir, RACE)
         finally:
             batch.unpersist()
 

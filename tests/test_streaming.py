@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pyarrow as pa
@@ -180,3 +182,25 @@ def test_a_batch_is_gathered_by_slot_before_it_lands(spark, scratch):
     # Every task that holds rows of a slot writes a file to it.
     assert len(files) == len(set(files)) == 2
     assert spark.read.parquet(f"{scratch}/landing").count() == len(rows)
+
+
+def test_records_are_not_sorted_to_find_their_races(spark, scratch):
+    plans = []
+
+    def latest(laps):
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            laps.explain()
+        plans.append(plan.getvalue())
+        return jobs.latest_laps(laps)
+
+    empty = dict.fromkeys(LAPS_SCHEMA.names)
+    row = empty | {"series": "a", "year": 2001, "round": 1, "session_type": "R", "driver": "X", "lap_number": 1}
+    sink = KeyedRecomputeSink(spark, LAPS_SCHEMA, latest, f"{scratch}/landing", f"{scratch}/result")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sink(spark.createDataFrame([tuple(row.values())], LAPS_SCHEMA), 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 1 and "ShuffledHashJoin" in plans[0] and "Sort " not in plans[0]
